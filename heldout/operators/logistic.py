@@ -1,0 +1,45 @@
+"""Converged logistic regression through ``pyspark.ml``.
+
+Spark's objective is mean log-loss + regParam * ((1 - a)/2 |w|^2 + a |w|_1)
+on unstandardised features (``standardization=False``), with an unpenalised
+intercept.  Callers translate their penalty conventions into ``reg``:
+lambda for a mean objective, 1/(C n) for a summed objective with inverse
+penalty C.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from heldout.operators.descent import LinearModel
+
+
+def assemble(df: DataFrame, x_cols: Sequence[str], out: str = "features") -> DataFrame:
+    return VectorAssembler(inputCols=list(x_cols), outputCol=out, handleInvalid="error").transform(df)
+
+
+def fit_logistic(df: DataFrame, x_cols: Sequence[str], label: str, penalty: str = "l2", reg: float = 0.0,
+                 intercept: bool = False, tol: float = 1e-12, max_iter: int = 2000,
+                 name: str = "logistic", divergence_norm: float = 1e6) -> LinearModel:
+    """Binary logistic regression to convergence; raises when no finite minimiser is reached."""
+    if penalty not in ("none", "l1", "l2"):
+        raise ValueError(f"unknown penalty {penalty!r}")
+    lr = LogisticRegression(
+        featuresCol="features", labelCol=label, family="binomial", fitIntercept=intercept,
+        standardization=False, regParam=0.0 if penalty == "none" else float(reg),
+        elasticNetParam=1.0 if penalty == "l1" else 0.0, tol=tol, maxIter=max_iter)
+    model = lr.fit(assemble(df.select(*x_cols, F.col(label).cast("double").alias(label)), x_cols))
+    w = model.coefficients.toArray().astype(float)
+    b = float(model.intercept)
+    iterations = model.summary.totalIterations
+    if iterations >= max_iter or not np.all(np.isfinite(w)) or np.linalg.norm(w) > divergence_norm:
+        raise ArithmeticError(
+            f"{name}: logistic regression did not converge to a finite minimiser "
+            "(the classes may be separable)")
+    return LinearModel(name, w, b)
