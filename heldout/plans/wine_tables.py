@@ -160,7 +160,7 @@ WINE_COLUMN_SUMMARY_SQL = f"""
 SELECT "column", count(value)::BIGINT AS n, avg(value) AS mean,
        CASE WHEN count(value) >= 2 THEN var_samp(value) END AS variance,
        count(*) FILTER (WHERE value <> 0)::BIGINT AS nonzeros
-FROM {_LONG_SQL} GROUP BY column"""
+FROM {_LONG_SQL} GROUP BY 1"""
 
 WINE_BOXPLOT_STATS_SQL = f"""
 WITH v AS (SELECT "column", value::DOUBLE AS value FROM {_LONG_SQL}),
