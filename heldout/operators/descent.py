@@ -90,33 +90,55 @@ def row_factor(loss: str, margin: Column, y: Column) -> Column:
     return margin - y
 
 
+def _sql_float(v: float) -> str:
+    return repr(float(v)) if v == v and abs(v) != float("inf") else ("double('NaN')" if v != v else
+                                                                       f"double('{'-' if v < 0 else ''}Infinity')")
+
+
+def _sql_margin(x_cols: Sequence[str], weights: np.ndarray, intercept: float) -> str:
+    terms = [f"`{c}` * {_sql_float(w)}" for c, w in zip(x_cols, weights) if w != 0.0]
+    return " + ".join([_sql_float(intercept), *terms]) if terms else _sql_float(intercept)
+
+
+def _sql_factor(loss: str, margin: str, y: str) -> str:
+    if loss == "hinge":
+        return f"CASE WHEN (2.0 * `{y}` - 1.0) * ({margin}) < 1.0 THEN 1.0 - 2.0 * `{y}` ELSE 0.0 END"
+    if loss == "logistic":
+        return f"1.0 / (1.0 + exp(-({margin}))) - `{y}`"
+    return f"({margin}) - `{y}`"
+
+
 def fit_descent(df: DataFrame, x_cols: Sequence[str], label: str,
-                specs: Sequence[Descent]) -> dict[str, LinearModel]:
+                specs: Sequence[Descent], reg_factors: dict[str, np.ndarray] | None = None) -> dict[str, LinearModel]:
     """Train every spec on ``df`` (scalar feature columns ``x_cols``, numeric ``label``).
 
     ``df`` should be cached by the caller: it is scanned once per iteration.
-    Raises when any weight stops being finite.
+    Each iteration's plan is written as SQL expressions, so building it costs
+    a couple of calls into the JVM however many weights there are.
+    ``reg_factors`` optionally scales the penalty per coordinate, by penalty
+    kind ('l1' or 'l2'); standardised training uses it to keep the penalty on
+    the original weights.  Raises when any weight stops being finite.
     """
+    reg_factors = reg_factors or {}
     names = [s.name for s in specs]
     if len(set(names)) != len(names):
         raise ValueError("spec names must be unique")
     d = len(x_cols)
     models = {s.name: LinearModel(s.name, np.zeros(d), 0.0) for s in specs}
-    xs = [F.col(c) for c in x_cols]
-    y = F.col(label)
+    base = df.select(*[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(x_cols)],
+                     F.col(label).cast("double").alias("_y"))
+    xn = [f"_x{j}" for j in range(d)]
     rounds = max((s.iterations for s in specs), default=0)
     for t in range(1, rounds + 1):
         active = [s for s in specs if t <= s.iterations]
-        factors = [row_factor(s.loss, models[s.name].margin(xs), y).alias(f"_r{i}")
-                   for i, s in enumerate(active)]
-        projected = df.select(*xs, *factors)
+        factors = [f"{_sql_factor(s.loss, _sql_margin(xn, models[s.name].weights, models[s.name].intercept), '_y')}"
+                   f" AS _r{i}" for i, s in enumerate(active)]
         aggs = []
         for i, s in enumerate(active):
-            r = F.col(f"_r{i}")
-            aggs.extend(F.avg(r * x) for x in xs)
+            aggs.extend(f"avg(_r{i} * {x})" for x in xn)
             if s.intercept:
-                aggs.append(F.avg(r))
-        row = projected.agg(*aggs).first()
+                aggs.append(f"avg(_r{i})")
+        row = base.selectExpr(*xn, *factors).selectExpr(*aggs).first()
         if any(v is None for v in row):
             raise ValueError("descent needs at least one training row")
         pos = 0
@@ -125,10 +147,40 @@ def fit_descent(df: DataFrame, x_cols: Sequence[str], label: str,
             pos += d
             m = models[s.name]
             eta = s.step / math.sqrt(t)
-            m.weights = penalised_update(m.weights, g, eta, s.penalty, s.reg)
+            reg = s.reg * reg_factors[s.penalty] if s.penalty in reg_factors else s.reg
+            m.weights = penalised_update(m.weights, g, eta, s.penalty, reg)
             if s.intercept:
                 m.intercept = m.intercept - eta * float(row[pos])
                 pos += 1
             if not (np.all(np.isfinite(m.weights)) and math.isfinite(m.intercept)):
                 raise ArithmeticError(f"descent diverged for {s.name} at iteration {t}")
     return models
+
+
+def fit_descent_standardized(df: DataFrame, x_cols: Sequence[str], label: str,
+                             specs: Sequence[Descent]) -> dict[str, LinearModel]:
+    """Descent run on centred, unit-variance features, returned as weights of the original features.
+
+    The objective is unchanged (the penalty still applies to the original
+    weights, through per-coordinate penalty factors); only the geometry of the
+    steps improves, which matters when features have very different scales.
+    Every spec must fit an intercept, which absorbs the centring.
+    """
+    if not all(s.intercept for s in specs):
+        raise ValueError("standardised descent needs an intercept in every spec")
+    row = df.agg(*[F.avg(F.col(c).cast("double")) for c in x_cols],
+                 *[F.stddev_pop(F.col(c).cast("double")) for c in x_cols]).first()
+    d = len(x_cols)
+    mu = np.array([0.0 if v is None else float(v) for v in row[:d]])
+    sd = np.array([0.0 if v is None else float(v) for v in row[d:]])
+    live = sd > 0
+    safe = np.where(live, sd, 1.0)
+    z = df.select(*[(((F.col(c).cast("double") - F.lit(float(m))) / F.lit(float(s))) if ok else F.lit(0.0)).alias(c)
+                    for c, m, s, ok in zip(x_cols, mu, safe, live)], F.col(label))
+    factors = {"l1": np.where(live, 1.0 / safe, 0.0), "l2": np.where(live, 1.0 / safe ** 2, 0.0)}
+    fitted = fit_descent(z, x_cols, label, specs, factors)
+    out = {}
+    for name, m in fitted.items():
+        w = np.where(live, m.weights / safe, 0.0)
+        out[name] = LinearModel(name, w, m.intercept - float(np.sum(w * mu)))
+    return out

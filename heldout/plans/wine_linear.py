@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.operators.descent import Descent, LinearModel, fit_descent
+from heldout.operators.descent import Descent, LinearModel, fit_descent, fit_descent_standardized
 from heldout.operators.least_squares import descend_on_gram, elastic_mean, gram_stats, ols, ridge_sum
-from heldout.operators.logistic import fit_logistic
+from heldout.operators.newton import fit_logistic_newton
 from heldout.operators.metrics import accuracy_expr, r2_expr
 from heldout.operators.scale import min_max, minmax_expr
 from heldout.plans.common import feature_names, std_scaled_columns, wine_good_label, wine_valid, x_names
@@ -115,14 +115,16 @@ def wine_lasso(spark: SparkSession, data_dir: str, alpha: float = 0.00001) -> Da
 def wine_logistic_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged no-intercept logistic regression on scaled measurements plus a penalised bias feature.
 
-    Objective: mean log-loss plus 0.005 |w|^2 (l2), 0.01 |w|_1 (l1) or nothing (none).
+    Objective: mean log-loss plus 0.005 |w|^2 (l2), 0.01 |w|_1 (l1) or nothing (none); solved by
+    Newton passes.  Separable classes (no finite optimum without a penalty) make the job fail.
     """
     feats = _std_bias_features(spark, data_dir).persist()
     names = x_names(len(WINE_MEASUREMENTS) + 1)
     fnames = feature_names(WINE_MEASUREMENTS)
     rows = []
     for penalty in ("none", "l1", "l2"):
-        m = fit_logistic(feats, names, "label", penalty, 0.01, intercept=False, name=f"logistic {penalty}")
+        m = fit_logistic_newton(feats, names, "label", l1=0.01 if penalty == "l1" else 0.0,
+                                l2=0.01 if penalty == "l2" else 0.0, intercept=False, name=f"logistic {penalty}")
         rows += _model_rows((penalty,), m, fnames)
     feats.unpersist()
     return weights_table(spark, rows, ["penalty", "feature", "weight"])
@@ -131,14 +133,15 @@ def wine_logistic_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def wine_logistic_c(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Logistic regression with inverse penalty C on min-max scaled measurements, intercept unpenalised.
 
-    Summed log-loss + |w|^2/2 (l2) or |w|_1 (l1), i.e. Spark's mean objective with regParam 1/(C n).
+    Summed log-loss + |w|^2/2 (l2) or |w|_1 (l1); as a mean objective the penalty weight is 1/(C n).
     """
     rows_df = minmax_rows(spark, data_dir).persist()
     n = rows_df.count()
     rows = []
     for penalty in ("l2", "l1"):
-        m = fit_logistic(rows_df, list(WINE_MEASUREMENTS), "label", penalty, 1.0 / (c * n),
-                         intercept=True, name=f"logistic C {penalty}")
+        lam = 1.0 / (c * n)
+        m = fit_logistic_newton(rows_df, list(WINE_MEASUREMENTS), "label", l1=lam if penalty == "l1" else 0.0,
+                                l2=lam if penalty == "l2" else 0.0, intercept=True, name=f"logistic C {penalty}")
         rows += _model_rows((penalty,), m, list(WINE_MEASUREMENTS), "intercept")
     rows_df.unpersist()
     return weights_table(spark, rows, ["penalty", "feature", "weight"])
@@ -148,7 +151,7 @@ def wine_logistic_c(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataF
 SGD_ALPHA = 0.0001
 
 
-def intercept_classifier_specs(iterations: int = 200, step: float = 1.0) -> list[Descent]:
+def intercept_classifier_specs(iterations: int = 30, step: float = 1.0) -> list[Descent]:
     """Hinge and log-loss classifiers with an unpenalised intercept under L2, L1 and no penalty."""
     return [Descent(f"{loss}:{pen}", "hinge" if loss == "hinge" else "logistic", pen,
                     0.0 if pen == "none" else SGD_ALPHA, step, iterations, intercept=True)
@@ -156,10 +159,13 @@ def intercept_classifier_specs(iterations: int = 200, step: float = 1.0) -> list
 
 
 def wine_sgd_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training accuracy of six intercept classifiers (hinge, log) x (l2, l1, none) on min-max features."""
+    """Training accuracy of six intercept classifiers (hinge, log) x (l2, l1, none) on min-max features.
+
+    Each approximately minimises mean loss + 0.0001 penalty by 30 standardised descent steps.
+    """
     rows_df = minmax_rows(spark, data_dir).persist()
     specs = intercept_classifier_specs()
-    models = fit_descent(rows_df, list(WINE_MEASUREMENTS), "label", specs)
+    models = fit_descent_standardized(rows_df, list(WINE_MEASUREMENTS), "label", specs)
     xs = [F.col(c) for c in WINE_MEASUREMENTS]
     structs = [F.struct(F.lit(s.name.split(":")[0]).alias("loss"), F.lit(s.penalty).alias("penalty"),
                         (models[s.name].margin(xs) > 0).cast("double").alias("prediction")) for s in specs]
