@@ -157,15 +157,18 @@ def elastic_mean(stats: GramStats, l1: float = 0.0, l2: float = 0.0, tol: float
     return LinearModel("elastic", w, stats.my - float(stats.mx @ w))
 
 
-def descend_on_gram(stats: GramStats, spec: Descent) -> LinearModel:
-    """Fixed-step full-batch descent on squared loss, exactly as the per-pass job would run it."""
+def descend_on_gram(stats: GramStats, spec: Descent, decay: bool = True) -> LinearModel:
+    """Full-batch descent on squared loss, exactly as the per-pass job would run it.
+
+    The step is ``spec.step / sqrt(t)`` when ``decay``, else the constant ``spec.step``.
+    """
     if spec.loss != "squared":
         raise ValueError("only squared loss can descend on sufficient statistics")
     xx, xy = stats.raw_xx(), stats.raw_xy()
     w = np.zeros(stats.d)
     b = 0.0
     for t in range(1, spec.iterations + 1):
-        eta = spec.step / math.sqrt(t)
+        eta = spec.step / math.sqrt(t) if decay else spec.step
         g = xx @ w + stats.mx * b - xy
         gb = float(stats.mx @ w) + b - stats.my
         w = penalised_update(w, g, eta, spec.penalty, spec.reg)
