@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml.functions import array_to_vector
+
 from heldout.functions.labels import lexical_threshold_label, year_era_label
 from heldout.operators.pca import fit_pca, project
 from heldout.operators.scale import sample_stds
@@ -154,3 +156,73 @@ def song_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     back = read_numeric_csv(spark, path, [("song_id", "bigint"), ("year", "int")],
                             [f"f{j + 1}" for j in range(SONG_WIDTH)])
     return back.select("song_id", "year", F.array(*[F.col(f"f{j + 1}") for j in range(SONG_WIDTH)]).alias("features"))
+
+
+def song_year_pca_ablation(spark: SparkSession, data_dir: str, k: int = 50, seed: int = 11) -> DataFrame:
+    """Era classifiers and year regressors with and without 50 principal components, on held-out songs.
+
+    Valid songs are split about 70/30 (seed 11); features are divided by
+    their training standard deviation (not centred); variant ``pca50``
+    projects them on the top 50 training directions, variant ``all`` keeps
+    the 90 values.  Models: tree_classifier (Gini, depth 5, 32 bins), svm
+    (hinge, L2 0.01, 20 descent steps, plus a bias feature), tree_regressor
+    (variance, depth 5, 32 bins) and linear (squared loss, 20 steps of 1/L on
+    the training sufficient statistics).  Returns (model, variant, metric,
+    value): error and auc_hard for classifiers, mse for regressors.
+    """
+    import numpy as np
+
+    from heldout.operators.descent import Descent, fit_descent
+    from heldout.operators.least_squares import descend_on_gram, gram_stats
+    from heldout.operators.metrics import auc_hard_expr
+    from heldout.operators.trees import fit_tree_classifier, fit_tree_regressor
+    run = RunFolder(spark, "song_year_pca_ablation")
+    rows = random_split(valid_songs(spark, data_dir, run), ["song_id"], seed, 0.7)
+    run.write(rows.select("song_id", "part"), "split")
+    rows = rows.withColumn("era", (F.col("year") >= ERA_YEAR).cast("double"))
+    stds = position_stds(rows.where(F.col("part") == TRAIN))
+    scaled = rows.select("song_id", "part", "era", F.col("year").cast("double").alias("year"),
+                         divide_by("features", stds).alias("all_x"))
+    proj = fit_pca(scaled.where(F.col("part") == TRAIN), "all_x", k)
+    feats = project(proj, scaled, "all_x", "pca_x").persist()
+    results = []
+    for variant, col, width in (("all", "all_x", SONG_WIDTH), ("pca50", "pca_x", k)):
+        train = feats.where(F.col("part") == TRAIN)
+        tree_c = fit_tree_classifier(train, col, "era")
+        tree_r = fit_tree_regressor(train, col, "year")
+        names = [f"x{j}" for j in range(width)]
+        flat = feats.select("part", "era", "year", *[F.col(col)[j].alias(n) for j, n in enumerate(names)],
+                            F.lit(1.0).alias("bias"))
+        flat_train = flat.where(F.col("part") == TRAIN).persist()
+        svm = fit_descent(flat_train, [*names, "bias"], "era", [Descent("svm", "hinge", "l2", 0.01, 1.0, 20)])["svm"]
+        stats = gram_stats(flat_train, [*names, "bias"], "year")
+        step = 1.0 / float(np.linalg.eigvalsh(stats.raw_xx()).max())
+        linear = descend_on_gram(stats, Descent("linear", "squared", "none", 0.0, step, 20), decay=False)
+        flat_train.unpersist()
+        test = feats.where(F.col("part") == TEST).withColumn("_f", array_to_vector(F.col(col)))
+        test = tree_c.setFeaturesCol("_f").setPredictionCol("p_tree_c").setProbabilityCol("_pc") \
+            .setRawPredictionCol("_rc").transform(test)
+        test = tree_r.setFeaturesCol("_f").setPredictionCol("p_tree_r").transform(test)
+        xs = [F.col(col)[j] for j in range(width)] + [F.lit(1.0)]
+        test = test.select("era", "year", "p_tree_c", "p_tree_r",
+                           (svm.margin(xs) > 0).cast("double").alias("p_svm"), linear.margin(xs).alias("p_linear"))
+        aggs = [F.count(F.lit(1)).alias("n")]
+        for m in ("tree_c", "svm"):
+            p, y = F.col(f"p_{m}"), F.col("era")
+            tp = F.count(F.when((y == 1) & (p == 1), 1))
+            fp = F.count(F.when((y == 0) & (p == 1), 1))
+            fn = F.count(F.when((y == 1) & (p == 0), 1))
+            tn = F.count(F.when((y == 0) & (p == 0), 1))
+            aggs += [F.avg((y != p).cast("double")).alias(f"{m}__error"), auc_hard_expr(tp, fp, fn, tn).alias(f"{m}__auc_hard")]
+        for m in ("tree_r", "linear"):
+            aggs.append(F.avg(F.pow(F.col("year") - F.col(f"p_{m}"), 2)).alias(f"{m}__mse"))
+        wide = test.agg(*aggs)
+        names_map = {"tree_c": "tree_classifier", "svm": "svm", "tree_r": "tree_regressor", "linear": "linear"}
+        structs = [F.struct(F.lit(names_map[c.split("__")[0]]).alias("model"), F.lit(variant).alias("variant"),
+                            F.lit(c.split("__")[1]).alias("metric"), F.col(c).cast("double").alias("value"))
+                   for c in wide.columns if "__" in c]
+        results.append(wide.select(F.inline(F.array(*structs))))
+    long_df = results[0].unionByName(results[1])
+    out = spark.read.parquet(run.write(long_df, "metrics"))
+    feats.unpersist()
+    return out
