@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 
 def elements(arr: Column, width: int) -> list[Column]:
@@ -30,15 +33,30 @@ def scale_elements(xs: Sequence[Column], divisors: Sequence[float]) -> list[Colu
     return out
 
 
-def sparse_to_dense(indices: Column, values: Column, width: int, divisor: float = 1.0) -> Column:
-    """Dense array of ``width`` values from 0-based ``indices`` and ``values``; absent entries are 0."""
-    lookup = F.map_from_arrays(indices, values)
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(width - 1)),
-        lambda i: F.coalesce(F.try_element_at(lookup, i), F.lit(0.0)) / F.lit(float(divisor)))
+def sparse_map(indices: Column, values: Column) -> Column:
+    """index -> value map of a sparse row; materialise it once per row (``withColumn``) before lookups."""
+    return F.map_from_arrays(indices, values)
 
 
-def sparse_pick(indices: Column, values: Column, picks: Sequence[int]) -> list[Column]:
-    """Values at the given 0-based indices of a sparse row (0.0 where absent), as separate Columns."""
-    lookup = F.map_from_arrays(indices, values)
+def sparse_to_dense(indices: Column, values: Column, width: int, divisor: float = 1.0) -> Column:
+    """Dense array of ``width`` values from 0-based ``indices`` and ``values``; absent entries are 0.
+
+    Spark has no scatter into an array and map lookups scan the keys, so a
+    vectorised pandas UDF scatters each Arrow batch with NumPy instead.
+    """
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def scatter(idx: pd.Series, val: pd.Series) -> pd.Series:
+        out = []
+        for i, v in zip(idx, val):
+            row = np.zeros(width)
+            if i is not None and len(i):
+                row[np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=float)
+            out.append(row / divisor)
+        return pd.Series(out)
+
+    return scatter(indices, values)
+
+
+def sparse_pick(lookup: Column, picks: Sequence[int]) -> list[Column]:
+    """Values at the given 0-based indices of a sparse-row map (0.0 where absent), as separate Columns."""
     return [F.coalesce(F.try_element_at(lookup, F.lit(int(j))), F.lit(0.0)) for j in picks]

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.functions.vectors import sparse_pick, sparse_to_dense
+from heldout.functions.vectors import sparse_map, sparse_pick, sparse_to_dense
 from heldout.operators.chisq import chi_square_statistics, top_features
 from heldout.operators.scale import sample_stds
 from heldout.session import RunFolder
@@ -72,8 +72,8 @@ def selected_indices(spark: SparkSession, data_dir: str, k: int = SELECTED) -> l
 def scaled_selected(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> DataFrame:
     """(shot_id, label, selected): the 30 chosen features divided by their std over valid rows, then by 16."""
     picks = selected_indices(spark, data_dir)
-    v = valid_shots(spark, data_dir, run)
-    cols = sparse_pick(F.col("indices"), F.col("values"), picks)
+    v = valid_shots(spark, data_dir, run).withColumn("_m", sparse_map(F.col("indices"), F.col("values")))
+    cols = sparse_pick(F.col("_m"), picks)
     dense = v.select("shot_id", "label", *[c.alias(f"s{j}") for j, c in enumerate(cols)])
     stds = sample_stds(dense, [F.col(f"s{j}") for j in range(len(picks))])
     scaled = [F.lit(0.0) if s == 0 else F.col(f"s{j}") / F.lit(s) / F.lit(DIVISOR) for j, s in enumerate(stds)]

@@ -30,8 +30,11 @@ def parse_libsvm(line: Column, width: int) -> Column:
     tokens_ok = F.forall(feats, lambda t: t.rlike(TOKEN_PATTERN))
     parsed_idx = F.when(tokens_ok, idx)
     in_range = F.forall(parsed_idx, lambda i: (i >= 1) & (i <= width))
-    ascending = F.forall(F.sequence(F.lit(2), F.greatest(F.size(parsed_idx), F.lit(2))),
-                         lambda k: (F.size(parsed_idx) < 2) | (F.element_at(parsed_idx, k) > F.element_at(parsed_idx, k - 1)))
+    # Neighbour pairs by zipping the array with itself shifted by one: linear in the line length.
+    steps = F.zip_with(F.slice(parsed_idx, 2, F.greatest(F.size(parsed_idx) - 1, F.lit(1))),
+                       F.slice(parsed_idx, 1, F.greatest(F.size(parsed_idx) - 1, F.lit(1))),
+                       lambda later, earlier: later > earlier)
+    ascending = (F.size(parsed_idx) < 2) | F.forall(steps, lambda ok: ok)
     valid = label_ok & tokens_ok & F.coalesce(in_range, F.lit(False)) & F.coalesce(ascending, F.lit(False))
     return F.struct(
         valid.alias("valid"),

@@ -26,6 +26,7 @@ def spark():
     session = (SparkSession.builder.master("local[*]").appName("heldout-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.checkpoint.dir", scratch)
                .getOrCreate())
