@@ -226,3 +226,22 @@ def song_year_pca_ablation(spark: SparkSession, data_dir: str, k: int = 50, seed
     out = spark.read.parquet(run.write(long_df, "metrics"))
     feats.unpersist()
     return out
+
+
+# Reference SQL of the song label jobs (DuckDB dialect), used by the tests.
+SONG_LABEL_LEXICAL_SQL = """
+SELECT song_id, CAST(year AS VARCHAR) AS year_text,
+       CASE WHEN CAST(year AS VARCHAR) >= '1965' THEN 1.0 ELSE 0.0 END AS label
+FROM song_tracks"""
+
+SONG_LABEL_NUMERIC_SQL = """
+SELECT song_id, year, CASE WHEN year IS NULL OR year <= 0 THEN NULL WHEN year >= 1965 THEN 1.0 ELSE 0.0 END AS label
+FROM song_tracks"""
+
+SONG_COLUMN_SUMMARY_SQL = """
+WITH v AS (SELECT features FROM song_tracks
+           WHERE len(features) = 90 AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL))),
+e AS (SELECT unnest(generate_series(1, 90)) AS position, unnest(features) AS x FROM v)
+SELECT position::INTEGER AS position, avg(x) AS mean, var_samp(x) AS variance,
+       count(*) FILTER (WHERE x <> 0)::BIGINT AS nonzeros
+FROM e GROUP BY position"""
