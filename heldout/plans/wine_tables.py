@@ -129,6 +129,19 @@ def wine_profile_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_long.unionByName(bins_long).select("stage", "column", "stat", "value")
 
 
+def wine_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wine samples written as CSV with a header and read back with the declared schema, unchanged.
+
+    Nulls are empty fields, variety text keeps its case and spaces, timestamps
+    carry microseconds and zone; a malformed row fails the read.
+    """
+    from heldout.sources.csv_io import read_csv, write_csv
+    run = RunFolder(spark, "wine_csv_roundtrip")
+    wine = _wine(spark, data_dir)
+    path = write_csv(wine, run.sub("wine_csv"))
+    return read_csv(spark, path, wine.schema)
+
+
 _MEAS = ", ".join(WINE_MEASUREMENTS)
 _MEAS_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in (*WINE_MEASUREMENTS, "quality"))
 

@@ -37,3 +37,18 @@ def test_matches_sql(spark, job, sql, folder):
     from tests.conftest import data_root
     data_dir = f"{data_root()}/{folder}"
     compare_with_sql(job(spark, data_dir), data_dir, sql)
+
+
+def test_csv_round_trip_is_exact(spark, odd):
+    import datetime
+
+    import duckdb
+    back = wine_tables.wine_csv_roundtrip(spark, odd)
+    cols = back.columns
+    got = sorted(tuple(v.replace(tzinfo=datetime.timezone.utc) if isinstance(v, datetime.datetime) else v
+                       for v in r) for r in back.collect())
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    exp = sorted(tuple(v.astimezone(datetime.timezone.utc) if isinstance(v, datetime.datetime) else v for v in r)
+                 for r in con.execute(f"SELECT {', '.join(cols)} FROM '{odd}/wine_samples.parquet'").fetchall())
+    assert got == exp
