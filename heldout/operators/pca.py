@@ -1,10 +1,13 @@
-"""Principal components through ``pyspark.ml.feature.PCA``, with a fixed sign convention.
+"""Principal components: one distributed covariance pass, a d x d eigen decomposition on the driver.
 
-Spark builds the covariance matrix in one distributed pass and decomposes the
-d x d matrix on the driver (d is the feature width, not the row count).
-Eigenvectors are only defined up to sign, so each component is flipped to
-make its entry of largest magnitude positive; projections are ``x V`` of the
-uncentred input, as Spark computes them.
+The covariance is accumulated per partition with NumPy on mean-shifted Arrow
+batches (``mapInPandas``) and summed by ``Summarizer``, so the data never
+leaves the executors; only d x d numbers reach the driver, where
+``numpy.linalg.eigh`` decomposes the symmetric matrix (robust where an SVD
+iteration can fail to converge on singular covariances).  Each direction is
+signed so that its entry of largest magnitude is positive.  Projections
+``x V`` of the uncentred input are computed batch-wise by a vectorised pandas
+UDF.
 """
 
 from __future__ import annotations
@@ -12,41 +15,80 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 
 @dataclass
 class Projection:
-    """Top-k principal directions (d x k, signs normalised) and their explained-variance shares."""
+    """Top-k principal directions (d x k, signs normalised), eigenvalues and explained shares."""
 
     directions: np.ndarray
+    eigenvalues: np.ndarray
     explained: np.ndarray
-    model: object
-    signs: np.ndarray
+    trace: float
 
     @property
     def k(self) -> int:
         return self.directions.shape[1]
 
 
+def covariance(df: DataFrame, array_col: str) -> tuple[int, np.ndarray, np.ndarray]:
+    """(n, mean, sample covariance with divisor n - 1) of an array<double> column without nulls."""
+    first = df.select(Summarizer.metrics("mean", "count").summary(array_to_vector(F.col(array_col))).alias("s")).first()
+    if first is None or first["s"] is None or first["s"]["count"] == 0:
+        raise ValueError("covariance needs at least one row")
+    mean = np.asarray(first["s"]["mean"].toArray(), dtype=float)
+    d = len(mean)
+
+    def partial(batches):
+        acc = np.zeros(d * d + d + 1)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            z = np.stack(pdf["v"].to_numpy()).astype(float) - mean
+            acc[:d * d] += (z.T @ z).ravel()
+            acc[d * d:d * d + d] += z.sum(axis=0)
+            acc[-1] += len(z)
+        yield pd.DataFrame({"s": [acc.tolist()]})
+
+    parts = df.select(F.col(array_col).alias("v")).mapInPandas(partial, "s array<double>")
+    total = parts.select(Summarizer.sum(array_to_vector("s")).alias("t")).first()["t"].toArray()
+    n = int(round(total[-1]))
+    zs = total[d * d:d * d + d]
+    zz = total[:d * d].reshape(d, d)
+    mz = zs / n
+    cov = (zz - n * np.outer(mz, mz)) / max(n - 1, 1)
+    return n, mean + mz, (cov + cov.T) / 2
+
+
 def fit_pca(df: DataFrame, array_col: str, k: int) -> Projection:
-    """Fit k principal directions of the array column (rows with nulls must be removed first)."""
-    vec = df.select(array_to_vector(F.col(array_col)).alias("_v"))
-    model = PCA(k=k, inputCol="_v", outputCol="_p").fit(vec)
-    pc = model.pc.toArray()
-    idx = np.argmax(np.abs(pc), axis=0)
-    signs = np.where(pc[idx, np.arange(pc.shape[1])] < 0, -1.0, 1.0)
-    return Projection(pc * signs, np.asarray(model.explainedVariance.toArray()), model, signs)
+    """Top-k principal directions of the array column (rows with nulls must be removed first)."""
+    _, _, cov = covariance(df, array_col)
+    if k > cov.shape[0]:
+        raise ValueError(f"k = {k} exceeds the feature width {cov.shape[0]}")
+    values, vectors = np.linalg.eigh(cov)
+    order = np.argsort(values)[::-1][:k]
+    top = vectors[:, order]
+    idx = np.argmax(np.abs(top), axis=0)
+    top = top * np.where(top[idx, np.arange(k)] < 0, -1.0, 1.0)
+    trace = float(np.trace(cov))
+    vals = values[order]
+    return Projection(top, vals, vals / trace if trace > 0 else np.zeros(k), trace)
 
 
 def project(proj: Projection, df: DataFrame, array_col: str, out_col: str) -> DataFrame:
     """Add ``out_col``: the k projections x V of the (uncentred) array column."""
-    vec = df.withColumn("_v", array_to_vector(F.col(array_col)))
-    projected = proj.model.transform(vec)
-    signs: Column = F.array(*[F.lit(float(s)) for s in proj.signs])
-    arr = vector_to_array(F.col("_p"))
-    return projected.withColumn(out_col, F.transform(arr, lambda v, i: v * F.element_at(signs, i + 1))).drop(
-        "_v", "_p")
+    v = proj.directions
+
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def times_v(x: pd.Series) -> pd.Series:
+        if len(x) == 0:
+            return pd.Series([], dtype=object)
+        return pd.Series(list(np.stack(x.to_numpy()).astype(float) @ v))
+
+    return df.withColumn(out_col, times_v(F.col(array_col)))
