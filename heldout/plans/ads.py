@@ -53,9 +53,10 @@ def ad_vector_divide(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.select("shot_id", "label", sparse_to_dense(F.col("indices"), F.col("values"), AD_WIDTH, DIVISOR).alias("dense"))
 
 
-def chisq_ranking(spark: SparkSession, data_dir: str, k: int = SELECTED) -> DataFrame:
+def chisq_ranking(spark: SparkSession, data_dir: str, k: int = SELECTED, shots: DataFrame | None = None) -> DataFrame:
     """Top-k features of valid shots by chi-square statistic on raw values."""
-    stats = chi_square_statistics(spark, valid_shots(spark, data_dir), "indices", "values", "label", AD_WIDTH)
+    shots = shots if shots is not None else valid_shots(spark, data_dir)
+    stats = chi_square_statistics(spark, shots, "indices", "values", "label", AD_WIDTH)
     return top_features(stats, k)
 
 
@@ -64,18 +65,25 @@ def ad_chisq_select(spark: SparkSession, data_dir: str) -> DataFrame:
     return chisq_ranking(spark, data_dir)
 
 
-def selected_indices(spark: SparkSession, data_dir: str, k: int = SELECTED) -> list[int]:
+def selected_indices(spark: SparkSession, data_dir: str, k: int = SELECTED, shots: DataFrame | None = None) -> list[int]:
     """0-based indices of the selected features, ascending (k values on the driver)."""
-    return sorted(int(r[0]) - 1 for r in chisq_ranking(spark, data_dir, k).select("feature_index").collect())
+    ranking = chisq_ranking(spark, data_dir, k, shots)
+    return sorted(int(r[0]) - 1 for r in ranking.select("feature_index").collect())
 
 
 def scaled_selected(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> DataFrame:
-    """(shot_id, label, selected): the 30 chosen features divided by their std over valid rows, then by 16."""
-    picks = selected_indices(spark, data_dir)
-    v = valid_shots(spark, data_dir, run).withColumn("_m", sparse_map(F.col("indices"), F.col("values")))
+    """(shot_id, label, selected): the 30 chosen features divided by their std over valid rows, then by 16.
+
+    The valid shots are parsed once and cached for the selection and scaling
+    passes; the returned rows are cached too (30 values per shot).
+    """
+    shots = valid_shots(spark, data_dir, run).persist()
+    picks = selected_indices(spark, data_dir, shots=shots)
+    v = shots.withColumn("_m", sparse_map(F.col("indices"), F.col("values")))
     cols = sparse_pick(F.col("_m"), picks)
-    dense = v.select("shot_id", "label", *[c.alias(f"s{j}") for j, c in enumerate(cols)])
+    dense = v.select("shot_id", "label", *[c.alias(f"s{j}") for j, c in enumerate(cols)]).persist()
     stds = sample_stds(dense, [F.col(f"s{j}") for j in range(len(picks))])
+    shots.unpersist()
     scaled = [F.lit(0.0) if s == 0 else F.col(f"s{j}") / F.lit(s) / F.lit(DIVISOR) for j, s in enumerate(stds)]
     return dense.select("shot_id", "label", F.array(*scaled).alias("selected"))
 
