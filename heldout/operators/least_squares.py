@@ -157,13 +157,24 @@ def elastic_mean(stats: GramStats, l1: float = 0.0, l2: float = 0.0, tol: float
     return LinearModel("elastic", w, stats.my - float(stats.mx @ w))
 
 
-def descend_on_gram(stats: GramStats, spec: Descent, decay: bool = True) -> LinearModel:
+def descend_on_gram(stats: GramStats, spec: Descent, decay: bool = True, profile_intercept: bool = False) -> LinearModel:
     """Full-batch descent on squared loss, exactly as the per-pass job would run it.
 
-    The step is ``spec.step / sqrt(t)`` when ``decay``, else the constant ``spec.step``.
+    The step is ``spec.step / sqrt(t)`` when ``decay``, else the constant
+    ``spec.step``.  With ``profile_intercept`` the intercept is set to its
+    exact optimum for the current weights after every step (b = mean(y) -
+    mean(x).w), so the weights descend on the centred covariance.
     """
     if spec.loss != "squared":
         raise ValueError("only squared loss can descend on sufficient statistics")
+    if profile_intercept:
+        w = np.zeros(stats.d)
+        for t in range(1, spec.iterations + 1):
+            eta = spec.step / math.sqrt(t) if decay else spec.step
+            w = penalised_update(w, stats.S @ w - stats.sxy, eta, spec.penalty, spec.reg)
+            if not np.all(np.isfinite(w)):
+                raise ArithmeticError(f"descent diverged for {spec.name} at iteration {t}")
+        return LinearModel(spec.name, w, stats.my - float(stats.mx @ w))
     xx, xy = stats.raw_xx(), stats.raw_xy()
     w = np.zeros(stats.d)
     b = 0.0

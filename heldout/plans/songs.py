@@ -167,7 +167,8 @@ def song_year_pca_ablation(spark: SparkSession, data_dir: str, k: int = 50, seed
     the 90 values.  Models: tree_classifier (Gini, depth 5, 32 bins), svm
     (hinge, L2 0.01, 20 descent steps, plus a bias feature), tree_regressor
     (variance, depth 5, 32 bins) and linear (squared loss, 20 steps of 1/L on
-    the training sufficient statistics).  Returns (model, variant, metric,
+    the training sufficient statistics, the intercept set to its optimum
+    after each step).  Returns (model, variant, metric,
     value): error and auc_hard for classifiers, mse for regressors.
     """
     import numpy as np
@@ -195,17 +196,19 @@ def song_year_pca_ablation(spark: SparkSession, data_dir: str, k: int = 50, seed
                             F.lit(1.0).alias("bias"))
         flat_train = flat.where(F.col("part") == TRAIN).persist()
         svm = fit_descent(flat_train, [*names, "bias"], "era", [Descent("svm", "hinge", "l2", 0.01, 1.0, 20)])["svm"]
-        stats = gram_stats(flat_train, [*names, "bias"], "year")
-        step = 1.0 / float(np.linalg.eigvalsh(stats.raw_xx()).max())
-        linear = descend_on_gram(stats, Descent("linear", "squared", "none", 0.0, step, 20), decay=False)
+        stats = gram_stats(flat_train, names, "year")
+        step = 1.0 / float(np.linalg.eigvalsh(stats.S).max())
+        linear = descend_on_gram(stats, Descent("linear", "squared", "none", 0.0, step, 20, intercept=True),
+                                 decay=False, profile_intercept=True)
         flat_train.unpersist()
         test = feats.where(F.col("part") == TEST).withColumn("_f", array_to_vector(F.col(col)))
         test = tree_c.setFeaturesCol("_f").setPredictionCol("p_tree_c").setProbabilityCol("_pc") \
             .setRawPredictionCol("_rc").transform(test)
         test = tree_r.setFeaturesCol("_f").setPredictionCol("p_tree_r").transform(test)
-        xs = [F.col(col)[j] for j in range(width)] + [F.lit(1.0)]
+        xs = [F.col(col)[j] for j in range(width)]
         test = test.select("era", "year", "p_tree_c", "p_tree_r",
-                           (svm.margin(xs) > 0).cast("double").alias("p_svm"), linear.margin(xs).alias("p_linear"))
+                           (svm.margin(xs + [F.lit(1.0)]) > 0).cast("double").alias("p_svm"),
+                           linear.margin(xs).alias("p_linear"))
         aggs = [F.count(F.lit(1)).alias("n")]
         for m in ("tree_c", "svm"):
             p, y = F.col(f"p_{m}"), F.col("era")
