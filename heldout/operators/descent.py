@@ -1,10 +1,12 @@
 """Fixed-step full-batch gradient descent for linear models (the "descent job").
 
-Every iteration is one Spark aggregation over the cached training rows that
-computes the mean gradient of *all* requested variants at once, so a sweep of
-k models costs one pass per iteration, not k.  The weights travel into the
-plan as literals (a handful of doubles), and only the averaged gradient (one
-double per weight and variant) comes back to the driver.
+Every iteration is one pass over the cached training rows that computes the
+mean gradient of *all* requested variants at once, so a sweep of k models
+costs one pass per iteration, not k.  Partitions reduce their Arrow batches
+with NumPy matrix products and ``Summarizer`` adds the partial sums; the
+weights travel in the task closure (a handful of doubles), so every pass runs
+the same plan, and only the averaged gradient (one double per weight and
+variant) comes back to the driver.
 
 Updates, with margin m = w.x + b, s = 2y - 1 and step e_t = step / sqrt(t):
 
@@ -30,6 +32,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,40 +86,57 @@ def penalised_update(w: np.ndarray, g: np.ndarray, eta: float, penalty: str, reg
     return np.sign(u) * np.maximum(0.0, np.abs(u) - eta * reg)
 
 
-def row_factor(loss: str, margin: Column, y: Column) -> Column:
+def _row_factor_np(loss: str, m: np.ndarray, y: np.ndarray) -> np.ndarray:
     if loss == "hinge":
-        s = y * F.lit(2.0) - F.lit(1.0)
-        return F.when(s * margin < F.lit(1.0), -s).otherwise(F.lit(0.0))
+        s = 2.0 * y - 1.0
+        return np.where(s * m < 1.0, -s, 0.0)
     if loss == "logistic":
-        return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - y
-    return margin - y
+        return 1.0 / (1.0 + np.exp(-m)) - y
+    return m - y
 
 
-def _sql_float(v: float) -> str:
-    return repr(float(v)) if v == v and abs(v) != float("inf") else ("double('NaN')" if v != v else
-                                                                       f"double('{'-' if v < 0 else ''}Infinity')")
+def mean_gradients(df: DataFrame, d: int, losses: Sequence[str], weights: Sequence[np.ndarray],
+                   intercepts: Sequence[float]) -> tuple[int, np.ndarray]:
+    """(n, k x (d + 1) mean gradients) of k linear models over ``df`` (columns x0..x{d-1}, y) in one pass.
 
-
-def _sql_margin(x_cols: Sequence[str], weights: np.ndarray, intercept: float) -> str:
-    terms = [f"`{c}` * {_sql_float(w)}" for c, w in zip(x_cols, weights) if w != 0.0]
-    return " + ".join([_sql_float(intercept), *terms]) if terms else _sql_float(intercept)
-
-
-def _sql_factor(loss: str, margin: str, y: str) -> str:
-    if loss == "hinge":
-        return f"CASE WHEN (2.0 * `{y}` - 1.0) * ({margin}) < 1.0 THEN 1.0 - 2.0 * `{y}` ELSE 0.0 END"
-    if loss == "logistic":
-        return f"1.0 / (1.0 + exp(-({margin}))) - `{y}`"
-    return f"({margin}) - `{y}`"
+    Each partition reduces its Arrow batches with NumPy (one matrix product
+    per model and batch); ``Summarizer`` adds the partition vectors.  The
+    weights travel in the task closure, so every pass runs the same plan.
+    """
+    k = len(losses)
+    w = np.array(weights, dtype=float).reshape(k, d)
+    b = np.array(intercepts, dtype=float)
+
+    def partial(batches):
+        acc = np.zeros(k * (d + 1) + 1)
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            arr = pdf.to_numpy(dtype=float)
+            x, y = arr[:, :d], arr[:, d]
+            margins = x @ w.T + b
+            for i, loss in enumerate(losses):
+                r = _row_factor_np(loss, margins[:, i], y)
+                o = i * (d + 1)
+                acc[o:o + d] += x.T @ r
+                acc[o + d] += r.sum()
+            acc[-1] += len(x)
+        yield pd.DataFrame({"s": [acc.tolist()]})
+
+    total = (df.mapInPandas(partial, "s array<double>")
+             .select(Summarizer.sum(array_to_vector("s")).alias("t")).first()["t"].toArray())
+    n = int(round(total[-1]))
+    if n == 0:
+        raise ValueError("descent needs at least one training row")
+    return n, total[:-1].reshape(k, d + 1) / n
 
 
 def fit_descent(df: DataFrame, x_cols: Sequence[str], label: str,
                 specs: Sequence[Descent], reg_factors: dict[str, np.ndarray] | None = None) -> dict[str, LinearModel]:
     """Train every spec on ``df`` (scalar feature columns ``x_cols``, numeric ``label``).
 
-    ``df`` should be cached by the caller: it is scanned once per iteration.
-    Each iteration's plan is written as SQL expressions, so building it costs
-    a couple of calls into the JVM however many weights there are.
+    ``df`` should be cached by the caller: it is scanned once per iteration,
+    and one pass computes the gradients of every spec still training.
     ``reg_factors`` optionally scales the penalty per coordinate, by penalty
     kind ('l1' or 'l2'); standardised training uses it to keep the penalty on
     the original weights.  Raises when any weight stops being finite.
@@ -127,31 +149,18 @@ def fit_descent(df: DataFrame, x_cols: Sequence[str], label: str,
     models = {s.name: LinearModel(s.name, np.zeros(d), 0.0) for s in specs}
     base = df.select(*[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(x_cols)],
                      F.col(label).cast("double").alias("_y"))
-    xn = [f"_x{j}" for j in range(d)]
     rounds = max((s.iterations for s in specs), default=0)
     for t in range(1, rounds + 1):
         active = [s for s in specs if t <= s.iterations]
-        factors = [f"{_sql_factor(s.loss, _sql_margin(xn, models[s.name].weights, models[s.name].intercept), '_y')}"
-                   f" AS _r{i}" for i, s in enumerate(active)]
-        aggs = []
-        for i, s in enumerate(active):
-            aggs.extend(f"avg(_r{i} * {x})" for x in xn)
-            if s.intercept:
-                aggs.append(f"avg(_r{i})")
-        row = base.selectExpr(*xn, *factors).selectExpr(*aggs).first()
-        if any(v is None for v in row):
-            raise ValueError("descent needs at least one training row")
-        pos = 0
-        for s in active:
-            g = np.array(row[pos:pos + d], dtype=float)
-            pos += d
+        _, grads = mean_gradients(base, d, [s.loss for s in active], [models[s.name].weights for s in active],
+                                  [models[s.name].intercept for s in active])
+        for s, gr in zip(active, grads):
             m = models[s.name]
             eta = s.step / math.sqrt(t)
             reg = s.reg * reg_factors[s.penalty] if s.penalty in reg_factors else s.reg
-            m.weights = penalised_update(m.weights, g, eta, s.penalty, reg)
+            m.weights = penalised_update(m.weights, gr[:d], eta, s.penalty, reg)
             if s.intercept:
-                m.intercept = m.intercept - eta * float(row[pos])
-                pos += 1
+                m.intercept = m.intercept - eta * float(gr[d])
             if not (np.all(np.isfinite(m.weights)) and math.isfinite(m.intercept)):
                 raise ArithmeticError(f"descent diverged for {s.name} at iteration {t}")
     return models

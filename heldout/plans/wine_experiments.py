@@ -105,11 +105,11 @@ def wine_penalty_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [Descent(f"{m}:{p}", loss, p, 0.0 if p == "none" else SWEEP_LAMBDA, 1.0, 100)
              for m, loss in (("svm_gd", "hinge"), ("logistic_gd", "logistic")) for p in ("none", "l1", "l2")]
     fitted = fit_descent(train, names, "label", specs)
-    from heldout.operators.newton import fit_logistic_newton
-    for p in ("none", "l1", "l2"):
-        fitted[f"logistic_exact:{p}"] = fit_logistic_newton(
-            train, names, "label", l1=SWEEP_LAMBDA if p == "l1" else 0.0, l2=SWEEP_LAMBDA if p == "l2" else 0.0,
-            intercept=False, name=f"logistic_exact {p}")
+    from heldout.operators.newton import fit_logistic_newton_many
+    fitted.update(fit_logistic_newton_many(
+        train, names, "label",
+        [(f"logistic_exact:{p}", SWEEP_LAMBDA if p == "l1" else 0.0, SWEEP_LAMBDA if p == "l2" else 0.0)
+         for p in ("none", "l1", "l2")], intercept=False))
     models = [(*k.split(":"), m) for k, m in fitted.items()]
     scored = score_long(feats.where(F.col("part") == TEST), models, [F.col(n) for n in names])
     wide = scored.groupBy("model", "penalty").agg(
@@ -180,7 +180,7 @@ def scaled_classifier_models(train: DataFrame) -> dict[str, LinearModel]:
     converged logistic regression with inverse penalty C = 1 (default = l2).
     """
     from heldout.operators.descent import fit_descent_standardized
-    from heldout.operators.newton import fit_logistic_newton
+    from heldout.operators.newton import fit_logistic_newton_many
     from heldout.plans.wine_linear import SGD_ALPHA
     specs = [Descent(f"sgd_{loss}_{pen}", "hinge" if loss == "hinge" else "logistic", pen,
                      0.0 if pen == "none" else SGD_ALPHA, 1.0, 30, intercept=True)
@@ -188,8 +188,8 @@ def scaled_classifier_models(train: DataFrame) -> dict[str, LinearModel]:
     models = dict(fit_descent_standardized(train, list(WINE_MEASUREMENTS), "label", specs))
     n = train.count()
     lam = 1.0 / n
-    models["logistic_l2"] = fit_logistic_newton(train, list(WINE_MEASUREMENTS), "label", l2=lam, intercept=True)
-    models["logistic_l1"] = fit_logistic_newton(train, list(WINE_MEASUREMENTS), "label", l1=lam, intercept=True)
+    models.update(fit_logistic_newton_many(train, list(WINE_MEASUREMENTS), "label",
+                                           [("logistic_l2", 0.0, lam), ("logistic_l1", lam, 0.0)], intercept=True))
     models["logistic_default"] = models["logistic_l2"]
     return models
 
@@ -298,7 +298,7 @@ def wine_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 11) -
     """
     from pyspark.sql import Window
 
-    from heldout.operators.newton import fit_logistic_newton
+    from heldout.operators.newton import fit_logistic_newton_many
     from heldout.operators.scale import min_max, minmax_expr
     run = RunFolder(spark, "wine_model_leaderboard")
     rows = random_split(wine_good_label(wine_valid(spark, data_dir)), ["sample_id"], seed, 0.6)
@@ -318,10 +318,10 @@ def wine_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 11) -
            Descent("wine_binary_roc/logistic_l2", "logistic", "l2", 0.01, 1.0, 20),
            Descent("wine_binary_roc/logistic_l1", "logistic", "l1", 0.1, 1.0, 20)]
     std_models = fit_descent(train, names, "label", sweep + roc)
-    for p in ("none", "l1", "l2"):
-        std_models[f"wine_penalty_classifiers/logistic_exact_{p}"] = fit_logistic_newton(
-            train, names, "label", l1=SWEEP_LAMBDA if p == "l1" else 0.0, l2=SWEEP_LAMBDA if p == "l2" else 0.0,
-            intercept=False)
+    std_models.update(fit_logistic_newton_many(
+        train, names, "label",
+        [(f"wine_penalty_classifiers/logistic_exact_{p}", SWEEP_LAMBDA if p == "l1" else 0.0,
+          SWEEP_LAMBDA if p == "l2" else 0.0) for p in ("none", "l1", "l2")], intercept=False))
     mm_train = train.select("label", *[F.col(m).alias(c) for m, c in zip(mnames, WINE_MEASUREMENTS)])
     mm_models = {f"wine_scaled_classifiers/{k}": m for k, m in scaled_classifier_models(mm_train).items()}
     xs = [F.col(n) for n in names]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from heldout.operators.descent import Descent, LinearModel, fit_descent, fit_descent_standardized
 from heldout.operators.least_squares import descend_on_gram, elastic_mean, gram_stats, ols, ridge_sum
-from heldout.operators.newton import fit_logistic_newton
+from heldout.operators.newton import fit_logistic_newton_many
 from heldout.operators.metrics import accuracy_expr, r2_expr
 from heldout.operators.scale import min_max, minmax_expr
 from heldout.plans.common import feature_names, std_scaled_columns, wine_good_label, wine_valid, x_names
@@ -121,11 +121,9 @@ def wine_logistic_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = _std_bias_features(spark, data_dir).persist()
     names = x_names(len(WINE_MEASUREMENTS) + 1)
     fnames = feature_names(WINE_MEASUREMENTS)
-    rows = []
-    for penalty in ("none", "l1", "l2"):
-        m = fit_logistic_newton(feats, names, "label", l1=0.01 if penalty == "l1" else 0.0,
-                                l2=0.01 if penalty == "l2" else 0.0, intercept=False, name=f"logistic {penalty}")
-        rows += _model_rows((penalty,), m, fnames)
+    problems = [(p, 0.01 if p == "l1" else 0.0, 0.01 if p == "l2" else 0.0) for p in ("none", "l1", "l2")]
+    fitted = fit_logistic_newton_many(feats, names, "label", problems, intercept=False)
+    rows = [r for p, _, _ in problems for r in _model_rows((p,), fitted[p], fnames)]
     feats.unpersist()
     return weights_table(spark, rows, ["penalty", "feature", "weight"])
 
@@ -137,12 +135,10 @@ def wine_logistic_c(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataF
     """
     rows_df = minmax_rows(spark, data_dir).persist()
     n = rows_df.count()
-    rows = []
-    for penalty in ("l2", "l1"):
-        lam = 1.0 / (c * n)
-        m = fit_logistic_newton(rows_df, list(WINE_MEASUREMENTS), "label", l1=lam if penalty == "l1" else 0.0,
-                                l2=lam if penalty == "l2" else 0.0, intercept=True, name=f"logistic C {penalty}")
-        rows += _model_rows((penalty,), m, list(WINE_MEASUREMENTS), "intercept")
+    lam = 1.0 / (c * n)
+    fitted = fit_logistic_newton_many(rows_df, list(WINE_MEASUREMENTS), "label",
+                                      [("l2", 0.0, lam), ("l1", lam, 0.0)], intercept=True)
+    rows = [r for p in ("l2", "l1") for r in _model_rows((p,), fitted[p], list(WINE_MEASUREMENTS), "intercept")]
     rows_df.unpersist()
     return weights_table(spark, rows, ["penalty", "feature", "weight"])
 
