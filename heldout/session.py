@@ -37,14 +37,20 @@ def build_session(master: str = "local[*]", app: str = "heldout",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if it is unset."""
+    """The shared folder for side outputs.
+
+    ``spark.checkpoint.dir`` when the session names one (the normal case on a
+    cluster); otherwise the session's warehouse folder, which a cluster also
+    places on shared storage.  Never a machine-local temporary folder.
+    """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs need a shared folder for their "
-            "side outputs and checkpoints")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
+        path = f"{warehouse.rstrip('/')}/_heldout_work"
     return path.rstrip("/")
 
 
