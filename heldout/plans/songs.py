@@ -248,3 +248,11 @@ e AS (SELECT unnest(generate_series(1, 90)) AS position, unnest(features) AS x F
 SELECT position::INTEGER AS position, avg(x) AS mean, var_samp(x) AS variance,
        count(*) FILTER (WHERE x <> 0)::BIGINT AS nonzeros
 FROM e GROUP BY position"""
+
+SONG_ASSEMBLE_LABELED_SQL = """
+SELECT song_id, year::DOUBLE AS label, features FROM song_tracks
+WHERE year > 0 AND len(features) = 90 AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL))"""
+
+SONG_CSV_ROUNDTRIP_SQL = """
+SELECT song_id, year, features FROM song_tracks
+WHERE len(features) = 90 AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL))"""

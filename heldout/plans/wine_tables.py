@@ -198,3 +198,11 @@ SELECT g."column", g.bin::INTEGER AS bin,
        CASE WHEN hi = lo THEN lo ELSE lo + g.bin * ((hi - lo) / 10.0) END AS bin_hi,
        coalesce(c.n, 0)::BIGINT AS count
 FROM g LEFT JOIN c ON g."column" = c."column" AND g.bin = c.bin"""
+
+WINE_SPLIT_EXACT_SQL = """
+WITH h AS (SELECT sample_id, ('0x' || substr(md5('0:' || sample_id), 1, 8))::BIGINT AS h FROM wine_samples),
+r AS (SELECT sample_id, row_number() OVER (ORDER BY h, sample_id) AS rn, count(*) OVER () AS n FROM h)
+SELECT sample_id, CASE WHEN rn <= floor(0.6 * n) THEN 'train' ELSE 'test' END AS part FROM r"""
+
+WINE_CSV_ROUNDTRIP_SQL = f"""
+SELECT sample_id, variety, {_MEAS}, quality, tested_at AT TIME ZONE 'UTC' AS tested_at FROM wine_samples"""
