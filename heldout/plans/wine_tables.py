@@ -206,3 +206,29 @@ SELECT sample_id, CASE WHEN rn <= floor(0.6 * n) THEN 'train' ELSE 'test' END AS
 
 WINE_CSV_ROUNDTRIP_SQL = f"""
 SELECT sample_id, variety, {_MEAS}, quality, tested_at AT TIME ZONE 'UTC' AS tested_at FROM wine_samples"""
+
+WINE_PROFILE_PLOTS_SQL = f"""
+WITH v AS (SELECT "column", value::DOUBLE AS value FROM {_LONG_SQL}),
+r AS (SELECT "column", min(value) AS lo, max(value) AS hi FROM v GROUP BY "column"),
+s AS (SELECT 'raw' AS stage, "column", value FROM v
+      UNION ALL
+      SELECT 'scaled', v."column", CASE WHEN hi = lo THEN 0.0 ELSE (value - lo) / (hi - lo) END
+      FROM v JOIN r USING ("column")),
+q AS (SELECT stage, "column", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM s GROUP BY ALL),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lf, q3 + 1.5 * (q3 - q1) AS hf FROM q),
+box AS (SELECT f.stage, f."column", any_value(q1) AS q1, any_value(median) AS median, any_value(q3) AS q3,
+               min(value) FILTER (WHERE value >= lf) AS lower_whisker,
+               max(value) FILTER (WHERE value <= hf) AS upper_whisker,
+               count(*) FILTER (WHERE value < lf OR value > hf)::DOUBLE AS outliers
+        FROM f JOIN s USING (stage, "column") GROUP BY f.stage, f."column"),
+b AS (SELECT v."column", CASE WHEN hi = lo THEN 1
+                              ELSE least(CAST(floor((value - lo) / ((hi - lo) / 10.0)) AS INTEGER) + 1, 10) END AS bin
+      FROM v JOIN r USING ("column")),
+g AS (SELECT "column", range AS bin FROM r, range(1, 11)),
+h AS (SELECT g."column", g.bin, count(b.bin)::DOUBLE AS n FROM g LEFT JOIN b ON g."column" = b."column" AND g.bin = b.bin
+      GROUP BY ALL)
+SELECT stage, "column", stat, value FROM box
+UNPIVOT (value FOR stat IN (q1, median, q3, lower_whisker, upper_whisker, outliers))
+UNION ALL
+SELECT st.stage, h."column", printf('bin_%02d', h.bin), h.n FROM h, (VALUES ('raw'), ('scaled')) st(stage)"""
