@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 
-def elements(arr: Column, width: int) -> list[Column]:
-    """The first ``width`` elements of an array column as separate Columns (0-based ``arr[j]``)."""
-    return [arr.getItem(j) for j in range(width)]
-
-
 def dot_literal(xs: Sequence[Column], weights: Sequence[float], intercept: float = 0.0) -> Column:
     """``intercept + sum(w_j * x_j)`` with the weights inlined as literals; zero weights are skipped."""
     expr: Column = F.lit(float(intercept))

@@ -13,7 +13,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heldout.operators.logistic import assemble
+from heldout.operators.assembly import assemble
 
 
 def with_class_count(label: str, num_classes: int):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heldout.operators.descent import Descent, LinearModel, fit_descent, fit_descent_standardized
 from heldout.operators.least_squares import descend_on_gram, elastic_mean, gram_stats, ols, ridge_sum
 from heldout.operators.newton import fit_logistic_newton_many
-from heldout.operators.metrics import accuracy_expr, r2_expr
+from heldout.operators.metrics import accuracy_expr
 from heldout.operators.scale import min_max, minmax_expr
 from heldout.plans.common import feature_names, std_scaled_columns, wine_good_label, wine_valid, x_names
 from heldout.sources.tables import WINE_MEASUREMENTS
@@ -185,14 +185,3 @@ def wine_sgd_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
         rss_n = stats.syy - 2 * float(w @ stats.sxy) + float(w @ stats.S @ w)
         rows.append((name, 1.0 - rss_n / stats.syy if stats.syy > 0 else None))
     return spark.createDataFrame(rows, "penalty string, r2 double")
-
-
-def linear_predictions(df: DataFrame, models: dict[str, LinearModel], x_cols: list[str]) -> DataFrame:
-    xs = [F.col(c) for c in x_cols]
-    return df.select("*", F.inline(F.array(*[
-        F.struct(F.lit(k).alias("model"), m.margin(xs).alias("score")) for k, m in models.items()])))
-
-
-def r2_from_rows(df: DataFrame, label: str, score: str = "score") -> DataFrame:
-    return df.groupBy("model").agg(r2_expr(F.col(label).cast("double"), F.col(score)).alias("r2"))
-

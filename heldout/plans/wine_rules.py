@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heldout.functions.labels import threshold_label
 from heldout.operators.metrics import (
     accuracy_expr, auc_hard_expr, auc_roc, auc_swapped_expr, binary_counts, error_rate_expr,
-    mse_expr, r2_expr, safe_ratio)
+    mse_expr, r2_expr)
 from heldout.sources.tables import read_table
 
 # Rule constants: alcohol cut for a good wine, grade offset, and the linear grade rule.
