@@ -86,12 +86,22 @@ def penalised_update(w: np.ndarray, g: np.ndarray, eta: float, penalty: str, reg
     return np.sign(u) * np.maximum(0.0, np.abs(u) - eta * reg)
 
 
+def sigmoid(m: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-m)) without overflow for large negative margins."""
+    out = np.empty_like(m, dtype=float)
+    pos = m >= 0
+    out[pos] = 1.0 / (1.0 + np.exp(-m[pos]))
+    e = np.exp(m[~pos])
+    out[~pos] = e / (1.0 + e)
+    return out
+
+
 def _row_factor_np(loss: str, m: np.ndarray, y: np.ndarray) -> np.ndarray:
     if loss == "hinge":
         s = 2.0 * y - 1.0
         return np.where(s * m < 1.0, -s, 0.0)
     if loss == "logistic":
-        return 1.0 / (1.0 + np.exp(-m)) - y
+        return sigmoid(m) - y
     return m - y
 
 
