@@ -193,3 +193,29 @@ def ad_libsvm_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select((F.element_at(arr, AD_WIDTH + 1) - 1).cast("bigint").alias("shot_id"), "label",
                        keep.alias("indices"),
                        F.transform(keep, lambda i: F.element_at(arr, i + 1)).alias("values"))
+
+
+_NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+# Reference SQL of the LIBSVM parse and dense division (DuckDB dialect), used by the tests.
+AD_LIBSVM_PARSE_SQL = f"""
+WITH s AS (SELECT shot_id, CASE WHEN suffix(libsvm, ' ') THEN libsvm[1:length(libsvm) - 1] ELSE libsvm END AS t
+           FROM ad_shots),
+p AS (SELECT shot_id, string_split(t, ' ') AS toks FROM s),
+q AS (SELECT shot_id, toks[1] AS lab, toks[2:] AS feats FROM p),
+r AS (SELECT shot_id, lab,
+             list_transform(feats, lambda f: TRY_CAST(split_part(f, ':', 1) AS INTEGER)) AS idx,
+             list_transform(feats, lambda f: TRY_CAST(split_part(f, ':', 2) AS DOUBLE)) AS vals,
+             regexp_full_match(lab, '{_NUMBER}')
+             AND coalesce(list_bool_and(list_transform(feats, lambda f: regexp_full_match(f, '[0-9]{{1,9}}:{_NUMBER}'))),
+                          true) AS tok_ok
+      FROM q),
+v AS (SELECT *, tok_ok
+             AND coalesce(list_bool_and(list_transform(idx, lambda i: i BETWEEN 1 AND {AD_WIDTH})), true)
+             AND coalesce(list_bool_and(list_transform(range(2, len(idx) + 1), lambda k: idx[k] > idx[k - 1])), true)
+             AS valid
+      FROM r)
+SELECT shot_id, valid, CASE WHEN valid THEN lab::DOUBLE END AS label,
+       CASE WHEN valid THEN list_transform(idx, lambda i: (i - 1)::INTEGER) END AS indices,
+       CASE WHEN valid THEN vals END AS "values"
+FROM v"""
