@@ -219,3 +219,30 @@ SELECT shot_id, valid, CASE WHEN valid THEN lab::DOUBLE END AS label,
        CASE WHEN valid THEN list_transform(idx, lambda i: (i - 1)::INTEGER) END AS indices,
        CASE WHEN valid THEN vals END AS "values"
 FROM v"""
+
+AD_CHISQ_SELECT_SQL = f"""
+WITH parsed AS ({AD_LIBSVM_PARSE_SQL}),
+valid AS (SELECT label, indices, "values" FROM parsed WHERE valid),
+tot AS (SELECT label, count(*) AS nc FROM valid GROUP BY label),
+n AS (SELECT sum(nc) AS n FROM tot),
+e AS (SELECT label, unnest(indices) AS i, unnest("values") AS v FROM valid),
+nz AS (SELECT i, v, label, count(*) AS o FROM e WHERE v <> 0 GROUP BY ALL),
+cells AS (
+    SELECT iv.i, iv.v, tot.label, coalesce(nz.o, 0) AS o
+    FROM (SELECT DISTINCT i, v FROM nz) iv CROSS JOIN tot
+    LEFT JOIN nz ON nz.i = iv.i AND nz.v = iv.v AND nz.label = tot.label
+    UNION ALL
+    SELECT f.i, 0.0, tot.label, tot.nc - coalesce(s.o, 0)
+    FROM (SELECT range::INTEGER AS i FROM range(0, {AD_WIDTH})) f CROSS JOIN tot
+    LEFT JOIN (SELECT i, label, sum(o) AS o FROM nz GROUP BY ALL) s ON s.i = f.i AND s.label = tot.label),
+rt AS (SELECT i, v, sum(o) AS r FROM cells GROUP BY ALL),
+chi AS (SELECT c.i, sum(CASE WHEN rt.r > 0 THEN (c.o - rt.r * tot.nc / n.n) ^ 2 / (rt.r * tot.nc / n.n) ELSE 0 END)
+               AS stat
+        FROM cells c JOIN rt ON rt.i = c.i AND rt.v = c.v JOIN tot ON tot.label = c.label, n GROUP BY c.i),
+rounded AS (SELECT i, CASE WHEN stat = 0 THEN 0.0
+                           ELSE round(stat / pow(10.0, floor(log10(abs(stat))) - 11))
+                                * pow(10.0, floor(log10(abs(stat))) - 11) END AS statistic
+            FROM chi)
+SELECT (i + 1)::INTEGER AS feature_index, statistic, rank::INTEGER AS rank
+FROM (SELECT *, row_number() OVER (ORDER BY statistic DESC, i) AS rank FROM rounded)
+WHERE rank <= 30"""
