@@ -246,3 +246,23 @@ rounded AS (SELECT i, CASE WHEN stat = 0 THEN 0.0
 SELECT (i + 1)::INTEGER AS feature_index, statistic, rank::INTEGER AS rank
 FROM (SELECT *, row_number() OVER (ORDER BY statistic DESC, i) AS rank FROM rounded)
 WHERE rank <= 30"""
+
+AD_VECTOR_DIVIDE_SQL = f"""
+WITH parsed AS ({AD_LIBSVM_PARSE_SQL})
+SELECT shot_id, label,
+       list_transform(range(0, {AD_WIDTH}),
+                      lambda j: coalesce(list_extract("values", list_position(indices, j::INTEGER)), 0.0) / 16.0) AS dense
+FROM parsed WHERE valid"""
+
+AD_SCALE_DIVIDE_SELECT_SQL = f"""
+WITH parsed AS ({AD_LIBSVM_PARSE_SQL}),
+chosen AS (SELECT list_sort(list(feature_index - 1)) AS picks FROM ({AD_CHISQ_SELECT_SQL})),
+rows AS (SELECT shot_id, label,
+                list_transform(picks, lambda j: coalesce(list_extract("values", list_position(indices, j)), 0.0)) AS x
+         FROM parsed, chosen WHERE valid),
+long AS (SELECT shot_id, unnest(range(1, 31)) AS k, unnest(x) AS v FROM rows),
+sd AS (SELECT k, stddev_samp(v) AS s FROM long GROUP BY k),
+sds AS (SELECT list(s ORDER BY k) AS s FROM sd)
+SELECT shot_id, label,
+       list_transform(range(1, 31), lambda k: CASE WHEN sds.s[k] = 0 THEN 0.0 ELSE x[k] / sds.s[k] / 16.0 END) AS selected
+FROM rows, sds"""
