@@ -266,3 +266,18 @@ sds AS (SELECT list(s ORDER BY k) AS s FROM sd)
 SELECT shot_id, label,
        list_transform(range(1, 31), lambda k: CASE WHEN sds.s[k] = 0 THEN 0.0 ELSE x[k] / sds.s[k] / 16.0 END) AS selected
 FROM rows, sds"""
+
+_KMEANS_DIST_SQL = f"""
+WITH sel AS ({AD_SCALE_DIVIDE_SELECT_SQL}),
+cent AS (SELECT list(selected ORDER BY shot_id) AS c FROM (SELECT * FROM sel ORDER BY shot_id LIMIT 10)),
+d AS (SELECT shot_id,
+             list_transform(range(1, len(c) + 1),
+                            lambda j: list_sum(list_transform(range(1, 31),
+                                                              lambda k: (selected[k] - c[j][k]) ^ 2))) AS dist
+      FROM sel, cent)"""
+
+AD_KMEANS_ASSIGN_SQL = _KMEANS_DIST_SQL + """
+SELECT shot_id, (list_position(dist, list_min(dist)) - 1)::INTEGER AS cluster, sqrt(list_min(dist)) AS distance FROM d"""
+
+AD_KMEANS_COST_SQL = _KMEANS_DIST_SQL + """
+SELECT count(*)::BIGINT AS n_rows, sum(list_min(dist)) AS cost FROM d"""
