@@ -337,3 +337,28 @@ def wine_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 11) -
     # The board holds one row per model (22 rows), so a single ordered window is cheap.
     return board.withColumn("rank", F.rank().over(Window.orderBy(F.desc("accuracy"))).cast("int")).orderBy(
         "rank", "model")
+
+
+def _binary_roc_sql() -> str:
+    from heldout.plans.wine_linear import descent_ctes
+    train = "('0x' || substr(md5('11:' || sample_id), 1, 8))::BIGINT / 4294967296.0 < 0.6"
+    ctes, last = descent_ctes("good", 1.0, [("svm:l2", "hinge", "l2", 0.01), ("svm:l1", "hinge", "l1", 0.1),
+                                            ("logistic:l2", "logistic", "l2", 0.01),
+                                            ("logistic:l1", "logistic", "l1", 0.1)], 20, train)
+    return ctes + f""",
+sc AS (SELECT split_part(w.name, ':', 1) AS model, split_part(w.name, ':', 2) AS penalty, r.y,
+              list_dot_product(w.w, r.x) AS score
+       FROM w{last} w, r WHERE NOT r.is_train),
+err AS (SELECT model, penalty,
+               avg(CASE WHEN (CASE WHEN score > 0 THEN 1.0 ELSE 0.0 END) <> y THEN 1.0 ELSE 0.0 END) AS test_error,
+               count(*)::BIGINT AS n_test
+        FROM sc GROUP BY ALL),
+auc AS (SELECT p.model, p.penalty,
+               sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) / count(*) AS auc
+        FROM sc p JOIN sc n ON p.model = n.model AND p.penalty = n.penalty AND p.y = 1 AND n.y = 0
+        GROUP BY ALL)
+SELECT err.model, err.penalty, test_error, auc.auc, n_test FROM err LEFT JOIN auc USING (model, penalty)"""
+
+
+# Reference SQL of the flagship experiment (DuckDB dialect, descent unrolled per step), used by the tests.
+WINE_BINARY_ROC_SQL = _binary_roc_sql()

@@ -187,10 +187,14 @@ def wine_sgd_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "penalty string, r2 double")
 
 
-def _descent_sql(loss: str, target: str, step: float, penalties: list[tuple[str, str, float]], iterations: int = 20) -> str:
-    """DuckDB SQL that unrolls fixed-step descent as one CTE per step (reference for the tests).
-
-    ``penalties`` holds (name, kind, lambda) with kind none, l1 or l2.
+def descent_ctes(target: str, step: float, models: list[tuple[str, str, str, float]], iterations: int = 20,
+                 train_filter: str = "TRUE") -> tuple[str, int]:
+    """DuckDB CTEs unrolling fixed-step descent, one CTE per step (reference SQL for the tests).
+
+    ``models`` holds (name, loss, penalty kind, lambda); rows ``r`` are the
+    valid samples with measurements divided by the standard deviation over the
+    rows passing ``train_filter`` plus a bias, and ``w{iterations}`` holds the
+    final weights.  Returns the CTE text and the final step number.
     """
     feats = list(WINE_MEASUREMENTS)
     present = " AND ".join(f"{c} IS NOT NULL" for c in [*feats, "quality"])
@@ -198,31 +202,33 @@ def _descent_sql(loss: str, target: str, step: float, penalties: list[tuple[str,
     xs = ", ".join(f"CASE WHEN coalesce(s_{c}, 0) = 0 THEN 0.0 ELSE {c} / s_{c} END" for c in feats)
     y = "CASE WHEN quality >= 6 THEN 1.0 ELSE 0.0 END" if target == "good" else "quality::DOUBLE"
     d = len(feats) + 1
-    if loss == "hinge":
-        factor = "CASE WHEN (2 * y - 1) * list_dot_product(w.w, r.x) < 1 THEN 1 - 2 * y ELSE 0.0 END"
-    elif loss == "logistic":
-        factor = "1 / (1 + exp(-list_dot_product(w.w, r.x))) - y"
-    else:
-        factor = "list_dot_product(w.w, r.x) - y"
-    values = ", ".join(f"('{n}', '{k}', {lam!r})" for n, k, lam in penalties)
-    parts = [f"v AS (SELECT * FROM wine_samples WHERE {present})",
-             f"s AS (SELECT {sds} FROM v)",
-             f"r AS MATERIALIZED (SELECT [{xs}, 1.0] AS x, {y} AS y FROM v, s)",
-             f"w0 AS (SELECT p.name, p.kind, p.lam, list_transform(range({d}), lambda i: 0.0) AS w "
-             f"FROM (VALUES {values}) p(name, kind, lam))"]
+    m = "list_dot_product(w.w, r.x)"
+    factor = (f"CASE w.loss WHEN 'hinge' THEN (CASE WHEN (2 * y - 1) * {m} < 1 THEN 1 - 2 * y ELSE 0.0 END) "
+              f"WHEN 'logistic' THEN 1 / (1 + exp(-{m})) - y ELSE {m} - y END")
+    values = ", ".join(f"('{n}', '{loss}', '{k}', {lam!r})" for n, loss, k, lam in models)
+    parts = [f"v AS (SELECT *, {train_filter} AS is_train FROM wine_samples WHERE {present})",
+             f"s AS (SELECT {sds} FROM v WHERE is_train)",
+             f"r AS MATERIALIZED (SELECT sample_id, is_train, [{xs}, 1.0] AS x, {y} AS y FROM v, s)",
+             f"w0 AS (SELECT p.name, p.loss, p.kind, p.lam, list_transform(range({d}), lambda i: 0.0) AS w "
+             f"FROM (VALUES {values}) p(name, loss, kind, lam))"]
     for t in range(1, iterations + 1):
         e = step / (t ** 0.5)
         grads = ", ".join(f"avg(({factor}) * r.x[{j}])" for j in range(1, d + 1))
-        parts.append(f"g{t} AS MATERIALIZED (SELECT w.name, any_value(w.kind) AS kind, any_value(w.lam) AS lam, "
-                     f"any_value(w.w) AS w, [{grads}] AS g FROM w{t - 1} w, r GROUP BY w.name)")
+        parts.append(f"g{t} AS MATERIALIZED (SELECT w.name, any_value(w.loss) AS loss, any_value(w.kind) AS kind, "
+                     f"any_value(w.lam) AS lam, any_value(w.w) AS w, [{grads}] AS g "
+                     f"FROM w{t - 1} w, r WHERE r.is_train GROUP BY w.name)")
         update = (f"CASE kind WHEN 'none' THEN list_transform(range(1, {d + 1}), lambda j: w[j] - {e!r} * g[j]) "
                   f"WHEN 'l2' THEN list_transform(range(1, {d + 1}), lambda j: (1 - {e!r} * lam) * w[j] - {e!r} * g[j]) "
                   f"ELSE list_transform(range(1, {d + 1}), lambda j: sign(w[j] - {e!r} * g[j]) * "
                   f"greatest(0.0, abs(w[j] - {e!r} * g[j]) - {e!r} * lam)) END")
-        parts.append(f"w{t} AS MATERIALIZED (SELECT name, kind, lam, {update} AS w FROM g{t})")
-    names = ", ".join(f"'{c}'" for c in [*feats, "bias"])
-    return ("WITH " + ",\n".join(parts) +
-            f"\nSELECT name AS penalty, unnest([{names}]) AS feature, unnest(w) AS weight FROM w{iterations}")
+        parts.append(f"w{t} AS MATERIALIZED (SELECT name, loss, kind, lam, {update} AS w FROM g{t})")
+    return "WITH " + ",\n".join(parts), iterations
+
+
+def _descent_sql(loss: str, target: str, step: float, penalties: list[tuple[str, str, float]]) -> str:
+    ctes, last = descent_ctes(target, step, [(n, loss, k, lam) for n, k, lam in penalties])
+    names = ", ".join(f"'{c}'" for c in [*WINE_MEASUREMENTS, "bias"])
+    return ctes + f"\nSELECT name AS penalty, unnest([{names}]) AS feature, unnest(w) AS weight FROM w{last}"
 
 
 # Reference SQL of the descent weights (DuckDB dialect, one CTE per step), used by the tests.
