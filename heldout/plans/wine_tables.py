@@ -142,6 +142,17 @@ def wine_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_csv(spark, path, wine.schema)
 
 
+def wine_variety_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per wine kind (variety trimmed and lower-cased; null kept as its own group) and measurement:
+    count, mean, sample variance (null if fewer than two values) and non-zero count."""
+    wine = _wine(spark, data_dir).withColumn("variety", F.lower(F.trim(F.col("variety"))))
+    long_df = stack_columns(wine, WINE_MEASUREMENTS, keep=["variety"])
+    return long_df.groupBy("variety", "column").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.when(F.count("value") >= 2, F.var_samp("value")).alias("variance"),
+        F.count(F.when(F.col("value") != 0, 1)).alias("nonzeros"))
+
+
 _MEAS = ", ".join(WINE_MEASUREMENTS)
 _MEAS_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in (*WINE_MEASUREMENTS, "quality"))
 
@@ -232,3 +243,11 @@ SELECT stage, "column", stat, value FROM box
 UNPIVOT (value FOR stat IN (q1, median, q3, lower_whisker, upper_whisker, outliers))
 UNION ALL
 SELECT st.stage, h."column", printf('bin_%02d', h.bin), h.n FROM h, (VALUES ('raw'), ('scaled')) st(stage)"""
+
+WINE_VARIETY_PROFILE_SQL = f"""
+SELECT variety, "column", count(value)::BIGINT AS n, avg(value) AS mean,
+       CASE WHEN count(value) >= 2 THEN var_samp(value) END AS variance,
+       count(*) FILTER (WHERE value <> 0)::BIGINT AS nonzeros
+FROM (UNPIVOT (SELECT lower(trim(variety)) AS variety, {_MEAS} FROM wine_samples)
+      ON {_MEAS} INTO NAME "column" VALUE value)
+GROUP BY ALL"""
