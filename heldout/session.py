@@ -3,8 +3,7 @@
 Jobs write side outputs (split assignments, quarantined rows, metric reports,
 round-trip files, streaming sinks and checkpoints) under the folder named by
 ``spark.checkpoint.dir``.  On a cluster that setting points at shared storage
-that survives the loss of any executor; the library never falls back to a
-machine-local temporary folder.
+that survives the loss of any executor.
 """
 
 from __future__ import annotations
@@ -37,20 +36,14 @@ def build_session(master: str = "local[*]", app: str = "heldout",
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for side outputs.
+    """The shared folder for side outputs, named by ``spark.checkpoint.dir``.
 
-    ``spark.checkpoint.dir`` when the session names one (the normal case on a
-    cluster); otherwise the session's warehouse folder, which a cluster also
-    places on shared storage.  Never a machine-local temporary folder.
+    Raises when the session names none: any other folder might be local to one machine.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getConf().get("spark.checkpoint.dir", None))
     if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not path:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
-            raise RuntimeError("neither spark.checkpoint.dir nor spark.sql.warehouse.dir is set")
-        path = f"{warehouse.rstrip('/')}/_heldout_work"
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return path.rstrip("/")
 
 
@@ -75,3 +68,7 @@ class RunFolder:
         target = self.sub(name)
         df.write.mode("errorifexists").format(fmt).save(target)
         return target
+
+    def table(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet under ``name`` and read it back: later steps start from the stored rows."""
+        return self.spark.read.schema(df.schema).parquet(self.write(df, name))
