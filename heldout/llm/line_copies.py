@@ -36,32 +36,46 @@ def mix(values: np.ndarray, *more: np.ndarray | int) -> np.ndarray:
     return values ^ values >> np.uint64(32)
 
 
+class Powers:
+    """Powers of ``FACTOR`` and of its inverse, as far as they were needed."""
+
+    def __init__(self) -> None:
+        self.up = self.down = np.ones(1, "u8")
+
+    def reach(self, count: int) -> Powers:
+        if len(self.up) <= count:
+            for name, factor in (("up", FACTOR), ("down", pow(FACTOR, -1, 1 << 64))):
+                steps = np.full(2 * count + 1, factor, "u8")
+                steps[0] = 1
+                setattr(self, name, np.cumprod(steps, dtype="u8"))
+        return self
+
+
 class Sums:
     """Hashes of any part of a sequence of numbers, from running sums of powers."""
 
-    def __init__(self, values: np.ndarray):
-        powers, inverses = (np.full(len(values) + 1, x, "u8") for x in (FACTOR, pow(FACTOR, -1, 1 << 64)))
-        powers[0] = inverses[0] = 1
-        self.inverses = np.cumprod(inverses, dtype="u8")
-        self.sums = np.concatenate([np.zeros(1, "u8"), np.cumsum(values * np.cumprod(powers, dtype="u8")[:-1], dtype="u8")])
+    def __init__(self, values: np.ndarray, powers: Powers):
+        self.down = powers.reach(len(values) + 1).down
+        self.sums = np.zeros(len(values) + 1, "u8")
+        np.cumsum(values * powers.up[:len(values)], out=self.sums[1:])
 
     def part(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return (self.sums[end] - self.sums[start]) * self.inverses[start]
+        return (self.sums[end] - self.sums[start]) * self.down[start]
 
 
 class Lines:
     """The lines of a text with words: number, first word, end of words, and hashes of any run of words."""
 
-    def __init__(self, text: str):
+    def __init__(self, text: str, powers: Powers):
         data = np.frombuffer(text.encode("utf-8", "surrogatepass"), "u1")
-        space = (data == 32) | (data >= 9) & (data <= 13)
+        space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])[data]
         edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
         starts, ends = edges[::2], edges[1::2]
-        breaks = np.flatnonzero(data == 10)
-        self.words = Sums(mix(Sums(data.astype("u8") + np.uint64(7)).part(starts, ends)))
-        lines = np.searchsorted(breaks, starts)
-        self.number, self.first = np.unique(lines, return_index=True)
-        self.end = np.r_[self.first[1:], len(starts)].astype("i8")
+        self.words = Sums(mix(Sums(data.astype("u8") + np.uint64(7), powers).part(starts, ends)), powers)
+        lines = np.searchsorted(np.flatnonzero(data == 10), starts)
+        self.first = np.flatnonzero(np.diff(lines, prepend=-1))
+        self.number = lines[self.first]
+        self.end = np.r_[self.first[1:], len(starts)][:len(self.first)]
         self.hash = mix(self.words.part(self.first, self.end), self.end - self.first)
 
     def halves(self) -> np.ndarray:
@@ -73,21 +87,23 @@ class Lines:
                      mix(self.words.part(self.end - shorter + half, self.end), shorter, 2)]
         return np.stack(keys, axis=1)
 
-    def variants(self, halves: int) -> np.ndarray:
-        """Keys of the variants of a text that is one line, for the ``halves`` that it shares."""
-        count, keys = int(self.end[0]), []
-        for length, first, last, place in ((count, SHORT_FIRST, SHORT_LAST, True), (count - 1, LONG_FIRST, LONG_LAST, False)):
-            without = np.arange(length // 2 if halves & first and not halves & last else 0,
-                                count - length + length // 2 if halves & last and not halves & first else count)
-            if halves & (first | last):
-                start = self.words.part(np.zeros_like(without), without)
-                rest = self.words.sums[count] - self.words.sums[without + 1]
-                joined = start + rest * self.words.inverses[1]
-                # A changed word has one place in both lines; an added one leaves the other line whole.
-                keys.append(mix(joined, count - 1, without + 1 if place else 0))
-        if halves & (SHORT_FIRST | SHORT_LAST):
-            keys.append(mix(self.words.part(np.array([0]), np.array([count])), count, 0))
-        return np.unique(np.concatenate(keys))
+    def variants(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the variants of all lines, for the ``halves`` that each shares, and the line of each key."""
+        count = self.end - self.first
+        whole = np.flatnonzero(halves & (SHORT_FIRST | SHORT_LAST))
+        keys, lines = [mix(self.words.part(self.first[whole], self.end[whole]), count[whole], 0)], [whole]
+        for length, first, last, place in ((count, SHORT_FIRST, SHORT_LAST, 1), (count - 1, LONG_FIRST, LONG_LAST, 0)):
+            low = np.where(halves & last, 0, length // 2)
+            high = np.where(halves & first, count, count - length + length // 2)
+            number = np.where(halves & (first | last), high - low, 0)
+            line = np.repeat(np.arange(len(count)), number)
+            without = low[line] + np.arange(len(line)) - np.repeat(np.cumsum(number) - number, number)
+            start, word = self.first[line], self.first[line] + without
+            rest = (self.words.sums[self.end[line]] - self.words.sums[word + 1]) * self.words.down[start + 1]
+            # A changed word has one place in both lines; an added one leaves the other line whole.
+            keys.append(mix(self.words.part(start, word) + rest, count[line] - 1, place * (without + 1)))
+            lines.append(line)
+        return np.concatenate(keys), np.concatenate(lines)
 
 
 def one_edit(a: list[str], b: list[str]) -> bool:
@@ -106,16 +122,29 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
     never repeated.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
+
+        def rows_of(docs: list[tuple[int | None, str]]) -> pa.RecordBatch:
+            lines = Lines("\n".join(text for _, text in docs), powers)
+            starts = np.cumsum([0] + [text.count("\n") + 1 for _, text in docs])
+            doc = np.searchsorted(starts, lines.number, "right") - 1
+            long_ = lines.end - lines.first >= LEAST_WORDS
+            halves = pa.FixedSizeListArray.from_arrays(pa.array(lines.halves()[long_].ravel().view("i8")), 4).cast(pa.list_(pa.int64()))
+            return pa.RecordBatch.from_arrays(
+                [pa.array([x for x, _ in docs], pa.int64()).take(pa.array(doc)), pa.array((lines.number - starts[doc]).astype("i4")),
+                 pa.array(lines.hash.view("i8")), halves.take(pa.array(np.cumsum(long_) - 1, mask=~long_))],
+                ["doc_id", "line", "hash", "halves"])
+
         for batch in batches:
+            held, size = [], 0
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                lines = Lines(text or "")
-                count = len(lines.number)
-                long_ = lines.end - lines.first >= LEAST_WORDS
-                halves = pa.FixedSizeListArray.from_arrays(pa.array(lines.halves().ravel().view("i8")), 4).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc] * count, pa.int64()), pa.array(lines.number.astype("i4")), pa.array(lines.hash.view("i8")),
-                     halves.filter(pa.array(long_)).take(pa.array(np.where(long_, np.cumsum(long_) - 1, 0), mask=~long_))],
-                    ["doc_id", "line", "hash", "halves"])
+                held.append((doc, text))
+                size += len(text)
+                if size > 200_000:  # small enough for the processor's cache
+                    yield rows_of(held)
+                    held, size = [], 0
+            if held:
+                yield rows_of(held)
 
     rows = docs.select(F.col("doc_id").cast("long"), "text").where(F.length("text") > 0)
     lines = folder.table(rows.mapInArrow(read, "doc_id long, line int, hash long, halves array<long>"), "lines")
@@ -132,9 +161,10 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
               .agg(F.collect_list(F.struct("hash", "halves", "first")).alias("wanted")))  # of one document
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
         for batch in batches:
             for row in batch.to_pylist():
-                parts, lines = row["text"].split("\n"), Lines(row["text"])
+                parts, lines = row["text"].split("\n"), Lines(row["text"], powers)
                 at = dict(zip(lines.hash.view("i8").tolist(), lines.number.tolist()))
                 found = [x | {"words": " ".join(parts[at[x["hash"]]].split())} for x in row["wanted"] if x["hash"] in at]
                 yield pa.RecordBatch.from_pylist(found, pa.schema([
@@ -146,11 +176,12 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
                          .mapInArrow(pick, f"hash long, halves int, first {first_type}, words string"), "texts")
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = Powers()
         for batch in batches:
-            keys = [Lines(words).variants(halves) for words, halves in zip(batch["words"].to_pylist(), batch["halves"].to_pylist())]
-            at = pa.array(np.repeat(np.arange(len(keys)), [len(x) for x in keys]))
-            if len(at):
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys).view("i8")), batch["hash"].take(at), batch["first"].take(at)],
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                keys, line = Lines("\n".join(part["words"].to_pylist()), powers).variants(part["halves"].to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), part["hash"].take(pa.array(line)), part["first"].take(pa.array(line))],
                                                  ["key", "hash", "first"])
 
     variants = texts.select("words", "halves", "hash", "first").mapInArrow(vary, f"key long, hash long, first {first_type}")
