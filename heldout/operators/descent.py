@@ -8,7 +8,7 @@ weights travel in the task closure (a handful of doubles), so every pass runs
 the same plan, and only the averaged gradient (one double per weight and
 variant) comes back to the driver.
 
-Updates, with margin m = w.x + b, s = 2y - 1 and step e_t = step / sqrt(t):
+Updates, with margin m = w.x + b, s = 2y - 1 and step e_t = step / sqrt(t) (or constant):
 
 ========  ===============================
 loss      row factor r
@@ -55,6 +55,7 @@ class Descent:
     step: float = 1.0
     iterations: int = 20
     intercept: bool = False
+    decay: bool = True  # step / sqrt(t), or else a constant step
 
     def __post_init__(self):
         if self.loss not in LOSSES:
@@ -166,7 +167,7 @@ def fit_descent(df: DataFrame, x_cols: Sequence[str], label: str,
                                   [models[s.name].intercept for s in active])
         for s, gr in zip(active, grads):
             m = models[s.name]
-            eta = s.step / math.sqrt(t)
+            eta = s.step / math.sqrt(t) if s.decay else s.step
             reg = s.reg * reg_factors[s.penalty] if s.penalty in reg_factors else s.reg
             m.weights = penalised_update(m.weights, gr[:d], eta, s.penalty, reg)
             if s.intercept:

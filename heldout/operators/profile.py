@@ -140,8 +140,11 @@ def histogram_from_long(long_df: DataFrame, group: Sequence[str], value: str = "
     v = F.col(value)
     ranges = long_df.groupBy(*g).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
     width = (F.col("_hi") - F.col("_lo")) / F.lit(float(bins))
-    raw_bin = F.floor((v - F.col("_lo")) / width).cast("int") + F.lit(1)
-    binned = (long_df.join(F.broadcast(ranges), g)
+    near = F.greatest(F.least(F.floor((v - F.col("_lo")) / width).cast("int") + 1, F.lit(bins)), F.lit(1))
+    # Rounding can put a value next to an edge one bin off; the edges as returned decide.
+    raw_bin = (near - (v < F.col("_lo") + (near - 1) * width).cast("int")
+               + ((v >= F.col("_lo") + near * width) & (near < bins)).cast("int"))
+    binned = (long_df.join(ranges, g)
               .withColumn("bin", F.when(F.col("_hi") == F.col("_lo"), F.lit(1))
                           .otherwise(F.least(raw_bin, F.lit(bins))))
               .groupBy(*g, "bin").agg(F.count(F.lit(1)).alias("count")))

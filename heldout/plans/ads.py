@@ -35,7 +35,7 @@ def valid_shots(spark: SparkSession, data_dir: str, run: RunFolder | None = None
     """Valid shots (shot_id, label, indices, values); invalid lines go to the quarantine when ``run`` is given."""
     p = parsed_shots(spark, data_dir)
     if run is not None:
-        run.write(p.where(~F.col("valid")).select("shot_id", "libsvm"), "quarantine")
+        run.quarantine(p.where(~F.col("valid")).select("shot_id", "libsvm"))
     return p.where(F.col("valid")).select("shot_id", "label", "indices", "values")
 
 
@@ -43,7 +43,7 @@ def ad_libsvm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shot's LIBSVM line parsed: validity flag, label, 0-based indices and values (width 4125)."""
     run = RunFolder(spark, "ad_libsvm_parse")
     p = parsed_shots(spark, data_dir)
-    run.write(p.where(~F.col("valid")).select("shot_id", "libsvm"), "quarantine")
+    run.quarantine(p.where(~F.col("valid")).select("shot_id", "libsvm"))
     return p.select("shot_id", "valid", "label", "indices", "values")
 
 

@@ -43,7 +43,7 @@ def valid_songs(spark: SparkSession, data_dir: str, run: RunFolder | None = None
               .when(F.size("features") != SONG_WIDTH, F.lit("wrong width"))
               .when(~F.forall("features", lambda x: x.isNotNull()), F.lit("null element")))
     if run is not None:
-        run.write(s.select("song_id", reason.alias("reason")).where(F.col("reason").isNotNull()), "quarantine")
+        run.quarantine(s.select("song_id", reason.alias("reason")).where(F.col("reason").isNotNull()))
     return s.where((F.col("year") > 0) & complete_vector())
 
 

@@ -72,13 +72,13 @@ SWEEP_LAMBDA = 0.01
 def wine_line_examples(spark: SparkSession, data_dir: str, run: RunFolder, seed: int) -> DataFrame:
     """Valid wine export lines as examples: the 11 numbers f0..f10, grade, good label and split part.
 
-    Rejected lines (headers excluded) are written to the run folder with
-    their file and line number; the split assignment is written too.
+    Rejected lines and headers are written to the run folder with their
+    file and line number, and counted; the split assignment is written too.
     """
     from heldout.plans.wine_lines import wine_line_records
     from heldout.sources.tables import read_table
     recs = wine_line_records(read_table(spark, data_dir, "wine_lines").select("file_name", "line_no", "line"))
-    run.write(recs.where(F.col("status") == "bad").select("file_name", "line_no", "line"), "quarantine")
+    run.quarantine(recs.where(F.col("status") != "ok").select("file_name", "line_no", "line", "status"))
     ok = recs.where(F.col("status") == "ok")
     ex = ok.select("file_name", "line_no", *[F.col("values")[j].alias(f"f{j}") for j in range(11)],
                    F.col("values")[11].alias("grade"))
@@ -93,8 +93,13 @@ def wine_penalty_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hinge and logistic descent (100 steps each) and converged logistic
     regression, each with no penalty, L1 and L2 (lambda 0.01); features are
-    divided by their training standard deviation, plus a constant 1.0.
+    divided by their training standard deviation, plus a constant 1.0.  The
+    descent steps are 1/L, L the largest eigenvalue of E[x x^T]: with features
+    far from 0, longer ones swing between the classes.
     """
+    import numpy as np
+
+    from heldout.operators.least_squares import gram_stats
     run = RunFolder(spark, "wine_penalty_classifiers")
     ex = wine_line_examples(spark, data_dir, run, seed=0)
     fcols = [f"f{j}" for j in range(11)]
@@ -102,7 +107,8 @@ def wine_penalty_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     feats = ex.select("part", "label", *xcols).persist()
     names = x_names(len(xcols))
     train = feats.where(F.col("part") == TRAIN)
-    specs = [Descent(f"{m}:{p}", loss, p, 0.0 if p == "none" else SWEEP_LAMBDA, 1.0, 100)
+    step = 1.0 / float(np.linalg.eigvalsh(gram_stats(train, names, "label").raw_xx()).max())
+    specs = [Descent(f"{m}:{p}", loss, p, 0.0 if p == "none" else SWEEP_LAMBDA, step, 100, decay=False)
              for m, loss in (("svm_gd", "hinge"), ("logistic_gd", "logistic")) for p in ("none", "l1", "l2")]
     fitted = fit_descent(train, names, "label", specs)
     from heldout.operators.newton import fit_logistic_newton_many

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heldout.session import RunFolder
 from heldout.sources.lines import classify_record, drop_lines_equal_to, first_line, numeric_fields
 from heldout.sources.tables import WINE_CSV_HEADER, read_table
 
@@ -33,8 +34,10 @@ def wine_line_records(lines: DataFrame) -> DataFrame:
 
 
 def wine_lines_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric records of the wine exports: headers dropped, non-conforming lines marked bad."""
+    """Numeric records of the wine exports: headers dropped, non-conforming lines marked bad and quarantined."""
     recs = wine_line_records(_lines(spark, data_dir))
+    RunFolder(spark, "wine_lines_parse").quarantine(
+        recs.where(F.col("status") == "bad").select("file_name", "line_no", "line"))
     return recs.where(F.col("status") != "header").select("file_name", "line_no", "status", "values")
 
 

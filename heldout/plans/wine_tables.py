@@ -200,7 +200,7 @@ WINE_HISTOGRAM_SQL = f"""
 WITH v AS (SELECT "column", value::DOUBLE AS value FROM {_LONG_SQL}),
 r AS (SELECT "column", min(value) AS lo, max(value) AS hi FROM v GROUP BY "column"),
 b AS (SELECT v."column", CASE WHEN hi = lo THEN 1
-                            ELSE least(CAST(floor((value - lo) / ((hi - lo) / 10.0)) AS INTEGER) + 1, 10) END AS bin
+                              ELSE (SELECT count(*) FROM range(0, 10) e(i) WHERE value >= lo + i * ((hi - lo) / 10.0)) END AS bin
       FROM v JOIN r USING ("column")),
 c AS (SELECT "column", bin, count(*) AS n FROM b GROUP BY ALL),
 g AS (SELECT "column", lo, hi, range AS bin FROM r, range(1, 11))
@@ -234,7 +234,7 @@ box AS (SELECT f.stage, f."column", any_value(q1) AS q1, any_value(median) AS me
                count(*) FILTER (WHERE value < lf OR value > hf)::DOUBLE AS outliers
         FROM f JOIN s USING (stage, "column") GROUP BY f.stage, f."column"),
 b AS (SELECT v."column", CASE WHEN hi = lo THEN 1
-                              ELSE least(CAST(floor((value - lo) / ((hi - lo) / 10.0)) AS INTEGER) + 1, 10) END AS bin
+                              ELSE (SELECT count(*) FROM range(0, 10) e(i) WHERE value >= lo + i * ((hi - lo) / 10.0)) END AS bin
       FROM v JOIN r USING ("column")),
 g AS (SELECT "column", range AS bin FROM r, range(1, 11)),
 h AS (SELECT g."column", g.bin, count(b.bin)::DOUBLE AS n FROM g LEFT JOIN b ON g."column" = b."column" AND g.bin = b.bin

@@ -72,3 +72,7 @@ class RunFolder:
     def table(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet under ``name`` and read it back: later steps start from the stored rows."""
         return self.spark.read.schema(df.schema).parquet(self.write(df, name))
+
+    def quarantine(self, rejected: DataFrame) -> None:
+        """Write the rejected rows as ``quarantine`` and their number as ``quarantine_count``."""
+        self.write(self.table(rejected, "quarantine").groupBy().count(), "quarantine_count")

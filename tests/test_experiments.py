@@ -89,3 +89,14 @@ def test_census_auc_ranges(spark, sf001):
     rows = census.census_income_auc(spark, sf001).collect()
     assert {(r.model, r.variant) for r in rows} == {(m, v) for m in ("svm", "tree") for v in ("all", "pca50")}
     assert all(0 <= r.auc_hard <= 1 and 0 <= r.auc_score <= 1 for r in rows)
+
+
+def test_penalty_classifiers_stay_at_most_slightly_above_the_majority_error(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from heldout.session import RunFolder
+    rows = wine_experiments.wine_penalty_classifiers(spark, sf001).collect()
+    assert len(rows) == 9
+    examples = wine_experiments.wine_line_examples(spark, sf001, RunFolder(spark, "test"), seed=0)
+    good = examples.where("part = 'test'").agg(F.avg("label")).first()[0]
+    assert all(r.test_error <= min(good, 1 - good) + 0.02 for r in rows), (good, rows)

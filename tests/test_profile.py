@@ -45,3 +45,11 @@ def test_column_summary_small_columns(spark):
     rows = {r.column: r for r in column_summary(df, ["a", "b"]).collect()}
     assert rows["a"].n == 1 and rows["a"].variance is None
     assert rows["b"].nonzeros == 0 and rows["b"].variance == 0.0
+
+
+def test_histogram_counts_agree_with_its_own_edges(spark):
+    values = [8.4 + 0.1 * k for k in range(66)] + [0.1 * k for k in range(84, 150)]
+    rows = histogram(spark.createDataFrame([(x,) for x in values], "a double"), ["a"], 10).collect()
+    for r in rows:
+        inside = [x for x in values if r.bin_lo <= x and (x < r.bin_hi or r.bin == 10)]
+        assert r["count"] == len(inside), r

@@ -165,3 +165,12 @@ def test_intercept_regressors_near_ols(spark, sf001):
     rows = {r.penalty: r.r2 for r in wine_linear.wine_sgd_regressors(spark, sf001).collect()}
     assert set(rows) == {"l2", "l1", "default"}
     assert all(0.9 * r2_ols <= v <= r2_ols + 1e-12 for v in rows.values())
+
+
+def test_separable_classes_have_no_unpenalised_fit(spark):
+    from heldout.operators.newton import fit_logistic_newton
+    rows = [(float(k), float(k > 4)) for k in range(10)]
+    df = spark.createDataFrame(rows, "x double, y double")
+    with pytest.raises(ArithmeticError):
+        fit_logistic_newton(df, ["x"], "y")
+    assert fit_logistic_newton(df, ["x"], "y", l2=0.1).weights[0] > 0
