@@ -36,7 +36,7 @@ class TextEncoder:
     again when they come back.
     """
 
-    def __init__(self, description: str, keep: int = 500_000):
+    def __init__(self, description: str, keep: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
         from tokenizers import Tokenizer
 
@@ -48,7 +48,17 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        split = [self.units(text or "") for text in texts]
+        out, held, size = [], [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size > 1_000_000:  # bounds the words in memory
+                out += self._encode(held)
+                held, size = [], 0
+        return out + self._encode(held)
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        split = [self.units(text) for text in texts]
         words = set().union(*split)
         known = self.ids
         found = self._encode_words([word for word in words if word not in known])
