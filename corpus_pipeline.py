@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from heldout.llm.exact_copies import drop_exact_copies
@@ -12,19 +14,29 @@ from heldout.llm.packing import pack_documents
 from heldout.session import RunFolder
 from heldout.sources.tables import read_table
 
-# Each stage is a function of (spark, docs, data_dir); only the first reads the documents as they came.
+
+def stage(operator: Callable[[SparkSession, DataFrame], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
+    """A stage that applies ``operator`` to the rows that the stage before it kept."""
+    def apply(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        # Texts are long: batches of fewer rows keep the Python workers small.
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        return operator(spark, docs)
+
+    return apply
+
+
 STAGES = [
-    ("known_language", lambda spark, docs, data_dir: known_language_only(spark, docs)),
-    ("exact_copies", lambda spark, docs, data_dir: drop_exact_copies(spark, docs)),
-    ("near_copies", lambda spark, docs, data_dir: drop_near_copies(spark, docs)),
-    ("mixing", lambda spark, docs, data_dir: mix_sources(spark, docs)),
-    ("packing", lambda spark, docs, data_dir: pack_documents(spark, docs)),
+    ("known_language", stage(known_language_only)),
+    ("exact_copies", stage(drop_exact_copies)),
+    ("near_copies", stage(drop_near_copies)),
+    ("mixing", stage(mix_sources)),
+    ("packing", stage(pack_documents)),
 ]
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the table ``documents``: the packed pieces of what they keep."""
     folder, docs = RunFolder(spark, "corpus_pipeline"), read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = folder.table(stage(spark, docs, data_dir), name)
+    for name, apply in STAGES:
+        docs = folder.table(apply(spark, docs, data_dir), name)
     return docs
