@@ -1,9 +1,9 @@
 """Chi-square feature ranking over sparse rows.
 
 Every distinct value of a feature is a category.  The contingency counts are
-built by one aggregation of the non-zero entries per (feature, value), with
-one count column per label class; the zero category of each feature is
-derived from the class totals, so absent entries are never materialised.
+built by one aggregation of the non-zero entries per (feature, value, label)
+and joined to the class totals; the zero category of each feature follows from
+those totals, so absent entries are never materialised.
 Pearson's statistic sum((O - E)^2 / E) is then summed per feature.  A
 (feature, value) pair shared by a third of all rows is one aggregated row.
 """
@@ -13,9 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Largest number of label classes accepted (their totals are inlined in the plan).
-MAX_CLASSES = 1000
-
 # Significant digits kept in a statistic.  Features with identical contingency
 # structure have equal statistics in exact arithmetic; rounding off the last
 # bits of floating-point noise keeps such ties tied, so they are broken by
@@ -32,31 +29,28 @@ def round_significant(x, digits: int):
 
 def chi_square_statistics(spark: SparkSession, rows: DataFrame, indices: str, values: str, label: str,
                           width: int) -> DataFrame:
-    """(feature_index 1-based, statistic) for every feature 1..width; 0 for a constant feature."""
-    totals = rows.groupBy(label).count().limit(MAX_CLASSES + 1).collect()
-    if len(totals) > MAX_CLASSES:
-        raise ValueError(f"more than {MAX_CLASSES} label classes")
-    classes = [(r[0], int(r[1])) for r in totals]
-    n = sum(c for _, c in classes)
-    entries = (rows.select(F.col(label).alias("_y"), F.inline(F.arrays_zip(F.col(indices).alias("i"),
-                                                                          F.col(values).alias("v"))))
-               .where(F.col("v") != 0))
-    counts = entries.groupBy("i", "v").agg(*[F.count(F.when(F.col("_y") == F.lit(c), 1)).alias(f"o{k}")
-                                            for k, (c, _) in enumerate(classes)])
-    expected = [F.lit(float(nc) / n) for _, nc in classes]
-    row_total = sum((F.col(f"o{k}") for k in range(len(classes))), F.lit(0))
-    cell = sum(((F.col(f"o{k}") - row_total * expected[k]) ** 2 / (row_total * expected[k])
-                for k in range(len(classes))), F.lit(0.0))
-    per_feature = counts.groupBy("i").agg(F.sum(cell).alias("_nz"),
-                                          *[F.sum(f"o{k}").alias(f"s{k}") for k in range(len(classes))])
-    zero_total = F.lit(n) - sum((F.col(f"s{k}") for k in range(len(classes))), F.lit(0))
-    zero_cell = sum(((F.lit(nc) - F.col(f"s{k}") - zero_total * expected[k]) ** 2 / (zero_total * expected[k])
-                     for k, (_, nc) in enumerate(classes)), F.lit(0.0))
-    stat = F.col("_nz") + F.when(zero_total > 0, zero_cell).otherwise(F.lit(0.0))
-    per_feature = per_feature.select((F.col("i") + 1).alias("feature_index"),
-                                     round_significant(stat, SIGNIFICANT).alias("statistic"))
-    if len(classes) < 2 or n == 0:
-        per_feature = per_feature.withColumn("statistic", F.lit(0.0))
+    """(feature_index 1-based, statistic) for every feature 1..width; 0 for a constant feature.
+
+    Rows without a label are not counted.
+    """
+    rows = rows.where(F.col(label).isNotNull()).select(F.col(label).alias("y"), indices, values)
+    totals = rows.groupBy("y").agg(F.count("*").alias("class_rows"))
+    n = rows.count()
+    entries = rows.select("y", F.inline(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")))).where("v != 0")
+    counts = entries.groupBy("i", "v", "y").agg(F.count("*").alias("seen"))
+
+    # A class that a value or feature never meets has seen = 0; such classes are summed at once from ``others``.
+    share, others = F.col("class_rows") / n, 1 - F.sum("class_rows") / n
+    apart = (F.col("seen") - F.col("hits") * share) ** 2 / share
+    by_value = (counts.join(totals, "y").withColumn("hits", F.sum("seen").over(Window.partitionBy("i", "v")))
+                .groupBy("i", "v", "hits").agg((F.sum(apart) / F.col("hits") + F.col("hits") * others).alias("part")))
+    # The zero category of a feature is as far from its expectation as all of its other values together.
+    zeros = n - F.col("hits")
+    of_zero = (counts.groupBy("i", "y").agg(F.sum("seen").alias("seen")).join(totals, "y")
+               .withColumn("hits", F.sum("seen").over(Window.partitionBy("i"))).groupBy("i", "hits")
+               .agg(F.when(zeros > 0, (F.sum(apart) + F.col("hits") ** 2 * others) / zeros).otherwise(0.0).alias("part")))
+    per_feature = (by_value.select("i", "part").unionByName(of_zero.select("i", "part")).groupBy("i").agg(F.sum("part").alias("sum"))
+                   .select((F.col("i") + 1).alias("feature_index"), round_significant(F.col("sum"), SIGNIFICANT).alias("statistic")))
     every = spark.range(1, width + 1).select(F.col("id").cast("int").alias("feature_index"))
     return (every.join(per_feature, "feature_index", "left")
             .select("feature_index", F.coalesce(F.col("statistic"), F.lit(0.0)).alias("statistic")))
