@@ -62,7 +62,8 @@ def chisq_ranking(spark: SparkSession, data_dir: str, k: int = SELECTED, shots:
 
 def ad_chisq_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 features most associated with the commercial label (statistic descending, then index)."""
-    return chisq_ranking(spark, data_dir)
+    shots = RunFolder(spark, "ad_chisq_select").table(valid_shots(spark, data_dir), "shots")  # parsed once
+    return chisq_ranking(spark, data_dir, shots=shots)
 
 
 def selected_indices(spark: SparkSession, data_dir: str, k: int = SELECTED, shots: DataFrame | None = None) -> list[int]:

@@ -26,7 +26,8 @@ def parse_libsvm(line: Column, width: int) -> Column:
     feats = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
     idx = F.transform(feats, lambda t: F.substring_index(t, ":", 1).cast("int"))
     vals = F.transform(feats, lambda t: F.substring_index(t, ":", -1).cast("double"))
-    label_ok = F.coalesce(tokens[0].rlike(LABEL_PATTERN), F.lit(False))
+    infinity = float("inf")  # what a number like 1e999 becomes
+    label_ok = F.coalesce(F.when(tokens[0].rlike(LABEL_PATTERN), F.abs(tokens[0].cast("double")) < infinity), F.lit(False))
     tokens_ok = F.forall(feats, lambda t: t.rlike(TOKEN_PATTERN))
     parsed_idx = F.when(tokens_ok, idx)
     in_range = F.forall(parsed_idx, lambda i: (i >= 1) & (i <= width))
@@ -35,7 +36,9 @@ def parse_libsvm(line: Column, width: int) -> Column:
                        F.slice(parsed_idx, 1, F.greatest(F.size(parsed_idx) - 1, F.lit(1))),
                        lambda later, earlier: later > earlier)
     ascending = (F.size(parsed_idx) < 2) | F.forall(steps, lambda ok: ok)
-    valid = label_ok & tokens_ok & F.coalesce(in_range, F.lit(False)) & F.coalesce(ascending, F.lit(False))
+    finite = F.forall(F.when(tokens_ok, vals), lambda v: F.abs(v) < infinity)
+    valid = (label_ok & tokens_ok & F.coalesce(in_range, F.lit(False)) & F.coalesce(ascending, F.lit(False))
+             & F.coalesce(finite, F.lit(False)))
     return F.struct(
         valid.alias("valid"),
         F.when(valid, tokens[0].cast("double")).alias("label"),

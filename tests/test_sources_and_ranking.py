@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from heldout.operators.chisq import chi_square_statistics
+from heldout.sources.libsvm import parse_libsvm
 from heldout.sources.lines import read_lines
 
 
@@ -39,3 +41,10 @@ def test_chi_square_of_many_classes(spark):
         observed = np.array([[np.sum((x[:, j] == v) & (y == c)) for c in np.unique(y)] for v in np.unique(x[:, j])])
         expected = observed.sum(axis=1, keepdims=True) * observed.sum(axis=0) / len(y)
         assert np.isclose(found[j + 1], ((observed - expected) ** 2 / expected).sum(), rtol=1e-10, atol=1e-10)
+
+
+def test_infinite_numbers_are_no_libsvm_values(spark):
+    lines = {"1 1:2.5 3:1e3": True, "1 1:1e999": False, "-1e999 1:2": False, "1": True, "1 2:1 2:1": False, "x 1:1": False}
+    table = spark.createDataFrame([(x,) for x in lines], "line string")
+    found = table.select("line", parse_libsvm(F.col("line"), 3)["valid"]).collect()
+    assert {r[0]: r[1] for r in found} == lines
