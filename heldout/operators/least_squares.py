@@ -18,12 +18,13 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heldout.operators.descent import Descent, LinearModel, penalised_update
@@ -46,6 +47,11 @@ class GramStats:
     def d(self) -> int:
         return len(self.mx)
 
+    def scaled(self, low: np.ndarray, factor: np.ndarray) -> GramStats:
+        """The statistics of ``(x - low) * factor`` and the same y."""
+        return GramStats(self.n, (self.mx - low) * factor, self.my, self.S * np.outer(factor, factor),
+                         self.sxy * factor, self.syy)
+
     def raw_xx(self) -> np.ndarray:
         """E[x x^T], the uncentred second moments."""
         return self.S + np.outer(self.mx, self.mx)
@@ -54,26 +60,41 @@ class GramStats:
         return self.sxy + self.mx * self.my
 
 
-def _narrow_stats(df: DataFrame, x_cols: Sequence[str], y: str) -> GramStats:
-    d = len(x_cols)
-    xs = [F.col(c).cast("double") for c in x_cols]
-    yc = F.col(y).cast("double")
-    aggs = [F.count(F.lit(1))] + [F.avg(x) for x in xs] + [F.avg(yc)]
-    pairs = [(j, k) for j in range(d) for k in range(j, d)]
-    aggs += [F.covar_pop(xs[j], xs[k]) for j, k in pairs]
-    aggs += [F.covar_pop(x, yc) for x in xs] + [F.var_pop(yc)]
-    row = df.agg(*aggs).first()
-    n = int(row[0])
-    if n == 0:
+def _moments(x_cols: Sequence[str], y: str) -> list[Column]:
+    """Aggregates that ``_from_moments`` reads: count, means, then the covariances of each pair once."""
+    cols = [F.col(c).cast("double") for c in [*x_cols, y]]
+    return [F.count(F.lit(1)), *map(F.avg, cols), *[F.covar_pop(a, b) for a, b in combinations_with_replacement(cols, 2)]]
+
+
+def _from_moments(values: Sequence[float | None], d: int) -> GramStats:
+    if not values[0]:
         raise ValueError("least squares needs at least one row")
-    vals = [0.0 if v is None else float(v) for v in row[1:]]
-    mx = np.array(vals[:d]); my = vals[d]
-    S = np.zeros((d, d))
-    pos = d + 1
-    for j, k in pairs:
-        S[j, k] = S[k, j] = vals[pos]; pos += 1
-    sxy = np.array(vals[pos:pos + d]); syy = vals[pos + d]
-    return GramStats(n, mx, my, S, sxy, syy)
+    numbers = np.array([0.0 if v is None else v for v in values[1:]], dtype=float)
+    cov = np.zeros((d + 1, d + 1))
+    upper = np.triu_indices(d + 1)
+    cov[upper] = cov.T[upper] = numbers[d + 1:]
+    return GramStats(int(values[0]), numbers[:d], float(numbers[d]), cov[:d, :d], cov[:d, d].copy(), float(cov[d, d]))
+
+
+def _narrow_stats(df: DataFrame, x_cols: Sequence[str], y: str) -> GramStats:
+    return _from_moments(df.agg(*_moments(x_cols, y)).first(), len(x_cols))
+
+
+def gram_stats_by(df: DataFrame, x_cols: Sequence[str], y: str, by: str) -> dict[object, GramStats]:
+    """The statistics of each group of ``by``, a column of few values such as the fold, in one pass."""
+    rows = df.groupBy(by).agg(*_moments(x_cols, y)).collect()
+    return {row[0]: _from_moments(row[1:], len(x_cols)) for row in rows}
+
+
+def pooled(parts: Sequence[GramStats]) -> GramStats:
+    """The statistics of all rows from those of disjoint parts."""
+    n = sum(p.n for p in parts)
+    means = np.array([[*p.mx, p.my] for p in parts])
+    share = np.array([p.n / n for p in parts])
+    mean = share @ means
+    cov = sum(w * (np.block([[p.S, p.sxy[:, None]], [p.sxy[None, :], np.array([[p.syy]])]]) + np.outer(m - mean, m - mean))
+              for w, p, m in zip(share, parts, means))
+    return GramStats(n, mean[:-1], float(mean[-1]), cov[:-1, :-1], cov[:-1, -1].copy(), float(cov[-1, -1]))
 
 
 def _wide_stats(df: DataFrame, x_cols: Sequence[str], y: str) -> GramStats:

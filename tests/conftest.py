@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("wine_samples", "wine_lines", "song_tracks", "census_records", "channels", "ad_shots", "line_events")
+TABLES = ("wine_samples", "wine_lines", "song_tracks", "song_lines", "census_records", "channels", "ad_shots", "line_events")
 
 
 def data_root() -> str:
