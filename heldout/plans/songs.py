@@ -100,7 +100,7 @@ def song_standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def song_pca_project(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """Standard-scaled complete songs projected on their top 50 principal directions (uncentred x V)."""
-    scaled = song_standard_scale(spark, data_dir).persist()
+    scaled = RunFolder(spark, "song_pca_project").table(song_standard_scale(spark, data_dir), "scaled")
     proj = fit_pca(scaled, "scaled", k)
     out = project(proj, scaled, "scaled", "pcs").select("song_id", "pcs")
     return out
@@ -111,7 +111,8 @@ def song_pca_train_fit(spark: SparkSession, data_dir: str, k: int = 50, seed: in
     v = random_split(valid_songs(spark, data_dir), ["song_id"], seed, 0.7)
     train = v.where(F.col("part") == TRAIN)
     stds = position_stds(train)
-    scaled = v.select("song_id", "part", divide_by("features", stds).alias("scaled")).persist()
+    scaled = RunFolder(spark, "song_pca_train_fit").table(
+        v.select("song_id", "part", divide_by("features", stds).alias("scaled")), "scaled")
     proj = fit_pca(scaled.where(F.col("part") == TRAIN), "scaled", k)
     return project(proj, scaled, "scaled", "pcs").select("song_id", "part", "pcs")
 
@@ -124,7 +125,7 @@ def _era_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-5 Gini tree telling songs from 1965 on from older ones, fitted and applied on all valid songs."""
     from heldout.operators.trees import fit_tree_classifier, tree_predict
-    rows = _era_rows(spark, data_dir).persist()
+    rows = RunFolder(spark, "song_tree_classifier").table(_era_rows(spark, data_dir), "rows")
     model = fit_tree_classifier(rows, "features", "era")
     return tree_predict(model, rows, "features").select("song_id", "prediction")
 
@@ -132,7 +133,7 @@ def song_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-5 variance regression tree of the release year, fitted and applied on all valid songs."""
     from heldout.operators.trees import fit_tree_regressor, tree_predict
-    rows = valid_songs(spark, data_dir).persist()
+    rows = RunFolder(spark, "song_tree_regressor").table(valid_songs(spark, data_dir), "rows")
     model = fit_tree_regressor(rows, "features", "year")
     return tree_predict(model, rows, "features").select("song_id", "prediction")
 

@@ -287,7 +287,8 @@ def wine_multiclass(spark: SparkSession, data_dir: str, seed: int = 11) -> DataF
 def wine_logistic_multinomial(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-class logistic model of the grade fitted on all valid samples; the predicted grade of each."""
     from heldout.operators.multiclass import fit_multinomial, predict_class
-    rows = wine_valid(spark, data_dir).where(F.col("quality").between(0, 9)).persist()
+    rows = RunFolder(spark, "wine_logistic_multinomial").table(
+        wine_valid(spark, data_dir).where(F.col("quality").between(0, 9)), "rows")
     model = fit_multinomial(rows, list(WINE_MEASUREMENTS), "quality", 10)
     out = predict_class(model, rows, list(WINE_MEASUREMENTS)).select("sample_id", "predicted")
     return out
