@@ -4,7 +4,9 @@ Lines of at least five words are near copies if one word was changed, added or
 left out.  Such lines have a common variant: both without the changed word, or
 the longer one without the added word.  So each line sends all its variants as
 hashed keys, equal keys are joined, and a word-by-word comparison confirms the
-earliest line that a key brings.
+earliest line that a key brings.  Lines with the same word changed are all near
+copies of each other.  Longer lines that are one line but for an added word need
+not be, so they are compared with that line, and it with the earliest of them.
 
 Most lines have no near copy.  Two lines one edit apart share the first or the
 last half of the shorter one, so only lines that share a half, and only variants
@@ -27,6 +29,8 @@ FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 LEAST_WORDS = 5
 # The halves of a line by bit: as the shorter line of a pair (first, last half), then as the longer one.
 SHORT_FIRST, SHORT_LAST, LONG_FIRST, LONG_LAST = 1, 2, 4, 8
+# What a variant leaves out of its line: nothing, a word that was added, or one that was changed.
+WHOLE, ADDED, CHANGED = 0, 1, 2
 
 
 def mix(values: np.ndarray, *more: np.ndarray | int) -> np.ndarray:
@@ -87,12 +91,13 @@ class Lines:
                      mix(self.words.part(self.end - shorter + half, self.end), shorter, 2)]
         return np.stack(keys, axis=1)
 
-    def variants(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Keys of the variants of all lines, for the ``halves`` that each shares, and the line of each key."""
+    def variants(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Keys of the variants of all lines, for the ``halves`` that each shares, and the line and kind of each key."""
         count = self.end - self.first
         whole = np.flatnonzero(halves & (SHORT_FIRST | SHORT_LAST))
         keys, lines = [mix(self.words.part(self.first[whole], self.end[whole]), count[whole], 0)], [whole]
-        for length, first, last, place in ((count, SHORT_FIRST, SHORT_LAST, 1), (count - 1, LONG_FIRST, LONG_LAST, 0)):
+        kinds = [np.full(len(whole), WHOLE, "i1")]
+        for length, first, last, kind in ((count, SHORT_FIRST, SHORT_LAST, CHANGED), (count - 1, LONG_FIRST, LONG_LAST, ADDED)):
             low = np.where(halves & last, 0, length // 2)
             high = np.where(halves & first, count, count - length + length // 2)
             number = np.where(halves & (first | last), high - low, 0)
@@ -101,9 +106,10 @@ class Lines:
             start, word = self.first[line], self.first[line] + without
             rest = (self.words.sums[self.end[line]] - self.words.sums[word + 1]) * self.words.down[start + 1]
             # A changed word has one place in both lines; an added one leaves the other line whole.
-            keys.append(mix(self.words.part(start, word) + rest, count[line] - 1, place * (without + 1)))
+            keys.append(mix(self.words.part(start, word) + rest, count[line] - 1, (kind == CHANGED) * (without + 1)))
             lines.append(line)
-        return np.concatenate(keys), np.concatenate(lines)
+            kinds.append(np.full(len(line), kind, "i1"))
+        return np.concatenate(keys), np.concatenate(lines), np.concatenate(kinds)
 
 
 def one_edit(a: list[str], b: list[str]) -> bool:
@@ -180,14 +186,18 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                keys, line = Lines("\n".join(part["words"].to_pylist()), powers).variants(part["halves"].to_numpy())
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), part["hash"].take(pa.array(line)), part["first"].take(pa.array(line))],
-                                                 ["key", "hash", "first"])
-
-    variants = texts.select("words", "halves", "hash", "first").mapInArrow(vary, f"key long, hash long, first {first_type}")
-    earliest = variants.groupBy("key").agg(F.min(F.struct("first", "hash")).alias("earliest"), F.count("*").alias("lines")).where("lines > 1")
-    pairs = (variants.join(earliest, "key").where(F.col("earliest.hash") != F.col("hash"))
-             .select("hash", F.col("earliest.hash").alias("other")).distinct())
+                keys, line, kinds = Lines("\n".join(part["words"].to_pylist()), powers).variants(part["halves"].to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(kinds), part["hash"].take(pa.array(line)),
+                                                  part["first"].take(pa.array(line))], ["key", "kind", "hash", "first"])
+
+    variants = texts.select("words", "halves", "hash", "first").mapInArrow(vary, f"key long, kind byte, hash long, first {first_type}")
+    at = F.struct("first", "hash")
+    earliest = (variants.groupBy("key").agg(
+        F.min(F.when(F.col("kind") == WHOLE, at)).alias("whole"), F.min(F.when(F.col("kind") != WHOLE, at)).alias("part"),
+        F.max("kind").alias("most"), F.count("*").alias("lines"))
+        .where(F.col("part").isNotNull() & (F.col("whole").isNotNull() | (F.col("most") == CHANGED) & (F.col("lines") > 1))))
+    other = F.when(F.col("kind") == ADDED, F.col("whole")).otherwise(F.col("part"))
+    pairs = variants.join(earliest, "key").where(other < at).select("hash", other["hash"].alias("other")).distinct()
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

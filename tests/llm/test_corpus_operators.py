@@ -111,6 +111,13 @@ def test_repeated_lines_match_all_pairs(spark, docs, rows, empty):
     assert line_copies.repeated_lines(empty, RunFolder(spark, "test"))[1].count() == 0
 
 
+def test_lines_with_words_added_repeat_the_line_without_them(spark):
+    texts = ["x a b c d e f", "a b c d e f", "a b c d e f y", "a b c z d e f"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_copies.repeated_lines(docs, RunFolder(spark, "test"))[1].collect()
+    assert {r["doc_id"]: r["first_doc"] for r in found} == {1: 0, 2: 1, 3: 1}
+
+
 def test_packing_places_every_piece_once(spark, docs, empty):
     pieces = packing.pack_documents(spark, docs).toPandas()
     for _, part in pieces.sort_values("offset").groupby("sequence_id"):
