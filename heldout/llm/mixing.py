@@ -1,7 +1,9 @@
 """Mixing sources to target weights, dealt evenly to output shards.
 
-Each source's documents are permuted and cut into blocks.  A source gives all
-its blocks as often as its target holds its size, then blocks up to the rest.
+Each source's documents are permuted and cut into blocks; a very long document
+is a block of its own.  A source gives all its blocks as often as its target
+holds its size, then blocks up to the rest: very long documents only as they
+fit, and of the first other block that does not, the documents that still fit.
 Which shard gets how many of a source's blocks comes from a splitting tree: the
 block quotas of all sources are halved again and again, each time by a random
 draw without replacement (multivariate hypergeometric).  Each shard then takes
@@ -67,37 +69,59 @@ def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     return nodes
 
 
+def fitting(items: Column, room: Column, divide: bool = False) -> Column:
+    """Which ``items`` (``key``, ``size``), in order, still fit into ``room``: their keys ``taken`` and the room ``left``.
+
+    With ``divide``, the first item without a negative key that does not fit is ``part``, and none behind it is taken.
+    """
+    def state(left: Column, taken: Column, part: Column) -> Column:
+        return F.struct(left.cast("double").alias("left"), taken.cast("array<long>").alias("taken"), part.cast("long").alias("part"))
+
+    def take(now: Column, item: Column) -> Column:
+        return (F.when(now["part"].isNotNull(), now)
+                .when(item["size"] <= now["left"], state(now["left"] - item["size"], F.concat(now["taken"], F.array(item["key"])), now["part"]))
+                .when(F.lit(divide) & (item["key"] >= 0), state(now["left"], now["taken"], item["key"])).otherwise(now))
+
+    return F.aggregate(items, state(room, F.array(), F.lit(None)), take)
+
+
 def plan_blocks(sizes: DataFrame, folder: RunFolder, levels: int = 4, block_documents: int = 1000) -> tuple[DataFrame, DataFrame]:
     """The sources and the blocks of a mix; ``sizes`` is a stored table with ``source``, ``_size`` and ``_draw``.
 
     Both results are stored and small: a row per source, and one per block of
     about ``block_documents``.  ``shards`` has the shard of each whole copy of a
     block.  ``part_shard`` is that of the copy with only the documents whose
-    order is up to ``last`` or equals ``extra``.
+    order is in ``some``.
     """
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     sources = folder.table(source_targets(sizes).withColumns({
         "blocks": F.ceil(F.col("documents") / block_documents), "whole": whole.cast("int"),
         "rest": F.col("target") - whole * F.col("source_size")}), "sources")
     rows = in_blocks(sizes, sources)
-    before = Window.partitionBy("number").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = folder.table(
-        rows.groupBy("number", "block", "whole", "rest").agg(F.sum("_size").alias("size"))
-        .withColumn("rest", F.col("rest") - F.coalesce(F.sum("size").over(before), F.lit(0)))  # left for this block
-        .withColumn("copies", F.col("whole") + (F.col("rest") >= 0.5).cast("int")), "blocks")
-
-    # The one block of each source that gives only a part: documents in order, then the one that fits best.
-    parts = blocks.where("rest >= 0.5 and rest < size").select("number", "block", F.col("rest").alias("left"))
-    order = (rows.join(parts, ["number", "block"]).groupBy("number", "block", "left", "order").agg(F.sum("_size").alias("size"))
-             .withColumn("after", F.sum("size").over(Window.partitionBy("number").orderBy("order"))))
-    taken = F.col("after") <= F.col("left")
-    last = order.groupBy("number", "block", "left").agg(
-        F.max(F.when(taken, F.col("order"))).alias("last"), F.coalesce(F.max(F.when(taken, F.col("after"))), F.lit(0)).alias("sum"))
-    missing = F.col("left") - F.col("sum")
-    off = F.abs(F.col("size") - missing)
-    extra = (order.where(~taken).select("number", "order", "size").join(last, "number").where(off < missing)
-             .groupBy("number").agg(F.min_by("order", F.struct(off, F.col("order"))).alias("extra")))
-    parts = last.join(extra, "number", "left").select("number", "block", "last", "extra", F.lit(True).alias("part"))
+    sized = folder.table(rows.groupBy("number", "block", "whole", "rest").agg(F.sum("_size").alias("size")), "sized")
+    by_source = (sized.where("rest >= 0.5").groupBy("number", "rest").agg(F.array_sort(F.collect_list(F.struct(
+        F.xxhash64(F.lit(SEED), "block").alias("draw"), F.col("block").alias("key"), "size"))).alias("items"))
+        .withColumn("fit", fitting(F.col("items"), F.col("rest"), divide=True)))
+
+    # The one block of each source that gives only a part: documents in order as they fit, then the one that fits best.
+    # If all other blocks fit, that is the shortest of the very long documents left.
+    over = F.filter("items", lambda x: ~F.array_contains("fit.taken", x["key"]))
+    shortest = F.array_min(F.transform(over, lambda x: F.struct(x["size"], x["key"].alias("key"))))["key"]
+    fits = folder.table(by_source.select("number", "fit.taken", "fit.left", F.coalesce("fit.part", shortest).alias("block")), "fits")
+    some = (rows.join(fits.where("left >= 0.5").select("number", "block", "left"), ["number", "block"])
+            .groupBy("number", "block", "left", F.col("order").alias("key")).agg(F.sum("_size").alias("size"))
+            .groupBy("number", "block", "left").agg(F.array_sort(F.collect_list(F.struct("key", "size"))).alias("items"))
+            .withColumn("fit", fitting(F.col("items"), F.col("left"))))
+    missing = F.col("fit.left")
+    others = F.filter("items", lambda x: ~F.array_contains("fit.taken", x["key"]) & (F.abs(x["size"] - missing) < missing))
+    extra = F.array_min(F.transform(others, lambda x: F.struct(F.abs(x["size"] - missing), x["key"].alias("key"))))["key"]
+    # Filtered once stored: a filter on the way would search the documents again for each of them.
+    parts = folder.table(some.select("number", "block", F.concat("fit.taken", F.array_compact(F.array(extra))).alias("some")), "parts")
+    parts = parts.where(F.size("some") > 0).withColumn("part", F.lit(True))
+    taken = fits.select("number", F.explode("taken").alias("block"), F.lit(1).alias("more"))
+    taken = taken.unionByName(parts.select("number", "block", F.lit(1).alias("more")))
+    blocks = folder.table(sized.join(taken, ["number", "block"], "left").select(
+        "number", "block", (F.col("whole") + F.coalesce("more", F.lit(0))).alias("copies")), "blocks")
 
     draws = blocks.where("copies > 0").select("number", "block", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
     shuffled = Window.partitionBy("number").orderBy(F.xxhash64(F.lit(SEED), "block", "copy"), "block", "copy")
@@ -108,19 +132,23 @@ def plan_blocks(sizes: DataFrame, folder: RunFolder, levels: int = 4, block_docu
              .agg(F.array_sort(F.collect_list(F.struct("copy", "shard")))["shard"].alias("shards")))  # 3 copies at most
     return sources, folder.table(dealt.join(parts, ["number", "block"], "left").select(
         "number", "block", F.when(F.col("part"), F.slice("shards", F.lit(1), F.size("shards") - 1)).otherwise(F.col("shards"))
-        .alias("shards"), F.when(F.col("part"), F.element_at("shards", -1)).alias("part_shard"), "last", "extra"), "dealt")
+        .alias("shards"), F.when(F.col("part"), F.element_at("shards", -1)).alias("part_shard"), "some"), "dealt")
 
 
 def in_blocks(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """``rows`` with their source's columns, their ``block`` and their ``order`` in it."""
+    """``rows`` with their source's columns, their ``block`` and their ``order`` in it.
+
+    A document longer than a quarter of its source's average block has a block of its own, with a negative number.
+    """
+    long_ = F.col("_size") * F.col("blocks") * 4 > F.col("source_size")
     return (rows.join(sources.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-            .withColumns({"block": F.pmod("_draw", F.col("blocks")), "order": F.xxhash64("_draw")}))
+            .withColumn("order", F.xxhash64("_draw"))
+            .withColumn("block", F.when(long_, -1 - F.shiftrightunsigned("order", 1)).otherwise(F.pmod("_draw", F.col("blocks")))))
 
 
 def with_shards(rows: DataFrame, sources: DataFrame, blocks: DataFrame) -> DataFrame:
     """``rows`` with the shard of each copy that the mix takes, in ``_shards``: an empty array for none."""
-    some = (F.col("order") <= F.col("last")) | (F.col("order") == F.col("extra"))
-    part = F.when(F.coalesce(some, F.lit(False)), F.array("part_shard")).otherwise(F.array().cast("array<int>"))
+    part = F.when(F.coalesce(F.array_contains("some", F.col("order")), F.lit(False)), F.array("part_shard")).otherwise(F.array().cast("array<int>"))
     return in_blocks(rows, sources).join(blocks, ["number", "block"], "left").withColumn(
         "_shards", F.coalesce(F.concat("shards", part), F.array().cast("array<int>")))
 
@@ -136,7 +164,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
     folder = RunFolder(spark, "mixing")
     sizes = folder.table(measured(docs.select("doc_id", "text", "source")).select("source", "_size", "_draw"), "sizes")
     plan = plan_blocks(sizes, folder)
-    kept = docs.select(F.struct("*").alias("_row"), "source", F.xxhash64(F.lit(SEED), "doc_id", "text").alias("_draw"))
+    kept = measured(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")).select("_row", "source", "_size", "_draw")
     copies = with_shards(kept, *plan).select("_row", "order", F.posexplode("_shards").alias("_copy", "_shard"))
     return (copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("order", "_copy")).select("_row.*"))
 

@@ -155,6 +155,17 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixing.mix_sources(spark, empty).count() == 0
 
 
+def test_a_long_text_leaves_room_for_short_ones(spark):
+    folder = RunFolder(spark, "test")
+    sizes = folder.table(spark.range(61 * 30).select(
+        F.concat(F.lit("s"), F.col("id") % 30).alias("source"), F.when(F.col("id") < 30, 900).otherwise(20).cast("long").alias("_size"),
+        F.xxhash64("id").alias("_draw")), "sizes")
+    for block_documents in (1000, 20):
+        taken = mixing.with_shards(sizes, *mixing.plan_blocks(sizes, RunFolder(spark, "test"), block_documents=block_documents))
+        by_source = taken.groupBy("source").agg(F.sum(F.col("_size") * F.size("_shards")).alias("taken"), F.first("target").alias("target"))
+        assert all(abs(r["taken"] - r["target"]) <= 20 for r in by_source.collect())
+
+
 def test_neighbours_reach_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(600, 16)).astype("f4").astype("f8")
