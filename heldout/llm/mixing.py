@@ -29,8 +29,8 @@ def word_count(text: Column) -> Column:
 
 
 def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``_size`` in words and ``_draw``, a number that permutes the documents."""
-    return docs.withColumns({"_size": word_count(F.col("text")), "_draw": F.xxhash64(F.lit(SEED), "doc_id", "text")})
+    """``docs`` with ``_size`` in words, ``_bytes``, and ``_draw``, a number that permutes the documents."""
+    return docs.withColumns({"_size": word_count(F.col("text")), "_bytes": F.octet_length("text").cast("long"), "_draw": F.xxhash64(F.lit(SEED), "doc_id", "text")})
 
 
 def source_targets(sizes: DataFrame, weights: int = 3, most: int = 3) -> DataFrame:
@@ -56,6 +56,12 @@ def source_targets(sizes: DataFrame, weights: int = 3, most: int = 3) -> DataFra
                     F.least(F.col("limit").cast("double"), F.col("share") * F.col("weight")).alias("target")))
 
 
+def shard_levels(sizes: DataFrame, shard_bytes: int = 1 << 27) -> int:
+    """How often to halve the mix so that a shard holds about ``shard_bytes`` at most: 4 times or more."""
+    total = sizes.agg(F.sum("_bytes")).first()[0] or 0
+    return max(4, (-(-total // shard_bytes) - 1).bit_length())
+
+
 def split_quotas(quotas: DataFrame, levels: int) -> DataFrame:
     """``shard, number, quota`` for 2^levels shards, from each source's ``quota`` of blocks."""
     nodes = quotas.select(F.lit(0).alias("shard"), "number", "quota")
@@ -154,7 +160,9 @@ def with_shards(rows: DataFrame, sources: DataFrame, blocks: DataFrame) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: some rows up to three times, some not at all, dealt to 16 shuffled shards.
+    """``docs`` as the mix takes them: some rows up to three times, some not at all, dealt to shuffled shards.
+
+    There are 16 shards, or more for a large table, and each is a partition.
 
     Needs the columns ``doc_id``, ``text`` and ``source`` and keeps all others
     as they are.  Null sources are one source, null texts have size 0 and a
@@ -162,18 +170,19 @@ def mix_sources(spark: SparkSession, docs: DataFrame) -> DataFrame:
     table stays empty.
     """
     folder = RunFolder(spark, "mixing")
-    sizes = folder.table(measured(docs.select("doc_id", "text", "source")).select("source", "_size", "_draw"), "sizes")
-    plan = plan_blocks(sizes, folder)
+    sizes = folder.table(measured(docs.select("doc_id", "text", "source")).select("source", "_size", "_bytes", "_draw"), "sizes")
+    levels = shard_levels(sizes)
+    plan = plan_blocks(sizes, folder, levels)
     kept = measured(docs.select(F.struct("*").alias("_row"), "doc_id", "text", "source")).select("_row", "source", "_size", "_draw")
     copies = with_shards(kept, *plan).select("_row", "order", F.posexplode("_shards").alias("_copy", "_shard"))
-    return (copies.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64("order", "_copy")).select("_row.*"))
+    return (copies.repartitionById(2 ** levels, "_shard").sortWithinPartitions("_shard", F.xxhash64("order", "_copy")).select("_row.*"))
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document the mix takes: ``doc_id, size, source_size, target, taken, shards``."""
     folder = RunFolder(spark, "mixing")
     docs = read_table(spark, data_dir, "documents")
-    sizes = folder.table(measured(docs).select("doc_id", "source", "_size", "_draw"), "sizes")
-    return with_shards(sizes, *plan_blocks(sizes, folder)).select(
+    sizes = folder.table(measured(docs).select("doc_id", "source", "_size", "_bytes", "_draw"), "sizes")
+    return with_shards(sizes, *plan_blocks(sizes, folder, shard_levels(sizes))).select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.size("_shards")).alias("taken"),
         F.col("_shards").alias("shards"))

@@ -166,6 +166,12 @@ def test_a_long_text_leaves_room_for_short_ones(spark):
         assert all(abs(r["taken"] - r["target"]) <= 20 for r in by_source.collect())
 
 
+def test_larger_tables_are_mixed_to_more_shards(spark, docs):
+    sizes = spark.createDataFrame([(30 << 30,), (None,)], "_bytes long")
+    assert mixing.shard_levels(sizes) == 8 and mixing.shard_levels(sizes.limit(0)) == 4
+    assert mixing.mix_sources(spark, docs).rdd.getNumPartitions() == 16
+
+
 def test_neighbours_reach_brute_force(spark):
     draw = np.random.default_rng(3)
     vectors = draw.normal(size=(600, 16)).astype("f4").astype("f8")
