@@ -42,6 +42,7 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_str(description)
         self.tokenizer.encode_special_tokens = True  # special tokens in a text are ordinary characters
+        self.breaks = bool(self.tokenizer.encode("\n", add_special_tokens=False).ids)  # whether line breaks have ids of their own
         self.keep = keep
         self.ids: dict[str, bytes] = {}
         self.units = re.compile(UNIT).findall
@@ -79,10 +80,10 @@ class TextEncoder:
                 ["\n".join(group) for group in groups], add_special_tokens=False)):
             numbers = encoding.word_ids
             count = numbers[-1] + 1 if numbers else 0
-            if count not in (len(group), 2 * len(group) - 1):  # some word has parts of its own
+            if count != (2 * len(group) - 1 if self.breaks else len(group)):  # some word has parts of its own
                 alone.extend(group)
                 continue
-            step = 1 if count == len(group) else 2  # line breaks have ids of their own, or none
+            step = 2 if self.breaks else 1
             ids = np.array(encoding.ids, "<u4").tobytes()
             bounds = 4 * np.searchsorted(numbers, np.arange(0, count, step))
             ends = 4 * np.searchsorted(numbers, np.arange(0, count, step), "right")

@@ -53,6 +53,13 @@ def test_encoder_gives_the_tokenizers_ids():
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
 
 
+def test_encoder_keeps_words_apart_that_have_several_parts():
+    text = "İzmir alpha beta"  # as many parts as three words and two line breaks
+    encoder = TextEncoder(read_tokenizer("word_bpe_49k.json"))
+    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == expected
+
+
 def test_exact_copies_match_a_dictionary(spark, docs, rows, empty):
     groups = {}
     for row in rows:
