@@ -1,4 +1,4 @@
-"""Lines that repeat an earlier line of the corpus, exactly or up to one word.
+"""Lines that repeat an earlier line of the corpus, exactly or up to one word or character.
 
 Lines of at least five words are near copies if one word was changed, added or
 left out.  Such lines have a common variant: both without the changed word, or
@@ -8,6 +8,10 @@ earliest line that a key brings.  Lines with the same word changed are all near
 copies of each other.  Longer lines that are one line but for an added word need
 not be, so they are compared with that line, and it with the earliest of them.
 
+Lines of fewer words are near copies if one character was changed, added or left
+out, and are searched for in the same way, with characters in place of words.
+Lines of just five words take part in both, as a character can part two words.
+
 Most lines have no near copy.  Two lines one edit apart share the first or the
 last half of the shorter one, so only lines that share a half, and only variants
 that change the other half, take part.
@@ -15,7 +19,8 @@ that change the other half, take part.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +33,7 @@ from heldout.sources.tables import read_table
 FACTOR = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 LEAST_WORDS = 5
 # The halves of a line by bit: as the shorter line of a pair (first, last half), then as the longer one.
+# Four more bits are the same for the halves by characters.
 SHORT_FIRST, SHORT_LAST, LONG_FIRST, LONG_LAST = 1, 2, 4, 8
 # What a variant leaves out of its line: nothing, a word that was added, or one that was changed.
 WHOLE, ADDED, CHANGED = 0, 1, 2
@@ -67,20 +73,17 @@ class Sums:
         return (self.sums[end] - self.sums[start]) * self.down[start]
 
 
-class Lines:
-    """The lines of a text with words: number, first word, end of words, and hashes of any run of words."""
+def plain(line: str) -> str:
+    """The line's words with one space between them."""
+    return " ".join(re.findall(r"[^\t-\r ]+", line))
 
-    def __init__(self, text: str, powers: Powers):
-        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), "u1")
-        space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])[data]
-        edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
-        starts, ends = edges[::2], edges[1::2]
-        self.words = Sums(mix(Sums(data.astype("u8") + np.uint64(7), powers).part(starts, ends)), powers)
-        lines = np.searchsorted(np.flatnonzero(data == 10), starts)
-        self.first = np.flatnonzero(np.diff(lines, prepend=-1))
-        self.number = lines[self.first]
-        self.end = np.r_[self.first[1:], len(starts)][:len(self.first)]
-        self.hash = mix(self.words.part(self.first, self.end), self.end - self.first)
+
+class Runs:
+    """Lines as runs of words or characters: where each starts and ends, and hashes of any part."""
+
+    words: Sums
+    first: np.ndarray
+    end: np.ndarray
 
     def halves(self) -> np.ndarray:
         """Keys of the four halves of each line."""
@@ -112,13 +115,45 @@ class Lines:
         return np.concatenate(keys), np.concatenate(lines), np.concatenate(kinds)
 
 
-def one_edit(a: list[str], b: list[str]) -> bool:
-    """Whether one word changed, added or left out turns ``a`` into ``b``."""
+class Letters(Runs):
+    """Lines as runs of characters."""
+
+    def __init__(self, lines: list[str], powers: Powers):
+        letters = np.frombuffer("".join(lines).encode("utf-32-le", "surrogatepass"), "<u4")
+        self.words = Sums(mix(letters.astype("u8"), 1), powers)
+        self.end = np.cumsum([len(line) for line in lines], dtype="i8")
+        self.first = np.r_[0, self.end][:len(lines)]
+
+
+class Lines(Runs):
+    """The lines of a text with words: number, first word, end of words, and hashes of any run of words."""
+
+    def __init__(self, text: str, powers: Powers):
+        data = np.frombuffer(text.encode("utf-8", "surrogatepass"), "u1")
+        space = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])[data]
+        edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
+        starts, ends = edges[::2], edges[1::2]
+        self.words = Sums(mix(Sums(data.astype("u8") + np.uint64(7), powers).part(starts, ends)), powers)
+        lines = np.searchsorted(np.flatnonzero(data == 10), starts)
+        self.first = np.flatnonzero(np.diff(lines, prepend=-1))
+        self.number = lines[self.first]
+        self.end = np.r_[self.first[1:], len(starts)][:len(self.first)]
+        self.hash = mix(self.words.part(self.first, self.end), self.end - self.first)
+
+
+def one_edit(a: Sequence[str], b: Sequence[str]) -> bool:
+    """Whether one word or character changed, added or left out turns ``a`` into ``b``."""
     a, b = sorted((a, b), key=len)
     same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
     return len(b) - len(a) <= 1 and a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
+def near_copy(a: str, b: str) -> bool:
+    """Whether two lines differ by one word or, if one of them is short, by one character."""
+    words = a.split(" "), b.split(" ")
+    return one_edit(*words) if min(map(len, words)) >= LEAST_WORDS else one_edit(a, b)
+
+
 def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataFrame]:
     """All lines with words, ``doc_id, line, hash``, and the repeated ones: ``doc_id, line, first_doc, first_line``.
 
@@ -131,14 +166,21 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
         powers = Powers()
 
         def rows_of(docs: list[tuple[int | None, str]]) -> pa.RecordBatch:
-            lines = Lines("\n".join(text for _, text in docs), powers)
+            text = "\n".join(text for _, text in docs)
+            parts, lines = text.split("\n"), Lines(text, powers)
             starts = np.cumsum([0] + [text.count("\n") + 1 for _, text in docs])
             doc = np.searchsorted(starts, lines.number, "right") - 1
-            long_ = lines.end - lines.first >= LEAST_WORDS
-            halves = pa.FixedSizeListArray.from_arrays(pa.array(lines.halves()[long_].ravel().view("i8")), 4).cast(pa.list_(pa.int64()))
+            count = lines.end - lines.first
+            short = np.flatnonzero(count <= LEAST_WORDS)
+            at = np.r_[0, np.cumsum(np.where(count <= LEAST_WORDS, 8, 4))]
+            keys, none = np.zeros(at[-1], "u8"), np.zeros(at[-1], bool)
+            keys[at[:-1, None] + np.arange(4)] = lines.halves()
+            none[at[:-1, None] + np.arange(4)] = (count < LEAST_WORDS)[:, None]
+            keys[at[short][:, None] + np.arange(4, 8)] = Letters([plain(parts[i]) for i in lines.number[short]], powers).halves()
+            halves = pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(keys.view("i8"), mask=none))
             return pa.RecordBatch.from_arrays(
                 [pa.array([x for x, _ in docs], pa.int64()).take(pa.array(doc)), pa.array((lines.number - starts[doc]).astype("i4")),
-                 pa.array(lines.hash.view("i8")), halves.take(pa.array(np.cumsum(long_) - 1, mask=~long_))],
+                 pa.array(lines.hash.view("i8")), halves],
                 ["doc_id", "line", "hash", "halves"])
 
         for batch in batches:
@@ -157,10 +199,11 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line")
     distinct = folder.table(lines.groupBy("hash").agg(F.min(place).alias("first"), F.first("halves").alias("halves")), "distinct")
 
-    halves = distinct.where("halves is not null").select("hash", F.posexplode("halves").alias("half", "key"))
-    short = F.when(F.col("half") < 2, F.col("hash"))
-    shared = halves.groupBy("key").agg(F.min(short).alias("low"), F.max(short).alias("high"), F.count_if(F.col("half") > 1).alias("long"))
-    partners = F.when(F.col("half") < 2, (F.col("low") != F.col("high")) | (F.col("long") > 0)).otherwise(F.col("low").isNotNull())
+    halves = distinct.select("hash", F.posexplode("halves").alias("half", "key")).where("key is not null")
+    shorter = F.col("half") % 4 < 2
+    short = F.when(shorter, F.col("hash"))
+    shared = halves.groupBy("key").agg(F.min(short).alias("low"), F.max(short).alias("high"), F.count_if(~shorter).alias("long"))
+    partners = F.when(shorter, (F.col("low") != F.col("high")) | (F.col("long") > 0)).otherwise(F.col("low").isNotNull())
     chosen = (halves.join(shared.where("low is not null and (low != high or long > 0)"), "key").where(partners).groupBy("hash")
               .agg(F.bit_or(F.expr("shiftleft(1, half)")).alias("halves")))
     wanted = (distinct.select("hash", "first").join(chosen, "hash").groupBy("first.doc_id")
@@ -172,7 +215,7 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
             for row in batch.to_pylist():
                 parts, lines = row["text"].split("\n"), Lines(row["text"], powers)
                 at = dict(zip(lines.hash.view("i8").tolist(), lines.number.tolist()))
-                found = [x | {"words": " ".join(parts[at[x["hash"]]].split())} for x in row["wanted"] if x["hash"] in at]
+                found = [x | {"words": plain(parts[at[x["hash"]]])} for x in row["wanted"] if x["hash"] in at]
                 yield pa.RecordBatch.from_pylist(found, pa.schema([
                     ("hash", pa.int64()), ("halves", pa.int32()), ("first", batch.schema.field("wanted").type.value_type.field("first").type),
                     ("words", pa.string())]))
@@ -186,7 +229,11 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
-                keys, line, kinds = Lines("\n".join(part["words"].to_pylist()), powers).variants(part["halves"].to_numpy())
+                texts, halves = part["words"].to_pylist(), part["halves"].to_numpy()
+                short = np.flatnonzero(halves >> 4)
+                by_word = Lines("\n".join(texts), powers).variants(halves & 15)
+                keys, line, kinds = Letters([texts[i] for i in short], powers).variants(halves[short] >> 4)
+                keys, line, kinds = map(np.concatenate, zip(by_word, (keys, short[line], kinds)))
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view("i8")), pa.array(kinds), part["hash"].take(pa.array(line)),
                                                   part["first"].take(pa.array(line))], ["key", "kind", "hash", "first"])
 
@@ -201,7 +248,7 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array([one_edit(a.split(" "), b.split(" ")) for a, b in zip(
+            yield batch.filter(pa.array([near_copy(a, b) for a, b in zip(
                 batch["words"].to_pylist(), batch["earlier"].to_pylist())], pa.bool_())).select(["hash", "near"])
 
     others = texts.select(F.col("hash").alias("other"), F.col("words").alias("earlier"), F.col("first").alias("near"))

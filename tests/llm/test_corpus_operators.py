@@ -111,7 +111,8 @@ def test_repeated_lines_match_all_pairs(spark, docs, rows, empty):
     lines = sorted({(i is None, i or 0, k, tuple(line.split())) for i, text, *_ in rows
                     for k, line in enumerate((text or "").split("\n")) if line.split()})
     expected = {(None if none else i, k) for at, (none, i, k, words) in enumerate(lines) if any(
-        words == other or min(len(words), len(other)) >= 5 and line_copies.one_edit(list(words), list(other))
+        words == other or (line_copies.one_edit(words, other) if min(len(words), len(other)) >= 5
+                           else line_copies.one_edit(" ".join(words), " ".join(other)))
         for *_, other in lines[:at])}
     found = line_copies.repeated_lines(docs, RunFolder(spark, "test"))[1].collect()
     assert {(r["doc_id"], r["line"]) for r in found} == expected
@@ -125,6 +126,13 @@ def test_lines_with_words_added_repeat_the_line_without_them(spark):
     assert {r["doc_id"]: r["first_doc"] for r in found} == {1: 0, 2: 1, 3: 1}
 
 
+def test_short_lines_repeat_up_to_one_character(spark):
+    texts = ["Chapter one", "Chapter  ones", "天地玄黄宇宙洪荒", "天地玄宇宙洪荒", "天地\u3000宇宙洪荒", "a-b cd ef gh", "a b cd ef gh", "\u3000", "Chapters on"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = line_copies.repeated_lines(docs, RunFolder(spark, "test"))[1].collect()
+    assert {r["doc_id"]: r["first_doc"] for r in found} == {1: 0, 3: 2, 4: 3, 6: 5}
+
+
 def test_packing_places_every_piece_once(spark, docs, empty):
     pieces = packing.pack_documents(spark, docs).toPandas()
     for _, part in pieces.sort_values("offset").groupby("sequence_id"):
