@@ -107,9 +107,10 @@ def known_language_only(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     Profiles are learnt from the rows with a language.  Needs the columns
     ``text`` and ``lang`` and keeps all columns as they are; repeated rows stay.
-    Without any language to learn from, no row has a known one.
+    Without any language to learn from, all texts with letters stay.
     """
-    marked = with_language(docs, learn_profiles(docs), lang_name="_lang", score_name="_score")
+    profiles = learn_profiles(docs) or {"any": np.zeros(0, "i8")}
+    marked = with_language(docs, profiles, lang_name="_lang", score_name="_score")
     return marked.where(F.col("_lang") != UNKNOWN).select(*docs.columns)
 
 

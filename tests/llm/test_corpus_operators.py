@@ -202,6 +202,11 @@ def test_neighbours_reach_brute_force(spark):
     assert len(found) == 300 and hits >= 270
 
 
+def test_texts_stay_if_no_language_is_given(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in language.known_language_only(spark, docs).collect()] == [1]
+
+
 def test_language_and_quality_on_unseen_texts(spark, empty):
     draw = random.Random(5)
 
