@@ -32,18 +32,24 @@ def wine_good_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", threshold_label("quality", 6))
 
 
-def x_names(width: int) -> list[str]:
-    return [f"x{j}" for j in range(width)]
+def x_names(width: int, prefix: str = "x") -> list[str]:
+    return [f"{prefix}{j}" for j in range(width)]
 
 
-def std_scaled_columns(fit_rows: DataFrame, cols: Sequence[str], bias: bool = True) -> list[Column]:
+def std_scaled_columns(fit_rows: DataFrame, cols: Sequence[str], bias: bool = True, centre: bool = False,
+                       prefix: str = "x") -> list[Column]:
     """Columns divided by their sample standard deviation over ``fit_rows`` (0 where it is 0),
-    then a constant 1.0 when ``bias``; aliased x0, x1, ..."""
+    minus their mean over these rows first when ``centre``; then a constant 1.0 when ``bias``.
+    Aliased x0, x1, ..., or with another ``prefix``."""
     stds = sample_stds(fit_rows, [F.col(c) for c in cols])
-    xs = scale_elements([F.col(c) for c in cols], stds)
+    values = [F.col(c) for c in cols]
+    if centre:
+        means = fit_rows.agg(*[F.avg(c) for c in cols]).first()
+        values = [v - F.lit(float(m or 0.0)) for v, m in zip(values, means)]
+    xs = scale_elements(values, stds)
     if bias:
         xs.append(F.lit(1.0))
-    return [x.alias(n) for x, n in zip(xs, x_names(len(xs)))]
+    return [x.alias(n) for x, n in zip(xs, x_names(len(xs), prefix))]
 
 
 def feature_names(cols: Sequence[str], bias: bool = True) -> list[str]:

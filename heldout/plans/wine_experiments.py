@@ -29,12 +29,20 @@ def score_long(df: DataFrame, models: Sequence[tuple[str, str, LinearModel]], xs
     return df.select(*keep, F.inline(F.array(*structs)))
 
 
+def binary_roc_models(train: DataFrame, names: Sequence[str]) -> dict[str, LinearModel]:
+    """``model:penalty`` -> hinge and logistic descent with L2 (0.01) and L1 (0.1): 20 steps of 1/sqrt(t)."""
+    specs = [Descent(f"{model}:{penalty}", loss, penalty, reg, 1.0, 20)
+             for model, loss in (("svm", "hinge"), ("logistic", "logistic"))
+             for penalty, reg in (("l2", 0.01), ("l1", 0.1))]
+    return fit_descent(train, names, "label", specs)
+
+
 def wine_binary_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hinge and logistic descent, each with default L2 (0.01) and L1 (0.1) penalties.
 
     Good wines (grade >= 6) against the rest; a seed-11 hash split of about
-    60/40; measurements divided by their training standard deviation plus a
-    constant 1.0; 20 descent steps of size 1/sqrt(t) with no intercept.
+    60/40; measurements minus their training mean, divided by their training
+    standard deviation, plus a constant 1.0; see ``binary_roc_models``.
     Returns one row per (model, penalty): held-out error (class 1 when the
     margin is > 0), exact ROC area of the margin, and the number of test rows.
     """
@@ -42,16 +50,10 @@ def wine_binary_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = random_split(wine_good_label(wine_valid(spark, data_dir)), ["sample_id"], 11, 0.6)
     run.write(rows.select("sample_id", "part"), "split")
     train_raw = rows.where(F.col("part") == TRAIN)
-    xcols = std_scaled_columns(train_raw, WINE_MEASUREMENTS, bias=True)
+    xcols = std_scaled_columns(train_raw, WINE_MEASUREMENTS, centre=True)
     feats = rows.select("sample_id", "part", "label", *xcols).persist()
     names = x_names(len(xcols))
-    specs = [
-        Descent("svm:l2", "hinge", "l2", 0.01, 1.0, 20),
-        Descent("svm:l1", "hinge", "l1", 0.1, 1.0, 20),
-        Descent("logistic:l2", "logistic", "l2", 0.01, 1.0, 20),
-        Descent("logistic:l1", "logistic", "l1", 0.1, 1.0, 20),
-    ]
-    fitted = fit_descent(feats.where(F.col("part") == TRAIN), names, "label", specs)
+    fitted = binary_roc_models(feats.where(F.col("part") == TRAIN), names)
     models = [(*name.split(":"), model) for name, model in fitted.items()]
     scored = score_long(feats.where(F.col("part") == TEST), models, [F.col(n) for n in names])
     errors = scored.groupBy("model", "penalty").agg(
@@ -88,34 +90,40 @@ def wine_line_examples(spark: SparkSession, data_dir: str, run: RunFolder, seed:
     return ex
 
 
-def wine_penalty_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine no-intercept classifiers of good wine from the raw export lines, compared by held-out error.
+def penalty_sweep_models(train: DataFrame, names: Sequence[str]) -> dict[str, LinearModel]:
+    """``model:penalty`` -> nine no-intercept classifiers with no penalty, L1 and L2 (lambda 0.01).
 
-    Hinge and logistic descent (100 steps each) and converged logistic
-    regression, each with no penalty, L1 and L2 (lambda 0.01); features are
-    divided by their training standard deviation, plus a constant 1.0.  The
-    descent steps are 1/L, L the largest eigenvalue of E[x x^T]: with features
-    far from 0, longer ones swing between the classes.
+    Hinge and logistic descent take 100 steps of 1/L, L the largest eigenvalue
+    of E[x x^T]: with features far from 0, longer ones swing between the
+    classes.  The third kind is logistic regression to convergence.
     """
     import numpy as np
 
     from heldout.operators.least_squares import gram_stats
+    from heldout.operators.newton import fit_logistic_newton_many
+    step = 1.0 / float(np.linalg.eigvalsh(gram_stats(train, names, "label").raw_xx()).max())
+    fitted = fit_descent(train, names, "label", [
+        Descent(f"{m}:{p}", loss, p, 0.0 if p == "none" else SWEEP_LAMBDA, step, 100, decay=False)
+        for m, loss in (("svm_gd", "hinge"), ("logistic_gd", "logistic")) for p in ("none", "l1", "l2")])
+    return fitted | fit_logistic_newton_many(
+        train, names, "label",
+        [(f"logistic_exact:{p}", SWEEP_LAMBDA if p == "l1" else 0.0, SWEEP_LAMBDA if p == "l2" else 0.0)
+         for p in ("none", "l1", "l2")], intercept=False)
+
+
+def wine_penalty_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nine no-intercept classifiers of good wine from the raw export lines, compared by held-out error.
+
+    Features are divided by their training standard deviation, plus a
+    constant 1.0; see ``penalty_sweep_models``.
+    """
     run = RunFolder(spark, "wine_penalty_classifiers")
     ex = wine_line_examples(spark, data_dir, run, seed=0)
     fcols = [f"f{j}" for j in range(11)]
     xcols = std_scaled_columns(ex.where(F.col("part") == TRAIN), fcols, bias=True)
     feats = ex.select("part", "label", *xcols).persist()
     names = x_names(len(xcols))
-    train = feats.where(F.col("part") == TRAIN)
-    step = 1.0 / float(np.linalg.eigvalsh(gram_stats(train, names, "label").raw_xx()).max())
-    specs = [Descent(f"{m}:{p}", loss, p, 0.0 if p == "none" else SWEEP_LAMBDA, step, 100, decay=False)
-             for m, loss in (("svm_gd", "hinge"), ("logistic_gd", "logistic")) for p in ("none", "l1", "l2")]
-    fitted = fit_descent(train, names, "label", specs)
-    from heldout.operators.newton import fit_logistic_newton_many
-    fitted.update(fit_logistic_newton_many(
-        train, names, "label",
-        [(f"logistic_exact:{p}", SWEEP_LAMBDA if p == "l1" else 0.0, SWEEP_LAMBDA if p == "l2" else 0.0)
-         for p in ("none", "l1", "l2")], intercept=False))
+    fitted = penalty_sweep_models(feats.where(F.col("part") == TRAIN), names)
     models = [(*k.split(":"), m) for k, m in fitted.items()]
     scored = score_long(feats.where(F.col("part") == TEST), models, [F.col(n) for n in names])
     wide = scored.groupBy("model", "penalty").agg(
@@ -298,44 +306,32 @@ def wine_model_leaderboard(spark: SparkSession, data_dir: str, seed: int = 11) -
     """Every wine classifier of the three experiment families ranked by accuracy on one shared split.
 
     One seed-11 hash split of about 60/40 is shared by all 22 models; each
-    family keeps its own features, fitted on training rows: the penalty sweep
-    and the binary-ROC models use standard-deviation scaling plus a bias
-    feature, the scaled-feature models use training min-max bounds.  Ranks
-    follow accuracy descending, ties sharing the lowest rank.
+    family keeps its own features, fitted on training rows: standard-deviation
+    scaling plus a constant for the penalty sweep, the same with centred
+    measurements for the binary-ROC models, and min-max bounds for the
+    scaled-feature models.  Ranks follow accuracy descending, ties sharing the
+    lowest rank.
     """
     from pyspark.sql import Window
 
-    from heldout.operators.newton import fit_logistic_newton_many
     from heldout.operators.scale import min_max, minmax_expr
     run = RunFolder(spark, "wine_model_leaderboard")
     rows = random_split(wine_good_label(wine_valid(spark, data_dir)), ["sample_id"], seed, 0.6)
     run.write(rows.select("sample_id", "part"), "split")
     train_raw = rows.where(F.col("part") == TRAIN)
-    xcols = std_scaled_columns(train_raw, WINE_MEASUREMENTS, bias=True)
     bounds = min_max(train_raw, [F.col(c) for c in WINE_MEASUREMENTS])
-    mm = [minmax_expr(F.col(c), lo, hi).alias(f"m_{c}") for c, (lo, hi) in zip(WINE_MEASUREMENTS, bounds)]
-    feats = rows.select("sample_id", "part", "label", *xcols, *mm).persist()
-    names = x_names(len(xcols))
-    mnames = [f"m_{c}" for c in WINE_MEASUREMENTS]
+    feats = rows.select(
+        "part", "label", *std_scaled_columns(train_raw, WINE_MEASUREMENTS),
+        *std_scaled_columns(train_raw, WINE_MEASUREMENTS, centre=True, prefix="c"),
+        *[minmax_expr(F.col(c), lo, hi).alias(c) for c, (lo, hi) in zip(WINE_MEASUREMENTS, bounds)]).persist()
     train = feats.where(F.col("part") == TRAIN)
-    sweep = [Descent(f"wine_penalty_classifiers/{m}_{p}", loss, p, 0.0 if p == "none" else SWEEP_LAMBDA, 1.0, 100)
-             for m, loss in (("svm_gd", "hinge"), ("logistic_gd", "logistic")) for p in ("none", "l1", "l2")]
-    roc = [Descent("wine_binary_roc/svm_l2", "hinge", "l2", 0.01, 1.0, 20),
-           Descent("wine_binary_roc/svm_l1", "hinge", "l1", 0.1, 1.0, 20),
-           Descent("wine_binary_roc/logistic_l2", "logistic", "l2", 0.01, 1.0, 20),
-           Descent("wine_binary_roc/logistic_l1", "logistic", "l1", 0.1, 1.0, 20)]
-    std_models = fit_descent(train, names, "label", sweep + roc)
-    std_models.update(fit_logistic_newton_many(
-        train, names, "label",
-        [(f"wine_penalty_classifiers/logistic_exact_{p}", SWEEP_LAMBDA if p == "l1" else 0.0,
-          SWEEP_LAMBDA if p == "l2" else 0.0) for p in ("none", "l1", "l2")], intercept=False))
-    mm_train = train.select("label", *[F.col(m).alias(c) for m, c in zip(mnames, WINE_MEASUREMENTS)])
-    mm_models = {f"wine_scaled_classifiers/{k}": m for k, m in scaled_classifier_models(mm_train).items()}
-    xs = [F.col(n) for n in names]
-    ms = [F.col(n) for n in mnames]
-    structs = ([F.struct(F.lit(k).alias("model"), m.margin(xs).alias("score")) for k, m in std_models.items()]
-               + [F.struct(F.lit(k).alias("model"), m.margin(ms).alias("score")) for k, m in mm_models.items()])
-    scored = feats.where(F.col("part") == TEST).select("label", F.inline(F.array(*structs)))
+    width = len(WINE_MEASUREMENTS) + 1
+    families = [("wine_penalty_classifiers", penalty_sweep_models(train, x_names(width)), x_names(width)),
+                ("wine_binary_roc", binary_roc_models(train, x_names(width, "c")), x_names(width, "c")),
+                ("wine_scaled_classifiers", scaled_classifier_models(train), WINE_MEASUREMENTS)]
+    scored = feats.where(F.col("part") == TEST).select("label", F.inline(F.array(*[
+        F.struct(F.lit(f"{job}/{name.replace(':', '_')}").alias("model"), model.margin([F.col(n) for n in names]).alias("score"))
+        for job, models, names in families for name, model in models.items()])))
     acc = scored.groupBy("model").agg(
         F.avg((F.col("label") == (F.col("score") > 0).cast("double")).cast("double")).alias("accuracy"))
     report = write_report(spark, run, acc, ["model"], ["accuracy"])
@@ -351,7 +347,7 @@ def _binary_roc_sql() -> str:
     train = "('0x' || substr(md5('11:' || sample_id), 1, 8))::BIGINT / 4294967296.0 < 0.6"
     ctes, last = descent_ctes("good", 1.0, [("svm:l2", "hinge", "l2", 0.01), ("svm:l1", "hinge", "l1", 0.1),
                                             ("logistic:l2", "logistic", "l2", 0.01),
-                                            ("logistic:l1", "logistic", "l1", 0.1)], 20, train)
+                                            ("logistic:l1", "logistic", "l1", 0.1)], 20, train, centre=True)
     return ctes + f""",
 sc AS (SELECT split_part(w.name, ':', 1) AS model, split_part(w.name, ':', 2) AS penalty, r.y,
               list_dot_product(w.w, r.x) AS score

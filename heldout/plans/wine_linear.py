@@ -188,18 +188,18 @@ def wine_sgd_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def descent_ctes(target: str, step: float, models: list[tuple[str, str, str, float]], iterations: int = 20,
-                 train_filter: str = "TRUE") -> tuple[str, int]:
+                 train_filter: str = "TRUE", centre: bool = False) -> tuple[str, int]:
     """DuckDB CTEs unrolling fixed-step descent, one CTE per step (reference SQL for the tests).
 
     ``models`` holds (name, loss, penalty kind, lambda); rows ``r`` are the
-    valid samples with measurements divided by the standard deviation over the
-    rows passing ``train_filter`` plus a bias, and ``w{iterations}`` holds the
-    final weights.  Returns the CTE text and the final step number.
+    valid samples with measurements (minus their mean when ``centre``) divided by
+    the standard deviation over the rows passing ``train_filter`` plus a bias, and
+    ``w{iterations}`` holds the final weights.  Returns the CTE text and the final step number.
     """
     feats = list(WINE_MEASUREMENTS)
     present = " AND ".join(f"{c} IS NOT NULL" for c in [*feats, "quality"])
-    sds = ", ".join(f"stddev_samp({c}) AS s_{c}" for c in feats)
-    xs = ", ".join(f"CASE WHEN coalesce(s_{c}, 0) = 0 THEN 0.0 ELSE {c} / s_{c} END" for c in feats)
+    sds = ", ".join(f"stddev_samp({c}) AS s_{c}, {f'avg({c})' if centre else '0.0'} AS m_{c}" for c in feats)
+    xs = ", ".join(f"CASE WHEN coalesce(s_{c}, 0) = 0 THEN 0.0 ELSE ({c} - m_{c}) / s_{c} END" for c in feats)
     y = "CASE WHEN quality >= 6 THEN 1.0 ELSE 0.0 END" if target == "good" else "quality::DOUBLE"
     d = len(feats) + 1
     m = "list_dot_product(w.w, r.x)"

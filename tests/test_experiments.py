@@ -7,6 +7,7 @@ import math
 
 import duckdb
 import numpy as np
+import pytest
 
 from heldout.plans import census, songs, wine_experiments
 from heldout.sources.tables import WINE_MEASUREMENTS
@@ -25,14 +26,27 @@ def h32(seed, key):
     return int(hashlib.md5(f"{seed}:{key}".encode()).hexdigest()[:8], 16)
 
 
-def test_binary_roc_shape_and_bounds(spark, sf001):
-    rows = wine_experiments.wine_binary_roc(spark, sf001).collect()
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_binary_roc_beats_the_majority_and_ranks_good_wines_first(spark, sf001, size):
+    folder = sf001.replace("sf0.01", size)
+    rows = wine_experiments.wine_binary_roc(spark, folder).collect()
     assert {(r.model, r.penalty) for r in rows} == {(m, p) for m in ("svm", "logistic") for p in ("l1", "l2")}
-    ids, _, _ = wine_rows(sf001)
-    n_test = sum(1 for i in ids if h32(11, i) / 2 ** 32 >= 0.6)
+    ids, _, q = wine_rows(folder)
+    good = np.array([v >= 6 for i, v in zip(ids, q) if h32(11, i) / 2 ** 32 >= 0.6])
     for r in rows:
-        assert r.n_test == n_test
-        assert 0 <= r.test_error <= 1 and 0 <= r.auc <= 1
+        assert r.n_test == len(good) and 0 <= r.auc <= 1
+        assert r.test_error <= min(good.mean(), 1 - good.mean()) + 2 / math.sqrt(len(good))
+        assert r.penalty != "l2" or r.auc >= 0.6
+
+
+def test_leaderboard_ranks_all_models_on_the_same_rows(spark, sf001):
+    board = wine_experiments.wine_model_leaderboard(spark, sf001).collect()
+    accuracy = {r.model: r.accuracy for r in board}
+    assert len(board) == len(accuracy) == 22
+    assert all(r.rank == 1 + sum(a > r.accuracy for a in accuracy.values()) for r in board)
+    roc = {f"wine_binary_roc/{r.model}_{r.penalty}": 1 - r.test_error
+           for r in wine_experiments.wine_binary_roc(spark, sf001).collect()}  # the same split, so the same models
+    assert all(math.isclose(accuracy[name], value) for name, value in roc.items())
 
 
 def test_scaled_classifiers_counts(spark, sf001):
