@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from heldout.llm.encoding import TextEncoder, read_tokenizer
+from heldout.llm.encoding import read_tokenizer, worker_encoder
 from heldout.session import RunFolder
 from heldout.sources.tables import read_table
 
@@ -92,14 +92,13 @@ def cut_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zlib
 
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = worker_encoder(tokenizer)
         for batch in batches:
             rows = []
-            for doc, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                ids += end
-                for piece, at in enumerate(range(0, len(ids), 4 * length)):
-                    part = ids[at:at + 4 * length]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            for doc, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"], end_id)):
+                for piece, at in enumerate(range(0, len(ids), length)):
+                    part = ids[at:at + length]
+                    rows.append((doc, piece, at, len(part), zlib.crc32(part)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, pa.int32() if name == "piece" else pa.int64())
                  for name, column in zip(PIECE, zip(*rows))], PIECE)

@@ -3,23 +3,24 @@
 A file holds one block and a closing line feed, all numbers little-endian:
 
 ====================  =====================================================
-``magic``             8 bytes, ``TOKENS01``
+``magic``             8 bytes, ``TOKENS02``
 ``order``             int64; blocks in this order hold ascending documents
 ``documents``         int64, the number of documents
 ``tokens``            int64, the number of ids
 ``nulls``             int64, how many of the last documents have no number
 ``width``             int64, bytes of an id: 2 or 4
-``low_bits``          int64, low bits kept for each boundary
-``doc_ids``           int64 for each document
-``low``               the boundaries' low bits, packed, padded to 8 bytes
-``high``              the boundaries' high parts in unary, padded to 8 bytes
+``first``             int64, the smallest document number
+``spread``            int64, the largest document number less the smallest
+``numbers``           the document numbers less the smallest, Elias-Fano coded
+``ends``              where each document's ids end, Elias-Fano coded
 ``ids``               all ids
 ====================  =====================================================
 
-The boundaries are Elias-Fano coded: boundary i (the end of document i) keeps
-its low bits as they are, and sets bit ``high part + i`` of a bit vector.  The
-i-th set bit, found from counts of set bits per word, gives the boundary back,
-in about ``2 + log2(tokens / documents)`` bits a document.
+Elias-Fano coding of an ascending sequence keeps the low bits of each value as
+they are, and sets bit ``high part + i`` of a bit vector for value i; both
+parts are padded to 8 bytes.  The i-th set bit, found from counts of set bits
+per word, gives value i back, in about ``2 + log2(largest / length)`` bits a
+value.
 """
 
 from __future__ import annotations
@@ -31,58 +32,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from heldout.llm.encoding import TextEncoder, read_tokenizer
+from heldout.llm.encoding import read_tokenizer, worker_encoder
 from heldout.session import RunFolder
 from heldout.sources.tables import read_table
 
-MAGIC = b"TOKENS01"
+MAGIC = b"TOKENS02"
 
 
 class EliasFano:
-    """A non-decreasing sequence of whole numbers, each found without decoding the others."""
+    """An ascending sequence of ``count`` whole numbers up to ``top``, each found without decoding the others."""
 
-    def __init__(self, count: int, low_bits: int, low: np.ndarray, high: np.ndarray):
-        self.count, self.low_bits, self.low, self.high = count, low_bits, low, high
-        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(high.view("<u8")), dtype="i8")])
+    def __init__(self, count: int, top: int, content: np.ndarray):
+        self.count, self.low_bits = count, max(0, (top // max(count, 1)).bit_length() - 1)
+        low = -(-count * self.low_bits // 64) * 8
+        self.size = low + -(-(count + (top >> self.low_bits) + 1) // 64) * 8
+        self.low, self.high = content[:low], content[low:self.size].reshape(-1, 8)
+        self.before = np.concatenate([[0], np.cumsum(np.bitwise_count(self.high).sum(axis=1), dtype="i8")])
 
     @classmethod
-    def encode(cls, values: np.ndarray) -> EliasFano:
+    def encode(cls, values: np.ndarray) -> bytes:
         count, top = len(values), int(values[-1]) if len(values) else 0
-        low_bits = max(0, (top // max(count, 1)).bit_length() - 1)
-        bits = (values[:, None] >> np.arange(low_bits)) & 1
-        high = np.zeros(count + (top >> low_bits) + 1, "u1")
-        high[(values >> low_bits) + np.arange(count)] = 1
-        return cls(count, low_bits, cls._pack(bits.astype("u1").ravel()), cls._pack(high))
-
-    @staticmethod
-    def _pack(bits: np.ndarray) -> np.ndarray:
-        packed = np.packbits(bits, bitorder="little")
-        return np.concatenate([packed, np.zeros(-len(packed) % 8, "u1")])
-
-    def select(self, i: int) -> int:
-        """Number ``i`` of the sequence."""
-        word = int(np.searchsorted(self.before, i, "right")) - 1
-        bits = np.unpackbits(self.high[8 * word:8 * word + 8], bitorder="little")
-        high = 64 * word + int(np.flatnonzero(bits)[i - int(self.before[word])]) - i
-        at = np.arange(i * self.low_bits, (i + 1) * self.low_bits)
-        low = (self.low[at >> 3] >> (at & 7).astype("u1")) & 1
-        return (high << self.low_bits) + int((low.astype("i8") << np.arange(self.low_bits)).sum())
-
-    def decode(self) -> np.ndarray:
-        """The whole sequence."""
-        high = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.count] - np.arange(self.count)
-        low = np.unpackbits(self.low, bitorder="little")[:self.count * self.low_bits].reshape(self.count, self.low_bits)
-        return (high << self.low_bits) + (low.astype("i8") << np.arange(self.low_bits)).sum(axis=1)
-
-
-def write_block(order: int, doc_ids: list[int | None], ids: list[bytes], width: int) -> bytes:
-    """One block from documents in ascending order, those without a number last; ``ids`` are 32-bit."""
-    ends = EliasFano.encode(np.cumsum([len(x) // 4 for x in ids], dtype="i8"))
-    nulls = sum(x is None for x in doc_ids)
-    tokens = np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}")
-    head = np.array([order, len(ids), len(tokens), nulls, width, ends.low_bits], "<i8")
-    return b"".join([MAGIC, head.tobytes(), np.array([x or 0 for x in doc_ids], "<i8").tobytes(),
-                     ends.low.tobytes(), ends.high.tobytes(), tokens.tobytes()])
+        empty = cls(count, top, np.zeros(0, "u1"))
+        low = np.zeros(count * empty.low_bits, "u1")
+        for bit in range(empty.low_bits):
+            low[bit::empty.low_bits] = (values >> bit) & 1
+        high = np.zeros(count + (top >> empty.low_bits) + 1, "u1")
+        high[(values >> empty.low_bits) + np.arange(count)] = 1
+        return b"".join(part + bytes(-len(part) % 8) for part in (
+            np.packbits(bits, bitorder="little").tobytes() for bits in (low, high)))
+
+    def select(self, i: np.ndarray | int) -> np.ndarray:
+        """The values at the places ``i``."""
+        i = np.asarray(i, "i8")
+        word = np.searchsorted(self.before, i, "right") - 1
+        rank = np.cumsum(np.unpackbits(self.high[word], axis=-1, bitorder="little"), axis=-1, dtype="u1")
+        high = 64 * word + np.argmax(rank == (i - self.before[word] + 1)[..., None], axis=-1) - i
+        at = i[..., None] * self.low_bits + np.arange(self.low_bits)
+        low = ((self.low[at >> 3] >> (at & 7).astype("u1")) & 1).astype("i8") << np.arange(self.low_bits)
+        return (high << self.low_bits) + low.sum(axis=-1)
+
+
+def write_block(order: int, doc_ids: list[int | None], ids: list[np.ndarray], width: int) -> bytes:
+    """One block from documents in ascending order, those without a number last."""
+    numbers = np.array([x for x in doc_ids if x is not None], "i8")
+    first, spread = (int(numbers[0]), int(numbers[-1] - numbers[0])) if len(numbers) else (0, 0)
+    tokens = np.concatenate(ids).astype(f"<u{width}")
+    head = np.array([order, len(ids), len(tokens), len(ids) - len(numbers), width, first, spread], "<i8")
+    return b"".join([MAGIC, head.tobytes(), EliasFano.encode(numbers - first),
+                     EliasFano.encode(np.cumsum([len(x) for x in ids], dtype="i8")), tokens.tobytes()])
 
 
 class TokenBlock:
@@ -91,24 +88,26 @@ class TokenBlock:
     def __init__(self, content: bytes):
         if content[:8] != MAGIC:
             raise ValueError("not a token file")
-        self.order, self.documents, self.tokens, nulls, width, low_bits = np.frombuffer(content, "<i8", 6, 8).tolist()
-        at = 56 + 8 * self.documents
-        self.doc_ids: list[int | None] = np.frombuffer(content, "<i8", self.documents, 56).tolist()
-        if nulls:
-            self.doc_ids[-nulls:] = [None] * nulls
-        low = -(-self.documents * low_bits // 64) * 8
-        ids = len(content) - 1 - width * self.tokens  # the line feed comes last
-        self.ends = EliasFano(self.documents, low_bits, np.frombuffer(content, "u1", low, at),
-                              np.frombuffer(content, "u1", ids - at - low, at + low))
-        self.ids = np.frombuffer(content, f"<u{width}", self.tokens, ids)
+        head = np.frombuffer(content, "<i8", 7, 8).tolist()
+        self.order, self.documents, self.tokens, self.nulls, width, self.first, spread = head
+        rest = np.frombuffer(content, "u1", offset=64)
+        self.numbers = EliasFano(self.documents - self.nulls, spread, rest)
+        self.ends = EliasFano(self.documents, self.tokens, rest[self.numbers.size:])
+        self.ids = np.frombuffer(content, f"<u{width}", self.tokens, 64 + self.numbers.size + self.ends.size)
 
     def __getitem__(self, i: int) -> np.ndarray:
-        return self.ids[self.ends.select(i - 1) if i else 0:self.ends.select(i)]
+        return self.ids[int(self.ends.select(i - 1)) if i else 0:int(self.ends.select(i))]
 
-    def all(self) -> Iterator[tuple[int | None, np.ndarray]]:
-        """Each document's number and ids."""
-        ends = self.ends.decode()
-        return zip(self.doc_ids, np.split(self.ids, ends[:-1]))
+    def all(self, together: int = 10_000) -> Iterator[tuple[int | None, int, np.ndarray]]:
+        """Each document's number, the ids before it in the block, and its own ids."""
+        start, numbered = 0, self.documents - self.nulls
+        for at in range(0, self.documents, together):
+            places = np.arange(at, min(at + together, self.documents))
+            numbers = (self.first + self.numbers.select(places[places < numbered])).tolist()
+            numbers += [None] * (len(places) - len(numbers))
+            for number, end in zip(numbers, self.ends.select(places).tolist()):
+                yield number, start, self.ids[start:end]
+                start = end
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, block_tokens: int = 2_000_000,
@@ -120,17 +119,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        encoder, end = TextEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+        encoder = worker_encoder(tokenizer)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         order, doc_ids, ids, held = TaskContext.get().partitionId() << 32, [], [], 0
         for batch in batches:
-            for doc, text_ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                doc_ids.append(doc)
-                ids.append(text_ids + end)
-                held += len(ids[-1]) // 4
-                if held >= block_tokens:
+            for doc, doc_tokens in zip(batch["id"].to_pylist(), encoder.encode(batch["text"], end_id)):
+                if held >= block_tokens or ids and doc is not None and doc - doc_ids[0] >= 1 << 62:
                     yield pa.RecordBatch.from_pydict({"block": [write_block(order, doc_ids, ids, width)]})
                     order, doc_ids, ids, held = order + 1, [], [], 0
+                doc_ids.append(doc)
+                ids.append(doc_tokens)
+                held += len(doc_tokens)
         if ids:
             yield pa.RecordBatch.from_pydict({"block": [write_block(order, doc_ids, ids, width)]})
 
@@ -153,11 +152,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
         for batch in batches:
             for content in batch["content"].to_pylist():
-                block, start = TokenBlock(content), 0
-                rows = []
-                for doc, ids in block.all():
-                    rows.append((block.order, doc, len(ids), start, zlib.crc32(ids.astype("<u4").tobytes())))
-                    start += len(ids)
+                block = TokenBlock(content)
+                rows = [(block.order, doc, len(ids), start, zlib.crc32(ids.astype("<u4")))
+                        for doc, start, ids in block.all()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*rows)],
                                                  ["block", "doc_id", "n_tokens", "block_start", "ids_crc32"])
 

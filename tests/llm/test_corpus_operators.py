@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 import random
@@ -9,10 +10,12 @@ import re
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from heldout.llm import exact_copies, language, line_copies, mixing, near_copies, neighbours, packing, quality, repeats, token_files
-from heldout.llm.encoding import TextEncoder, read_tokenizer
+from heldout.llm.encoding import TextEncoder, read_tokenizer, worker_encoder
 from heldout.session import RunFolder
 
 # "text_sha256", "size" and "block" are no columns that the operators may trip over.
@@ -45,19 +48,36 @@ def order(row):
     return (row[0] is None, row[0] or 0)
 
 
-def test_encoder_gives_the_tokenizers_ids():
-    texts = ["", "  a  b \n\n c\t", "it's  's x\r\n", "don't-stop 12½ x² _a_", None, "Ünï  　x y ", "a" * 300 + " " * 40 + "b"]
-    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
-        encoder = TextEncoder(read_tokenizer(name), keep=3)
-        expected = [e.ids for e in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == expected
+@functools.cache
+def plain_tokenizer(name):
+    """The tokenizers library's own; special tokens in a text are ordinary characters."""
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_str(read_tokenizer(name))
+    tokenizer.encode_special_tokens = True
+    return tokenizer
 
 
-def test_encoder_keeps_words_apart_that_have_several_parts():
-    text = "İzmir alpha beta"  # as many parts as three words and two line breaks
-    encoder = TextEncoder(read_tokenizer("word_bpe_49k.json"))
-    expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == expected
+def plain_ids(name, texts):
+    tokenizer = plain_tokenizer(name)
+    return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_encoder_gives_the_tokenizers_ids(rows, name):
+    texts = ["", "  a  b \n\n c\t", "it's  's x\r\n", "don't-stop 12½ x² _a_", None, "Ünï  　x y ", "a" * 300 + " " * 40 + "b",
+             "x\x85y \u2003z ×é÷a. «É» (é).\n'll|\n|\n", "<|endoftext|> hi", "中文 字 かな。", "İzmir alpha beta", "", *[row[1] for row in rows]]
+    expected = plain_ids(name, texts)
+    for encoder in (TextEncoder(read_tokenizer(name)), TextEncoder(read_tokenizer(name), keep=3, window=1700)):
+        for _ in range(2):
+            assert [x.tolist() for x in encoder.encode(texts, 7)] == [ids + [7] for ids in expected]
+        assert encoder.encode([]) == [] and [len(x) for x in encoder.encode([None, ""])] == [0, 0]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aé×ßZ9 \n\t\r'.,s|-_\u3000\u2009¿«日\x00\u0301")), max_size=4))
+def test_encoder_parts_words_where_the_tokenizers_do(name, texts):
+    assert [x.tolist() for x in worker_encoder(read_tokenizer(name)).encode(texts)] == plain_ids(name, texts)
 
 
 def test_exact_copies_match_a_dictionary(spark, docs, rows, empty):
@@ -143,15 +163,14 @@ def test_packing_places_every_piece_once(spark, docs, empty):
 
 
 def test_token_files_give_all_ids_back(spark, docs, rows, tmp_path):
-    description = read_tokenizer("byte_bpe_50k.json")
-    token_files.write_token_files(docs, str(tmp_path / "tokens"), description, block_tokens=3000)
-    ids = [x + bytes(4) for x in TextEncoder(description).encode([row[1] for row in rows])]
+    token_files.write_token_files(docs, str(tmp_path / "tokens"), read_tokenizer("byte_bpe_50k.json"), block_tokens=3000)
+    ids = [np.array(x + [0], "<u4").tobytes() for x in plain_ids("byte_bpe_50k.json", [row[1] for row in rows])]
     found = {}
     for name in os.listdir(tmp_path / "tokens"):
         if name.startswith("part"):
             block = token_files.TokenBlock((tmp_path / "tokens" / name).read_bytes())
-            assert all((block[i] == x).all() for i, (_, x) in enumerate(block.all()))
-            found[block.order] = [(doc, x.astype("<u4").tobytes()) for doc, x in block.all()]
+            assert all((block[i] == x).all() for i, (_, _, x) in enumerate(block.all()))
+            found[block.order] = [(doc, x.astype("<u4").tobytes()) for doc, _, x in block.all()]
     in_order = [x for _, block in sorted(found.items()) for x in block]
     assert len(found) > 3 and in_order == sorted(in_order, key=order)
     assert sorted(in_order, key=str) == sorted(((row[0], x) for row, x in zip(rows, ids)), key=str)
