@@ -12,6 +12,9 @@ Each module holds one operator on DataFrames and, below it, the job
 * ``packing``       token sequences of a fixed length, packed by best fit
 * ``token_files``   token ids in binary files with compressed document boundaries
 * ``neighbours``    approximate nearest neighbours in graphs over vector shards
+* ``whitening``     embeddings rotated and scaled to unit variance
+* ``prefix_trie``   the trie of conversations that begin alike
+* ``retrieval_packing``  full token sequences of lexically related documents
 * ``quality``       a linear quality score over hashed word n-grams
 
 ``encoding`` and ``components`` are helpers that several of them use.
