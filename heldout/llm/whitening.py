@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.mllib.common import callMLlibFunc
@@ -88,11 +89,12 @@ def whiten(spark: SparkSession, table: DataFrame, vector: str, components: int =
     mean = rows.select(Summarizer.sum(array_to_vector(vector))).first()[0].toArray() / count
     width = len(mean)
     centred = rows.select("index", F.zip_with(vector, F.lit(mean.tolist()), lambda x, m: x - m).alias("centred"))
-    matrix = block_matrix(centred, "centred", count, width)
+    matrix = block_matrix(centred, "centred", count, width).persist(StorageLevel.MEMORY_AND_DISK)
     variances, directions = np.linalg.eigh(covariance(matrix, count))
     kept = [i for i in np.argsort(-variances)[:components] if variances[i] > 1e-12 * variances.sum()]
     whole, variances = float(variances.sum()), variances[kept]
     if not kept:
+        matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
         return Whitening(table.withColumn("whitened", F.array().cast("array<double>")), count, variances, whole, 0.0)
     scaled = directions[:, kept] / np.sqrt(variances)
     step = matrix.colsPerBlock
@@ -101,6 +103,7 @@ def whiten(spark: SparkSession, table: DataFrame, vector: str, components: int =
     projected = matrix.multiply(BlockMatrix(spark.sparkContext.parallelize(blocks, 1), step, len(kept), width, len(kept)))
     result = callMLlibFunc("getIndexedRows", projected.toIndexedRowMatrix()._java_matrix_wrapper._java_model)
     white = folder.table(result.select("index", vector_to_array("vector").alias("whitened")), "whitened")
+    matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
     error = np.abs(covariance(block_matrix(white, "whitened", count, len(kept)), count) - np.eye(len(kept))).max()
     return Whitening(rows.join(white, "index").drop("index"), count, variances, whole, float(error))
 
@@ -120,8 +123,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     n = F.lit(fitted.count).cast("long")
     squares = F.zip_with("steps", F.lit(sums).cast("array<long>"), lambda x, s: (n * x - s) * (n * x - s))
     explained = F.lit((fitted.variances / (fitted.total or 1)).tolist()).cast("array<double>")
-    return fitted.rows.select(
-        "vec_id", F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"),
-        F.posexplode("whitened").alias("at", "whitened")).select(
+    rows = fitted.rows.select("vec_id", "whitened", F.aggregate(squares, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
         "vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
         F.get(explained, F.col("at")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
