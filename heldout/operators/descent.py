@@ -1,12 +1,12 @@
 """Fixed-step full-batch gradient descent for linear models (the "descent job").
 
-Every iteration is one pass over the cached training rows that computes the
-mean gradient of *all* requested variants at once, so a sweep of k models
-costs one pass per iteration, not k.  Partitions reduce their Arrow batches
-with NumPy matrix products and ``Summarizer`` adds the partial sums; the
-weights travel in the task closure (a handful of doubles), so every pass runs
-the same plan, and only the averaged gradient (one double per weight and
-variant) comes back to the driver.
+Every iteration is one pass over the training rows, packed into matrix blocks,
+that computes the mean gradient of *all* requested variants at once, so a
+sweep of k models costs one pass per iteration, not k.  Only sums (one double
+per weight and variant) come back to the driver.
+
+``average_local_fits`` needs a few passes only: each task descends on its own
+blocks, and the weights of all tasks are averaged after every pass.
 
 Updates, with margin m = w.x + b, s = 2y - 1 and step e_t = step / sqrt(t) (or constant):
 
@@ -28,17 +28,15 @@ Squared loss can also be trained from sufficient statistics (see
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heldout.functions.vectors import dot_literal
+from heldout.operators.blocks import Block, MatrixBlocks, pack_columns
 
 LOSSES = ("hinge", "logistic", "squared")
 PENALTIES = ("none", "l1", "l2")
@@ -106,85 +104,113 @@ def _row_factor_np(loss: str, m: np.ndarray, y: np.ndarray) -> np.ndarray:
     return m - y
 
 
-def mean_gradients(df: DataFrame, d: int, losses: Sequence[str], weights: Sequence[np.ndarray],
+def mean_gradients(blocks: MatrixBlocks, losses: Sequence[str], weights: Sequence[np.ndarray],
                    intercepts: Sequence[float]) -> tuple[int, np.ndarray]:
-    """(n, k x (d + 1) mean gradients) of k linear models over ``df`` (columns x0..x{d-1}, y) in one pass.
-
-    Each partition reduces its Arrow batches with NumPy (one matrix product
-    per model and batch); ``Summarizer`` adds the partition vectors.  The
-    weights travel in the task closure, so every pass runs the same plan.
-    """
-    k = len(losses)
-    w = np.array(weights, dtype=float).reshape(k, d)
-    b = np.array(intercepts, dtype=float)
-
-    def partial(batches):
-        acc = np.zeros(k * (d + 1) + 1)
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            arr = pdf.to_numpy(dtype=float)
-            x, y = arr[:, :d], arr[:, d]
-            margins = x @ w.T + b
-            for i, loss in enumerate(losses):
-                r = _row_factor_np(loss, margins[:, i], y)
-                o = i * (d + 1)
-                acc[o:o + d] += x.T @ r
-                acc[o + d] += r.sum()
-            acc[-1] += len(x)
-        yield pd.DataFrame({"s": [acc.tolist()]})
-
-    total = (df.mapInPandas(partial, "s array<double>")
-             .select(Summarizer.sum(array_to_vector("s")).alias("t")).first()["t"].toArray())
+    """(n, k x (d + 1) mean gradients) of k linear models over ``blocks`` in one pass."""
+    k, d = len(losses), blocks.width
+    w, b = np.array(weights, dtype=float).reshape(k, d).T, np.array(intercepts, dtype=float)
+
+    def partial(parts: Iterator[Block]) -> np.ndarray:
+        gradients, n = np.zeros((k, d + 1)), 0
+        for block in parts:
+            margins = block.times(w) + b
+            factors = np.column_stack([_row_factor_np(loss, margins[:, i], block.y) for i, loss in enumerate(losses)])
+            gradients[:, :d] += block.columns_times(factors).T
+            gradients[:, d] += factors.sum(axis=0)
+            n += len(block.y)
+        return np.append(gradients, n)
+
+    total = blocks.sums(k * (d + 1) + 1, partial)
     n = int(round(total[-1]))
     if n == 0:
         raise ValueError("descent needs at least one training row")
     return n, total[:-1].reshape(k, d + 1) / n
 
 
-def fit_descent(df: DataFrame, x_cols: Sequence[str], label: str,
-                specs: Sequence[Descent], reg_factors: dict[str, np.ndarray] | None = None) -> dict[str, LinearModel]:
-    """Train every spec on ``df`` (scalar feature columns ``x_cols``, numeric ``label``).
+def _checked(specs: Sequence[Descent], width: int) -> dict[str, LinearModel]:
+    """A model of zeros for each spec."""
+    if len({s.name for s in specs}) != len(specs):
+        raise ValueError("spec names must be unique")
+    return {s.name: LinearModel(s.name, np.zeros(width), 0.0) for s in specs}
+
+
+def _step(model: LinearModel, spec: Descent, t: int, gradient: np.ndarray, reg_factors: dict[str, np.ndarray]) -> None:
+    """Move ``model`` by step ``t`` along the mean gradient, whose last entry is the intercept's."""
+    eta = spec.step / math.sqrt(t) if spec.decay else spec.step
+    reg = spec.reg * reg_factors[spec.penalty] if spec.penalty in reg_factors else spec.reg
+    model.weights = penalised_update(model.weights, gradient[:-1], eta, spec.penalty, reg)
+    if spec.intercept:
+        model.intercept = model.intercept - eta * float(gradient[-1])
+    if not (np.all(np.isfinite(model.weights)) and math.isfinite(model.intercept)):
+        raise ArithmeticError(f"descent diverged for {spec.name} at iteration {t}")
+
+
+def descend(blocks: MatrixBlocks, specs: Sequence[Descent],
+            reg_factors: dict[str, np.ndarray] | None = None) -> dict[str, LinearModel]:
+    """Train every spec on the same blocks, one pass for all of them per iteration.
 
-    ``df`` should be cached by the caller: it is scanned once per iteration,
-    and one pass computes the gradients of every spec still training.
     ``reg_factors`` optionally scales the penalty per coordinate, by penalty
     kind ('l1' or 'l2'); standardised training uses it to keep the penalty on
     the original weights.  Raises when any weight stops being finite.
     """
-    reg_factors = reg_factors or {}
-    names = [s.name for s in specs]
-    if len(set(names)) != len(names):
-        raise ValueError("spec names must be unique")
-    d = len(x_cols)
-    models = {s.name: LinearModel(s.name, np.zeros(d), 0.0) for s in specs}
-    base = df.select(*[F.col(c).cast("double").alias(f"_x{j}") for j, c in enumerate(x_cols)],
-                     F.col(label).cast("double").alias("_y"))
-    rounds = max((s.iterations for s in specs), default=0)
-    for t in range(1, rounds + 1):
+    models = _checked(specs, blocks.width)
+    for t in range(1, max((s.iterations for s in specs), default=0) + 1):
         active = [s for s in specs if t <= s.iterations]
-        _, grads = mean_gradients(base, d, [s.loss for s in active], [models[s.name].weights for s in active],
-                                  [models[s.name].intercept for s in active])
-        for s, gr in zip(active, grads):
-            m = models[s.name]
-            eta = s.step / math.sqrt(t) if s.decay else s.step
-            reg = s.reg * reg_factors[s.penalty] if s.penalty in reg_factors else s.reg
-            m.weights = penalised_update(m.weights, gr[:d], eta, s.penalty, reg)
-            if s.intercept:
-                m.intercept = m.intercept - eta * float(gr[d])
-            if not (np.all(np.isfinite(m.weights)) and math.isfinite(m.intercept)):
-                raise ArithmeticError(f"descent diverged for {s.name} at iteration {t}")
+        _, gradients = mean_gradients(blocks, [s.loss for s in active], [models[s.name].weights for s in active],
+                                      [models[s.name].intercept for s in active])
+        for spec, gradient in zip(active, gradients):
+            _step(models[spec.name], spec, t, gradient, reg_factors or {})
+    return models
+
+
+def average_local_fits(blocks: MatrixBlocks, specs: Sequence[Descent], reg_factors: dict[str, np.ndarray] | None = None,
+                       passes: int = 5) -> dict[str, LinearModel]:
+    """Train every spec in ``passes`` passes, whatever its number of iterations.
+
+    In a pass, each task takes all iterations on each of its blocks, one block
+    after the other, from the weights that the pass began with; the weights of
+    all tasks are then averaged by their rows.  Steps shrink from pass to pass.
+    The result is near that of full-batch descent if rows are stored in no
+    particular order, but depends on how they are dealt to blocks.
+    """
+    models, d = _checked(specs, blocks.width), blocks.width
+    for turn in range(1, passes + 1):
+        def partial(parts: Iterator[Block], turn: int = turn) -> np.ndarray:
+            own = {name: LinearModel(name, m.weights.copy(), m.intercept) for name, m in models.items()}
+            n, blocks_seen = 0, 0
+            for block in parts:
+                for spec in specs:
+                    model = own[spec.name]
+                    for t in range(1, spec.iterations + 1):
+                        margin = block.times(model.weights[:, None])[:, 0] + model.intercept
+                        factor = _row_factor_np(spec.loss, margin, block.y) / len(block.y)
+                        _step(model, spec, (turn + blocks_seen) * t, np.append(block.columns_times(factor[:, None]), factor.sum()),
+                              reg_factors or {})
+                n, blocks_seen = n + len(block.y), blocks_seen + 1
+            return np.concatenate([*[np.append(m.weights, m.intercept) * n for m in own.values()], [n]])
+
+        total = blocks.sums(len(specs) * (d + 1) + 1, partial)
+        if not total[-1]:
+            raise ValueError("descent needs at least one training row")
+        for spec, mean in zip(specs, total[:-1].reshape(-1, d + 1) / total[-1]):
+            models[spec.name] = LinearModel(spec.name, mean[:d], float(mean[d]))
     return models
 
 
+def fit_descent(df: DataFrame, x_cols: Sequence[str], label: str, specs: Sequence[Descent]) -> dict[str, LinearModel]:
+    """Train every spec on ``df`` (scalar feature columns ``x_cols``, numeric ``label``), whose rows are packed first."""
+    return descend(pack_columns(df, x_cols, label), specs)
+
+
 def fit_descent_standardized(df: DataFrame, x_cols: Sequence[str], label: str,
-                             specs: Sequence[Descent]) -> dict[str, LinearModel]:
+                             specs: Sequence[Descent], passes: int | None = None) -> dict[str, LinearModel]:
     """Descent run on centred, unit-variance features, returned as weights of the original features.
 
     The objective is unchanged (the penalty still applies to the original
     weights, through per-coordinate penalty factors); only the geometry of the
     steps improves, which matters when features have very different scales.
-    Every spec must fit an intercept, which absorbs the centring.
+    Every spec must fit an intercept, which absorbs the centring.  With
+    ``passes``, tasks descend on their own and their weights are averaged.
     """
     if not all(s.intercept for s in specs):
         raise ValueError("standardised descent needs an intercept in every spec")
@@ -198,7 +224,8 @@ def fit_descent_standardized(df: DataFrame, x_cols: Sequence[str], label: str,
     z = df.select(*[(((F.col(c).cast("double") - F.lit(float(m))) / F.lit(float(s))) if ok else F.lit(0.0)).alias(c)
                     for c, m, s, ok in zip(x_cols, mu, safe, live)], F.col(label))
     factors = {"l1": np.where(live, 1.0 / safe, 0.0), "l2": np.where(live, 1.0 / safe ** 2, 0.0)}
-    fitted = fit_descent(z, x_cols, label, specs, factors)
+    blocks = pack_columns(z, x_cols, label)
+    fitted = average_local_fits(blocks, specs, factors, passes) if passes else descend(blocks, specs, factors)
     out = {}
     for name, m in fitted.items():
         w = np.where(live, m.weights / safe, 0.0)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heldout.operators.descent import Descent, LinearModel, fit_descent
+from heldout.operators.blocks import pack_columns
+from heldout.operators.descent import Descent, LinearModel, descend, fit_descent
 from heldout.operators.metrics import auc_roc, error_rate_expr
 from heldout.operators.split import TEST, TRAIN, random_split
 from heldout.plans.common import std_scaled_columns, wine_good_label, wine_valid, x_names
@@ -100,15 +101,15 @@ def penalty_sweep_models(train: DataFrame, names: Sequence[str]) -> dict[str, Li
     import numpy as np
 
     from heldout.operators.least_squares import gram_stats
-    from heldout.operators.newton import fit_logistic_newton_many
+    from heldout.operators.newton import solve_logistic
+    blocks = pack_columns(train, names, "label")
     step = 1.0 / float(np.linalg.eigvalsh(gram_stats(train, names, "label").raw_xx()).max())
-    fitted = fit_descent(train, names, "label", [
+    fitted = descend(blocks, [
         Descent(f"{m}:{p}", loss, p, 0.0 if p == "none" else SWEEP_LAMBDA, step, 100, decay=False)
         for m, loss in (("svm_gd", "hinge"), ("logistic_gd", "logistic")) for p in ("none", "l1", "l2")])
-    return fitted | fit_logistic_newton_many(
-        train, names, "label",
-        [(f"logistic_exact:{p}", SWEEP_LAMBDA if p == "l1" else 0.0, SWEEP_LAMBDA if p == "l2" else 0.0)
-         for p in ("none", "l1", "l2")], intercept=False)
+    return fitted | solve_logistic(blocks, [
+        (f"logistic_exact:{p}", SWEEP_LAMBDA if p == "l1" else 0.0, SWEEP_LAMBDA if p == "l2" else 0.0)
+        for p in ("none", "l1", "l2")], intercept=False)
 
 
 def wine_penalty_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:

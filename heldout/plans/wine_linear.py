@@ -157,11 +157,12 @@ def intercept_classifier_specs(iterations: int = 30, step: float = 1.0) -> list[
 def wine_sgd_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training accuracy of six intercept classifiers (hinge, log) x (l2, l1, none) on min-max features.
 
-    Each approximately minimises mean loss + 0.0001 penalty by 30 standardised descent steps.
+    Each approximately minimises mean loss + 0.0001 penalty in five passes: tasks
+    take 30 standardised descent steps on their own rows, then average their weights.
     """
     rows_df = minmax_rows(spark, data_dir).persist()
     specs = intercept_classifier_specs()
-    models = fit_descent_standardized(rows_df, list(WINE_MEASUREMENTS), "label", specs)
+    models = fit_descent_standardized(rows_df, list(WINE_MEASUREMENTS), "label", specs, passes=5)
     xs = [F.col(c) for c in WINE_MEASUREMENTS]
     structs = [F.struct(F.lit(s.name.split(":")[0]).alias("loss"), F.lit(s.penalty).alias("penalty"),
                         (models[s.name].margin(xs) > 0).cast("double").alias("prediction")) for s in specs]
