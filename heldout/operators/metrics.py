@@ -1,22 +1,22 @@
 """Held-out metrics as DataFrame aggregations.
 
 All metrics are grouped by optional model columns (``by``) so that one pass
-scores every model of an experiment.  The exact ROC area uses a bucketed rank:
-scores are first collapsed to (score, positives, negatives); bucket
-boundaries come from ``percentile_approx`` over the distinct scores; the
-per-bucket negative totals (a table of groups x buckets rows) give each
-bucket's offset; and a window partitioned by (group, bucket) ranks scores
-inside a bucket.  There is no global sort, no unpartitioned window and no
-pairwise comparison, and a score shared by a third of all rows is one row
-after the first aggregation.
+scores every model of an experiment.  The exact ROC area ranks scores by
+range partitioning: scores are first collapsed to (score, positives,
+negatives), so one shared by a third of all rows is one row; they are dealt to
+tasks in ranges and sorted there; each run of sorted scores gives one row with
+its own pairs in order; and the negatives of the runs below it complete them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 
 def _cols(by: Sequence[str]) -> list[Column]:
@@ -70,42 +70,43 @@ def r2_expr(label: Column, prediction: Column) -> Column:
     return F.when(tss != F.lit(0.0), F.lit(1.0) - rss / tss)
 
 
-def auc_roc(df: DataFrame, score: str, label: str, by: Sequence[str] = (), buckets: int = 256) -> DataFrame:
+def _ordered_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of a group's sorted scores: what it holds, and its pairs of a higher positive and a lower negative."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        groups = batch["_group"].to_numpy()
+        starts = np.flatnonzero(np.diff(groups, prepend=~groups[:1]))
+        pos, neg = batch["_pos"].to_numpy().astype(float), batch["_neg"].to_numpy().astype(float)
+        below = np.cumsum(neg) - neg
+        below -= np.repeat(below[starts], np.diff(starts, append=len(groups)))  # within the run
+        sums = [pa.array(np.add.reduceat(x, starts)) for x in (pos, neg, pos * (below + neg / 2))]
+        kept = batch.drop_columns(["_group", "_pos", "_neg"])
+        yield pa.RecordBatch.from_arrays([*kept.take(pa.array(starts)).columns, *sums], [*kept.schema.names, "_pos", "_neg", "_pairs"])
+
+
+def auc_roc(df: DataFrame, score: str, label: str, by: Sequence[str] = ()) -> DataFrame:
     """Exact area under the ROC curve per group: P(score+ > score-) + P(tie)/2.
 
     Returns ``by`` columns plus n_pos, n_neg and auc (null when a class is absent).
     Rows with a null score or label are ignored.
     """
     keys = list(by)
-    g = _cols(keys)
-    base = df.where(F.col(score).isNotNull() & F.col(label).isNotNull())
-    counts = base.groupBy(*g, F.col(score).alias("_s")).agg(
-        F.sum(F.when(F.col(label) == 1, 1).otherwise(0)).cast("bigint").alias("_pos"),
-        F.sum(F.when(F.col(label) == 1, 0).otherwise(1)).cast("bigint").alias("_neg"))
-    counts = counts.withColumn("_g", F.lit(0))
-    gk = keys + ["_g"]
-    probs = [i / buckets for i in range(1, buckets)]
-    # One row per group holding its bucket boundaries: groups x buckets values in all.
-    bounds = counts.groupBy(*gk).agg(F.percentile_approx("_s", probs, 10000).alias("_bounds"))
-    bucketed = (counts.join(F.broadcast(bounds), on=gk)
-                .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_s"))))
-                .drop("_bounds"))
-    per_bucket = bucketed.groupBy(*gk, "_b").agg(F.sum("_neg").alias("_bneg"))
-    offsets = per_bucket.withColumn(
-        "_off", F.coalesce(F.sum("_bneg").over(
-            Window.partitionBy(*gk).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    ranked = (bucketed.join(F.broadcast(offsets.drop("_bneg")), on=gk + ["_b"])
-              .withColumn("_below", F.col("_off") + F.coalesce(F.sum("_neg").over(
-                  Window.partitionBy(*gk, "_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)),
-                  F.lit(0))))
-    contrib = F.col("_pos") * (F.col("_below") + F.col("_neg") * F.lit(0.5))
-    out = ranked.groupBy(*gk).agg(
-        F.sum("_pos").cast("bigint").alias("n_pos"),
-        F.sum("_neg").cast("bigint").alias("n_neg"),
-        F.sum(contrib).alias("_c"))
-    return out.select(*g, "n_pos", "n_neg",
-                      F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
-                             F.col("_c") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
+    counts = df.where(F.col(score).isNotNull() & F.col(label).isNotNull()).groupBy(
+        *keys, (F.col(score).cast("double") + F.lit(0.0)).alias("_score")).agg(
+        F.count(F.when(F.col(label) == 1, 1)).alias("_pos"), F.count(F.when(F.col(label) != 1, 1)).alias("_neg"))
+    group = F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")  # tells neighbouring groups apart
+    ranges = counts.repartitionByRange(*keys, "_score").sortWithinPartitions(*keys, "_score")
+    sums = [StructField(name, DoubleType()) for name in ("_pos", "_neg", "_pairs")]
+    runs = ranges.withColumn("_group", group).mapInArrow(
+        _ordered_pairs, StructType([*counts.select(*keys, "_score").schema, *sums]))
+    lower = Window.partitionBy(*keys).orderBy("_score").rowsBetween(Window.unboundedPreceding, -1)  # a row a run
+    total = runs.withColumn("_below", F.coalesce(F.sum("_neg").over(lower), F.lit(0.0))).groupBy(*keys).agg(
+        F.sum("_pos").cast("bigint").alias("n_pos"), F.sum("_neg").cast("bigint").alias("n_neg"),
+        F.sum(F.col("_pairs") + F.col("_pos") * F.col("_below")).alias("_pairs"))
+    return total.select(*keys, "n_pos", "n_neg",
+                        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
+                               F.col("_pairs") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"))
 
 
 def metrics_report(wide: DataFrame, id_cols: Sequence[str], metric_cols: Sequence[str]) -> DataFrame:

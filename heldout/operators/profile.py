@@ -1,16 +1,18 @@
 """Column profiles: summaries, exact and approximate quantiles, box-plot numbers and histograms.
 
-Exact quantiles avoid collecting a column into one task.  Values are first
-collapsed to (value, count) per group; ``percentile_approx`` gives up to
-``buckets`` rank-balanced boundaries per group; bucket totals (a table of
-groups x buckets rows) locate the bucket holding each wanted rank; and only
-the rows of those buckets are ranked, by a window partitioned by
-(group, bucket).  A value held by a third of all rows is a single row after
-the first aggregation, so hot values cannot skew any task.
+Exact quantiles come from a radix selection: the bits of a double, read as a
+whole number, sort like the double.  A first pass counts the values of each
+group by their upper 16 bits, which tells in which of at most 65,536 counts a
+wanted rank lies; the next pass counts the values with those bits by their next
+16, and so on until a count holds equal values only, which takes four passes at
+most.  Values are never sorted or sent anywhere, so neither a large group nor a
+hot value burdens a task.
 """
 
 from __future__ import annotations
 
+import math
+import struct
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -43,52 +45,68 @@ def column_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return wide.select(F.inline(F.array(*structs)))
 
 
-def exact_order_stats(long_df: DataFrame, group: Sequence[str], value: str,
-                      probs: Sequence[float], buckets: int = 512) -> DataFrame:
+def ordered_bits(value: Column) -> Column:
+    """A long that sorts as the double ``value`` does; -0.0 counts as 0.0."""
+    bits = F.java_method(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), value + F.lit(0.0)).cast("bigint")
+    return F.when(bits < 0, bits.bitwiseXOR(F.lit(2 ** 63 - 1))).otherwise(bits)
+
+
+def _from_ordered_bits(key: int) -> float:
+    return struct.unpack("<d", struct.pack("<q", key ^ (2 ** 63 - 1) if key < 0 else key))[0]
+
+
+def exact_order_stats(long_df: DataFrame, group: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Exact quantiles by linear interpolation at 0-based position (n - 1) p.
 
     Returns ``group`` columns plus prob, n, v_lo, v_hi, frac and quantile =
     v_lo + (v_hi - v_lo) * frac, where v_lo and v_hi are the order statistics
     at floor and ceil of (n - 1) p.  Null values must be filtered beforehand.
+    The driver holds two rows per group and quantile.
     """
-    g = list(group) + ["_g0"]
-    base = long_df.select(*group, F.col(value).cast("double").alias("_v")).withColumn("_g0", F.lit(0))
-    freq = base.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    edges = [i / buckets for i in range(1, buckets)]
-    bounds = base.groupBy(*g).agg(F.percentile_approx("_v", edges, 10000).alias("_bounds"),
-                                  F.count(F.lit(1)).alias("_n"))
-    fb = (freq.join(F.broadcast(bounds), g)
-          .withColumn("_b", F.size(F.filter("_bounds", lambda e: e < F.col("_v"))))
-          .drop("_bounds"))
-    bt = fb.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
-    bt = bt.withColumn("_start", F.coalesce(F.sum("_bc").over(
-        Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    targets = bounds.select(*g, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
-    pos = (F.col("_n") - 1) * F.col("prob")
-    targets = targets.select(*g, "_n", "prob", F.floor(pos).cast("bigint").alias("_klo"),
-                             F.ceil(pos).cast("bigint").alias("_khi"),
-                             (pos - F.floor(pos)).alias("frac"))
-    ranks = targets.select(*g, F.explode(F.array("_klo", "_khi")).alias("_k")).distinct()
-    wanted = (ranks.join(bt, g)
-              .where((F.col("_k") >= F.col("_start")) & (F.col("_k") < F.col("_start") + F.col("_bc")))
-              .select(*g, "_b", "_start").distinct())
-    in_wanted = fb.join(F.broadcast(wanted), g + ["_b"])
-    w = Window.partitionBy(*g, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = in_wanted.withColumn("_r0", F.col("_start") + F.coalesce(F.sum("_c").over(w), F.lit(0)))
-    ranked = ranked.select(*g, "_v", "_r0", (F.col("_r0") + F.col("_c")).alias("_r1"))
-    lo = ranked.alias("lo")
-    t = targets.alias("t")
-    out = (t.join(lo, [F.col(f"t.{c}") == F.col(f"lo.{c}") for c in g]
-                  + [F.col("t._klo") >= F.col("lo._r0"), F.col("t._klo") < F.col("lo._r1")])
-           .select(*[F.col(f"t.{c}") for c in g], F.col("t.prob"), F.col("t._n"), F.col("t._khi"),
-                   F.col("t.frac"), F.col("lo._v").alias("v_lo")))
-    hi = ranked.alias("hi")
-    o = out.alias("o")
-    out = (o.join(hi, [F.col(f"o.{c}") == F.col(f"hi.{c}") for c in g]
-                  + [F.col("o._khi") >= F.col("hi._r0"), F.col("o._khi") < F.col("hi._r1")])
-           .select(*[F.col(f"o.{c}") for c in group], F.col("o.prob"), F.col("o._n").alias("n"),
-                   F.col("o.v_lo"), F.col("hi._v").alias("v_hi"), F.col("o.frac")))
-    return out.withColumn("quantile", F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac"))
+    g, spark = list(group), long_df.sparkSession
+    base = long_df.select(*g, ordered_bits(F.col(value).cast("double")).alias("_key"))
+    counts = [F.count(F.lit(1)).alias("_count"), F.min("_key").alias("_min"), F.max("_key").alias("_max")]
+
+    def digits(passes: int) -> Column:
+        return F.shiftright("_key", 64 - 16 * passes)
+
+    def before(*keys: str) -> Column:
+        """The values of a group that lie below those of a count."""
+        window = Window.partitionBy(*keys).orderBy("_next").rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_count").over(window), F.lit(0)).alias("_before")
+
+    inside = (F.col("_rank") >= F.col("_before")) & (F.col("_rank") < F.col("_before") + F.col("_count"))
+    rest = (F.col("_rank") - F.col("_before")).alias("_rank")
+    names = [*g, "prob", "_upper", "_n", "_rank", "_next", "_min", "_max"]
+    first = base.groupBy(*g, digits(1).alias("_next")).agg(*counts)
+    position = (F.col("_n") - 1) * F.col("prob")
+    found = (first.select("*", F.sum("_count").over(Window.partitionBy(*g)).alias("_n"), before(*g))
+             .select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("prob"))
+             .select("*", F.explode(F.array(F.lit(False), F.lit(True))).alias("_upper"))
+             .withColumn("_rank", F.when(F.col("_upper"), F.ceil(position)).otherwise(F.floor(position)))
+             .where(inside).select(*[rest if c == "_rank" else c for c in names]))
+    schema, rows, done = found.schema, found.collect(), []
+    for passes in (2, 3, 4, 5):
+        done += [row for row in rows if row["_min"] == row["_max"]]
+        rows = [row for row in rows if row["_min"] != row["_max"]]
+        if not rows:
+            break
+        wanted = spark.createDataFrame(rows, schema).withColumnRenamed("_next", "_known").drop("_min", "_max")
+        counted = (base.withColumn("_known", digits(passes - 1)).join(wanted.select(*g, "_known").distinct(), [*g, "_known"])
+                   .groupBy(*g, "_known", digits(passes).alias("_next")).agg(*counts))
+        rows = (counted.select("*", before(*g, "_known")).join(wanted, [*g, "_known"])
+                .where(inside).select(*[rest if c == "_rank" else c for c in names]).collect())
+    pairs: dict[tuple, dict[bool, float]] = {}
+    for row in done:
+        pairs.setdefault((*[row[c] for c in g], row["prob"], row["_n"]), {})[row["_upper"]] = _from_ordered_bits(row["_min"])
+    out = []
+    for key, ends in pairs.items():
+        frac = math.modf((key[-1] - 1) * key[-2])[0]
+        low, high = ends[False], ends[True]
+        out.append((*key, low, high, frac, low + (high - low) * frac if frac else low))
+    types = ", ".join([*[f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields[:len(g)]],
+                       "prob double, n bigint, v_lo double, v_hi double, frac double, quantile double"])
+    return spark.createDataFrame(out, types)
 
 
 def quartiles_wide(long_df: DataFrame, group: Sequence[str], value: str = "value") -> DataFrame:
@@ -113,7 +131,7 @@ def boxplot_from_long(long_df: DataFrame, group: Sequence[str], value: str = "va
                       (F.col("q1") - F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_lf"),
                       (F.col("q3") + F.lit(1.5) * (F.col("q3") - F.col("q1"))).alias("_hf"))
     v = F.col(value)
-    stats = (long_df.join(F.broadcast(fences.select(*group, "_lf", "_hf")), list(group))
+    stats = (long_df.join(fences.select(*group, "_lf", "_hf"), list(group))
              .groupBy(*group).agg(
                  F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),
                  F.max(F.when(v <= F.col("_hf"), v)).alias("upper_whisker"),

@@ -34,7 +34,7 @@ def test_auc_grouped_with_ties_nulls_and_one_class(spark):
             rows.append((g, s, float(rnd.random() < 0.3 + 0.2 * (s > 0))))
     rows += [("a", None, 1.0), ("b", 0.3, None), ("c", 0.2, 1.0), ("c", 0.9, 1.0)]
     df = spark.createDataFrame(rows, "g string, score double, label double")
-    got = {r.g: r for r in auc_roc(df, "score", "label", by=["g"], buckets=16).collect()}
+    got = {r.g: r for r in auc_roc(df, "score", "label", by=["g"]).collect()}
     for g in ("a", "b"):
         clean = [(s, y) for gg, s, y in rows if gg == g and s is not None and y is not None]
         assert abs(got[g].auc - brute_auc(clean)) < 1e-12

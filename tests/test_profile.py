@@ -24,7 +24,7 @@ def test_exact_quantiles_match_numpy_with_hot_value(spark):
     rows += [("u", None), ("w", 3.0)]
     df = spark.createDataFrame(rows, "g string, x double").where("x is not null")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r.g, r.prob): r.quantile for r in exact_order_stats(df, ["g"], "x", probs, buckets=32).collect()}
+    got = {(r.g, r.prob): r.quantile for r in exact_order_stats(df, ["g"], "x", probs).collect()}
     for g in ("u", "v", "w"):
         vals = np.array([x for gg, x in rows if gg == g and x is not None])
         for p in probs:
