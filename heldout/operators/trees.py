@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,15 @@ from heldout.session import RunFolder
 
 
 def _vectors(df: DataFrame, array_col: str) -> DataFrame:
+    """``df`` with its features as ML vectors; a column of such vectors, sparse ones too, is taken as it is."""
+    if isinstance(df.schema[array_col].dataType, VectorUDT):
+        return df.withColumn("_features", F.col(array_col))
     return df.withColumn("_features", array_to_vector(F.col(array_col)))
 
 
 def fit_tree_classifier(df: DataFrame, array_col: str, label: str, max_depth: int = 5, max_bins: int = 32,
                         seed: int = 11) -> DecisionTreeClassificationModel:
-    """Gini tree of a 0/1 label over an array<double> feature column."""
+    """Gini tree of a 0/1 label over a feature column of arrays or ML vectors."""
     data = _vectors(df.select(array_col, F.col(label).cast("double").alias("_label")), array_col)
     est = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", impurity="gini",
                                  maxDepth=max_depth, maxBins=max_bins, seed=seed)
@@ -32,7 +36,7 @@ def fit_tree_classifier(df: DataFrame, array_col: str, label: str, max_depth: in
 
 def fit_tree_regressor(df: DataFrame, array_col: str, label: str, max_depth: int = 5, max_bins: int = 32,
                        seed: int = 11) -> DecisionTreeRegressionModel:
-    """Variance-impurity regression tree over an array<double> feature column."""
+    """Variance-impurity regression tree over a feature column of arrays or ML vectors."""
     data = _vectors(df.select(array_col, F.col(label).cast("double").alias("_label")), array_col)
     est = DecisionTreeRegressor(featuresCol="_features", labelCol="_label", impurity="variance",
                                 maxDepth=max_depth, maxBins=max_bins, seed=seed)
