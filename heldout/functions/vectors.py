@@ -4,11 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType
 
 
 def dot_literal(xs: Sequence[Column], weights: Sequence[float], intercept: float = 0.0) -> Column:
@@ -34,22 +31,16 @@ def sparse_map(indices: Column, values: Column) -> Column:
 
 
 def sparse_to_dense(indices: Column, values: Column, width: int, divisor: float = 1.0) -> Column:
-    """Dense array of ``width`` values from 0-based ``indices`` and ``values``; absent entries are 0.
+    """Dense array of ``width`` values from ascending 0-based ``indices`` and ``values``; absent entries are 0.
 
-    Spark has no scatter into an array and map lookups scan the keys, so a
-    vectorised pandas UDF scatters each Arrow batch with NumPy instead.
+    Each value is put behind the zeros that part it from the one before; the
+    zeros behind the last value follow alone.
     """
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def scatter(idx: pd.Series, val: pd.Series) -> pd.Series:
-        out = []
-        for i, v in zip(idx, val):
-            row = np.zeros(width)
-            if i is not None and len(i):
-                row[np.asarray(i, dtype=np.int64)] = np.asarray(v, dtype=float)
-            out.append(row / divisor)
-        return pd.Series(out)
-
-    return scatter(indices, values)
+    gaps = F.zip_with(indices, F.concat(F.array(F.lit(-1)), indices),  # the second array is longer by one
+                      lambda at, before: F.coalesce(at, F.lit(width)) - before - 1)
+    parts = F.zip_with(gaps, values, lambda gap, value: F.when(value.isNull(), F.array_repeat(F.lit(0.0), gap)).otherwise(
+        F.concat(F.array_repeat(F.lit(0.0), gap), F.array(value / F.lit(divisor)))))
+    return F.flatten(parts)
 
 
 def sparse_pick(lookup: Column, picks: Sequence[int]) -> list[Column]:

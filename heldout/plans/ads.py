@@ -75,18 +75,18 @@ def selected_indices(spark: SparkSession, data_dir: str, k: int = SELECTED, shot
 def scaled_selected(spark: SparkSession, data_dir: str, run: RunFolder | None = None) -> DataFrame:
     """(shot_id, label, selected): the 30 chosen features divided by their std over valid rows, then by 16.
 
-    The valid shots are parsed once and cached for the selection and scaling
-    passes; the returned rows are cached too (30 values per shot).
+    The valid shots are parsed once and stored for the selection and scaling
+    passes, and so are their 30 chosen features.
     """
-    shots = valid_shots(spark, data_dir, run).persist()
+    folder = run or RunFolder(spark, "ad_features")
+    shots = folder.table(valid_shots(spark, data_dir, run), "shots")
     picks = selected_indices(spark, data_dir, shots=shots)
-    v = shots.withColumn("_m", sparse_map(F.col("indices"), F.col("values")))
     cols = sparse_pick(F.col("_m"), picks)
-    dense = v.select("shot_id", "label", *[c.alias(f"s{j}") for j, c in enumerate(cols)]).persist()
-    stds = sample_stds(dense, [F.col(f"s{j}") for j in range(len(picks))])
-    shots.unpersist()
+    chosen = folder.table(shots.withColumn("_m", sparse_map(F.col("indices"), F.col("values"))).select(
+        "shot_id", "label", *[c.alias(f"s{j}") for j, c in enumerate(cols)]), "chosen")
+    stds = sample_stds(chosen, [F.col(f"s{j}") for j in range(len(picks))])
     scaled = [F.lit(0.0) if s == 0 else F.col(f"s{j}") / F.lit(s) / F.lit(DIVISOR) for j, s in enumerate(stds)]
-    return dense.select("shot_id", "label", F.array(*scaled).alias("selected"))
+    return chosen.select("shot_id", "label", F.array(*scaled).alias("selected"))
 
 
 def ad_scale_divide_select(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ def nearest_centre(vec: str, centres: np.ndarray):
 
 def ad_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid shot's nearest of ten fixed centres (the first ten valid shots by shot_id)."""
-    rows = scaled_selected(spark, data_dir).persist()
+    rows = scaled_selected(spark, data_dir)
     centres = fixed_centres(rows)
     cluster, sq = nearest_centre("selected", centres)
     return rows.select("shot_id", cluster.cast("int").alias("cluster"), F.sqrt(sq).alias("distance"))
@@ -121,7 +121,7 @@ def ad_kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of valid shots and their summed squared distance to the nearest fixed centre."""
-    rows = scaled_selected(spark, data_dir).persist()
+    rows = scaled_selected(spark, data_dir)
     centres = fixed_centres(rows)
     _, sq = nearest_centre("selected", centres)
     return rows.agg(F.count(F.lit(1)).alias("n_rows"), F.sum(sq).alias("cost"))
@@ -145,7 +145,7 @@ def ad_gmm_fit(spark: SparkSession, data_dir: str, k: int = 5, components: int =
     from heldout.operators.pca import fit_pca, project
     rows = scaled_selected(spark, data_dir)
     proj = fit_pca(rows, "selected", components)
-    projected = project(proj, rows, "selected", "pcs").persist()
+    projected = RunFolder(spark, "ad_gmm_fit").table(project(proj, rows, "selected", "pcs").select("pcs"), "projected")
     return fit_gmm(spark, projected, "pcs", k, seed)
 
 
@@ -163,9 +163,8 @@ def ad_select_cluster(spark: SparkSession, data_dir: str, seed: int = 11) -> Dat
     run = RunFolder(spark, "ad_select_cluster")
     rows = random_split(scaled_selected(spark, data_dir, run), ["shot_id"], seed, 0.7)
     run.write(rows.select("shot_id", "part"), "split")
-    rows = rows.persist()
     proj = fit_pca(rows.where(F.col("part") == TRAIN), "selected", 20)
-    rows = project(proj, rows, "selected", "pca20").persist()
+    rows = run.table(project(proj, rows, "selected", "pca20"), "projected")
     parts = []
     for variant, col in (("selected", "selected"), ("pca20", "pca20")):
         model = fit_kmeans(rows.where(F.col("part") == TRAIN), col, CLUSTERS, 10, seed)
@@ -174,7 +173,6 @@ def ad_select_cluster(spark: SparkSession, data_dir: str, seed: int = 11) -> Dat
             F.sum(sq).alias("test_cost"), F.count(F.lit(1)).alias("n_test")).withColumn("variant", F.lit(variant)))
     wide = parts[0].unionByName(parts[1])
     report = write_report(spark, run, wide, ["variant"], ["test_cost", "n_test"])
-    rows.unpersist()
     return widen(report, ["variant"], ["test_cost", "n_test"]).withColumn("n_test", F.col("n_test").cast("bigint"))
 
 

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heldout.functions.labels import equals_label
+from heldout.functions.vectors import sparse_to_dense
 from heldout.operators.comparison import SQUARED_ERROR, WRONG_CLASS, compare_models
 from heldout.operators.least_squares import GramStats, elastic_mean, gram_stats_by, pooled
 from heldout.operators.metrics import auc_roc, error_rate_expr
@@ -91,11 +92,11 @@ def ad_channel_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     a class, ``auc`` also where the channel itself does.
     """
     run = RunFolder(spark, "ad_channel_transfer")
-    sparse = F.udf(lambda indices, values: Vectors.sparse(AD_WIDTH, indices, values), VectorUDT())
     parsed = read_table(spark, data_dir, "ad_shots").select("channel_id", parse_libsvm(F.col("libsvm"), AD_WIDTH).alias("p"))
-    shots = run.table(parsed.where("p.valid").select(
-        "channel_id", (F.col("p.label") > 0).cast("double").alias("label"),
-        sparse("p.indices", "p.values").alias("features")), "shots").persist()
+    dense = parsed.where("p.valid").select("channel_id", (F.col("p.label") > 0).cast("double").alias("label"), array_to_vector(
+        sparse_to_dense(F.col("p.indices"), F.col("p.values"), AD_WIDTH)).alias("dense"))
+    sparse = VectorAssembler(inputCols=["dense"], outputCol="features").transform(dense)  # keeps the non-zero entries only
+    shots = run.table(sparse.drop("dense"), "shots").persist()
     counts = shots.groupBy("channel_id").agg(F.count(F.lit(1)).alias("n_test"),
                                              F.sum("label").cast("long").alias("n_commercial"))
     sizes = {channel: (n, positive) for channel, n, positive in counts.collect()}

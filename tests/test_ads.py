@@ -7,6 +7,7 @@ import re
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from heldout.plans import ads
 from heldout.sources.libsvm import parse_libsvm
@@ -126,3 +127,36 @@ def test_select_cluster_law(spark, sf001):
     rows = {r.variant: r for r in ads.ad_select_cluster(spark, sf001).collect()}
     assert set(rows) == {"selected", "pca20"}
     assert all(r.test_cost >= 0 and r.n_test > 0 for r in rows.values())
+
+
+def test_gaps_are_filled_with_zeros(spark):
+    from heldout.functions.vectors import sparse_to_dense
+    rows = [([0, 2], [8.0, 4.0]), ([], []), ([3], [2.0]), ([0, 1, 2, 3], [2.0, 2.0, 2.0, 2.0])]
+    df = spark.createDataFrame(rows, "i array<int>, v array<double>").select(sparse_to_dense(F.col("i"), F.col("v"), 4, 2.0).alias("d"))
+    assert [r.d for r in df.collect()] == [[4.0, 0, 2.0, 0], [0.0] * 4, [0, 0, 0, 1.0], [1.0] * 4]
+
+
+def test_fitted_centres_cost_less_than_fixed_ones(spark, sf001):
+    x = np.array([r.selected for r in ads.ad_scale_divide_select(spark, sf001).collect()])
+    centres = np.array([r.center for r in sorted(ads.ad_kmeans_fit(spark, sf001).collect())])
+    assert centres.shape == (10, 30)
+    nearest = ((x[:, None] - centres) ** 2).sum(axis=2)
+    assert nearest.min(axis=1).sum() < ads.ad_kmeans_cost(spark, sf001).first().cost
+    moved = np.array([x[nearest.argmin(axis=1) == c].mean(axis=0) for c in np.unique(nearest.argmin(axis=1))])
+    improved = ((x[:, None] - moved) ** 2).sum(axis=2).min(axis=1).sum()
+    assert improved > 0.9 * nearest.min(axis=1).sum()  # another step would hardly help
+
+
+def test_mixture_keeps_the_mean_and_the_second_moments(spark, sf001):
+    """Both hold after every step of expectation maximisation, whatever the starting point."""
+    x = np.array([r.selected for r in ads.ad_scale_divide_select(spark, sf001).collect()])
+    values, directions = np.linalg.eigh(np.cov(x.T))
+    parts = ads.ad_gmm_fit(spark, sf001).collect()
+    weights, means = np.array([p.weight for p in parts]), np.array([p.mean for p in parts])
+    covariances = np.array([p.covariance for p in parts])
+    assert len(parts) == 5 and abs(weights.sum() - 1) < 1e-9
+    spread = np.einsum("k,kij->ij", weights, covariances + means[:, :, None] * means[:, None, :])
+    centre = weights @ means
+    np.testing.assert_allclose(np.sort(np.linalg.eigvalsh(spread - np.outer(centre, centre))) * len(x) / (len(x) - 1), values[-20:],
+                               rtol=1e-4, atol=1e-8)
+    np.testing.assert_allclose((centre ** 2).sum(), ((x.mean(axis=0) @ directions[:, -20:]) ** 2).sum(), rtol=1e-4)

@@ -114,3 +114,43 @@ def test_penalty_classifiers_stay_at_most_slightly_above_the_majority_error(spar
     examples = wine_experiments.wine_line_examples(spark, sf001, RunFolder(spark, "test"), seed=0)
     good = examples.where("part = 'test'").agg(F.avg("label")).first()[0]
     assert all(r.test_error <= min(good, 1 - good) + 0.02 for r in rows), (good, rows)
+
+
+def test_multinomial_probabilities_average_to_the_class_shares(spark):
+    """True of every optimum with intercepts; the made-up classes overlap, so that one exists."""
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
+
+    from heldout.operators.assembly import assemble
+    from heldout.operators.multiclass import fit_multinomial, predict_class
+    draw = np.random.default_rng(4)
+    label = draw.integers(0, 3, 1500)
+    x = draw.normal(size=(1500, 2)) + np.array([[0, 0], [3, 0], [0, 3]])[label]
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(x, label)], "a double, b double, c int")
+    model = fit_multinomial(df, ["a", "b"], "c", 5)
+    probabilities = np.array([r[0] for r in model.transform(assemble(df, ["a", "b"])).select(vector_to_array("probability")).collect()])
+    np.testing.assert_allclose(probabilities.mean(axis=0), np.bincount(label, minlength=5) / 1500, atol=1e-3)
+    assert predict_class(model, df, ["a", "b"]).agg(F.avg((F.col("predicted") == F.col("c")).cast("int"))).first()[0] > 0.85
+
+
+def test_grade_models_beat_the_most_common_grade(spark, sf001):
+    ids, _, q = wine_rows(sf001)
+    grades = dict(zip(ids, q))
+    rows = wine_experiments.wine_logistic_multinomial(spark, sf001).collect()
+    assert sorted(r.sample_id for r in rows) == sorted(ids) and all(0 <= r.predicted <= 9 for r in rows)
+    common = max(np.mean(q == g) for g in set(q))
+    assert np.mean([grades[r.sample_id] == r.predicted for r in rows]) >= common - 0.02
+    held = wine_experiments.wine_multiclass(spark, sf001).collect()[0]
+    test = [v for i, v in zip(ids, q) if h32(11, i) / 2 ** 32 >= 0.6]
+    assert held.n_test == len(test) and held.precision >= held.majority_rate - 2 / math.sqrt(len(test))
+
+
+def test_metrics_report_repeats_the_single_metrics(spark, sf001):
+    from heldout.plans import wine_rules
+    single = {"error_rate": wine_rules.rule_error_rate, "accuracy": wine_rules.rule_accuracy, "auc_hard": wine_rules.rule_auc_hard_labels,
+              "auc_roc": wine_rules.alcohol_auc_roc, "precision": wine_rules.rule_multiclass_precision, "mse": wine_rules.rule_mse,
+              "r2": wine_rules.rule_r2}
+    report = {r.metric: r.value for r in wine_rules.metrics_report(spark, sf001).collect()}
+    assert set(report) == set(single)
+    for name, job in single.items():
+        assert any(isinstance(v, float) and math.isclose(v, report[name]) for v in job(spark, sf001).first()), name

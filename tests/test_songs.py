@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import duckdb
 import numpy as np
 import pytest
@@ -92,3 +94,24 @@ def test_assembled_rows_exclude_invalid(spark, odd):
     assert all(r.label > 0 and len(r.features) == 90 and None not in r.features for r in rows)
     _, years, _ = complete_vectors(odd, known_year=True)
     assert len(rows) == len(years)
+
+
+def test_projection_is_fitted_on_training_songs(spark, sf001):
+    ids, _, x = complete_vectors(sf001, known_year=True)
+    share = [int(hashlib.md5(f"11:{i}".encode()).hexdigest()[:8], 16) / 2 ** 32 for i in ids]
+    train = np.array(share) < 0.7
+    z = x / x[train].std(axis=0, ddof=1)
+    expected = z @ signed_top(np.cov(z[train], rowvar=False), 50)
+    got = {r.song_id: r for r in songs.song_pca_train_fit(spark, sf001).collect()}
+    assert [got[i].part for i in ids] == ["train" if t else "test" for t in train]
+    np.testing.assert_allclose(np.stack([got[i].pcs for i in ids]), expected, atol=1e-7)
+
+
+def test_approximate_quartiles_are_near_values_of_the_right_rank(spark, sf001):
+    _, _, x = complete_vectors(sf001)
+    rows = songs.song_quantiles_approx(spark, sf001).collect()
+    assert sorted(r.position for r in rows) == list(range(1, 91))
+    for r in rows:
+        column = x[:, r.position - 1]
+        for value, share in ((r.q1, 0.25), (r.median, 0.5), (r.q3, 0.75)):
+            assert value in column and abs((column <= value).mean() - share) <= 0.01 + 1 / len(x)
