@@ -15,11 +15,14 @@ from heldout.session import RunFolder
 from heldout.sources.tables import read_table
 
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def stage(operator: Callable[[SparkSession, DataFrame], DataFrame]) -> Callable[[SparkSession, DataFrame, str], DataFrame]:
     """A stage that applies ``operator`` to the rows that the stage before it kept."""
     def apply(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
         # Texts are long: batches of fewer rows keep the Python workers small.
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+        spark.conf.set(BATCH_ROWS, "1000")
         return operator(spark, docs)
 
     return apply
@@ -37,6 +40,10 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the table ``documents``: the packed pieces of what they keep."""
     folder, docs = RunFolder(spark, "corpus_pipeline"), read_table(spark, data_dir, "documents")
-    for name, apply in STAGES:
-        docs = folder.table(apply(spark, docs, data_dir), name)
+    before = spark.conf.get(BATCH_ROWS)
+    try:
+        for name, apply in STAGES:
+            docs = folder.table(apply(spark, docs, data_dir), name)
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
     return docs

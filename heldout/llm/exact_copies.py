@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from heldout.llm.columns import free_names
 from heldout.session import RunFolder
 from heldout.sources.tables import read_table
 
@@ -178,11 +179,12 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Null and empty texts are equal; a null ``doc_id`` comes last; of repeated
     rows one stays; an empty table stays empty.
     """
+    digest, keep, rows = free_names(docs, "_text_sha256", "_keep_id", "_rows")
     classes = RunFolder(spark, "exact_copies").table(text_classes(docs), "classes").select(
-        F.col("text_sha256").alias("_text_sha256"), F.col("keep_id").alias("_keep_id"), F.col("keep_rows").alias("_rows"))
-    marked = (docs.withColumn("_text_sha256", F.sha2(one_space(F.col("text")).cast("binary"), 256))
-              .join(classes, "_text_sha256").where(F.col("doc_id").eqNullSafe(F.col("_keep_id"))))
-    return keep_one_row(marked, "_text_sha256", F.col("_rows") > 1).select(*docs.columns)
+        F.col("text_sha256").alias(digest), F.col("keep_id").alias(keep), F.col("keep_rows").alias(rows))
+    marked = (docs.withColumn(digest, F.sha2(one_space(F.col("text")).cast("binary"), 256))
+              .join(classes, digest).where(F.col("doc_id").eqNullSafe(F.col(keep))))
+    return keep_one_row(marked, digest, F.col(rows) > 1).select(*docs.columns)
 
 
 def exact_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

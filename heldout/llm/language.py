@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heldout.llm.columns import free_names
 from heldout.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -110,8 +111,8 @@ def known_language_only(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Without any language to learn from, all texts with letters stay.
     """
     profiles = learn_profiles(docs) or {"any": np.zeros(0, "i8")}
-    marked = with_language(docs, profiles, lang_name="_lang", score_name="_score")
-    return marked.where(F.col("_lang") != UNKNOWN).select(*docs.columns)
+    lang, score = free_names(docs, "_lang", "_score")
+    return with_language(docs, profiles, lang_name=lang, score_name=score).where(F.col(lang) != UNKNOWN).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from heldout.llm.components import connected_components
 from heldout.llm.exact_copies import keep_one_row
+from heldout.llm.columns import free_names
 from heldout.session import RunFolder
 from heldout.sources.tables import read_table
 
@@ -200,12 +201,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, words: int = 3, most:
     empty table stays empty.
     """
     folder = RunFolder(spark, "near_copies")
-    marked = with_fingerprints(docs, "_fingerprint", words)
-    ids = folder.table(marked.select(F.col("doc_id").cast("long"), F.col("_fingerprint").alias("fingerprint")), "marks")
+    print_, keep_id, rows = free_names(docs, "_fingerprint", "_keep_id", "_rows")
+    marked = with_fingerprints(docs, print_, words)
+    ids = folder.table(marked.select(F.col("doc_id").cast("long"), F.col(print_).alias("fingerprint")), "marks")
     keep = folder.table(near_copy_groups(ids, folder, most).where("keep_rows > 0"), "keep").select(
-        F.col("fingerprint").alias("_fingerprint"), F.col("component_id").alias("_keep_id"), F.col("keep_rows").alias("_rows"))
-    first = marked.join(keep, "_fingerprint").where(F.col("doc_id").eqNullSafe(F.col("_keep_id")))
-    return keep_one_row(first, "_fingerprint", F.col("_rows") > 1).select(*docs.columns)
+        F.col("fingerprint").alias(print_), F.col("component_id").alias(keep_id), F.col("keep_rows").alias(rows))
+    first = marked.join(keep, print_).where(F.col("doc_id").eqNullSafe(F.col(keep_id)))
+    return keep_one_row(first, print_, F.col(rows) > 1).select(*docs.columns)
 
 
 def near_copy_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -213,7 +213,7 @@ def test_neighbours_reach_brute_force(spark):
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)] + [
         (900, None), (901, [0.0] * 16), (902, [float("nan")] * 16), (903, [None] * 16), (None, [1.0] * 16)],
         "vec_id long, embedding array<float>")
-    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), RunFolder(spark, "test"), 10, shard_rows=250).collect()
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 20 = 0"), RunFolder(spark, "test"), 10, most_rows=250).collect()
     hits = 0
     for i in range(0, 600, 20):
         scores = np.where(np.arange(600) == i, -np.inf, (vectors * vectors[i]).sum(axis=1))
@@ -241,3 +241,13 @@ def test_language_and_quality_on_unseen_texts(spark, empty):
     assert np.mean([(r["score"] >= 0.5) == (r["quality"] == 1) for r in scored]) > 0.95
     assert language.known_language_only(spark, empty).count() == 0
     assert quality.with_quality(empty, quality.learn_quality(empty, docs.limit(0))).count() == 0
+
+
+def test_stages_keep_columns_named_like_their_own_helpers(spark, rows):
+    names = ["_lang", "_score", "_keep_id", "_rows", "_fingerprint", "_text_sha256", "_FINGERPRINT_", "__rows", "_row"]
+    docs = spark.createDataFrame([(*row[:4], *names) for row in rows], ", ".join(
+        ["doc_id long, text string, lang string, source string", *[f"{name} string" for name in names]]))
+    for stage in (language.known_language_only, exact_copies.drop_exact_copies, near_copies.drop_near_copies, mixing.mix_sources):
+        kept = stage(spark, docs)
+        assert kept.columns == docs.columns
+        assert kept.select(*names).distinct().collect() == [tuple(names)] and kept.count() > 50
