@@ -254,7 +254,8 @@ def repeated_lines(docs: DataFrame, folder: RunFolder) -> tuple[DataFrame, DataF
     others = texts.select(F.col("hash").alias("other"), F.col("words").alias("earlier"), F.col("first").alias("near"))
     near = (pairs.join(texts.select("hash", "words"), "hash").join(others, "other").select("hash", "words", "earlier", "near")
             .mapInArrow(confirm, f"hash long, near {first_type}").groupBy("hash").agg(F.min("near").alias("near")))
-    firsts = distinct.select("hash", "first").join(near, "hash", "left")
+    # Stored, so that Spark can split the copies of a very common line between tasks.
+    firsts = folder.table(distinct.select("hash", "first").join(near, "hash", "left"), "firsts")
     own = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "line")
     origin = F.when(F.col("first") != own, F.col("first")).otherwise(F.col("near"))
     found = (lines.select("doc_id", "line", "hash").join(firsts, "hash").select("doc_id", "line", origin.alias("origin"))
