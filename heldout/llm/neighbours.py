@@ -12,7 +12,7 @@ one more component that brings all of a shard to the same length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -120,18 +120,22 @@ def usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, folder: RunFolder, count: int = 20, beam: int = 128,
-                       shard_rows: int = 4000, query_rows: int = 2000) -> DataFrame:
+                       most_rows: int = 100_000, query_rows: int = 2000) -> DataFrame:
     """The ``count`` largest inner products found for each query: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``embedding``.  A query's own ``vec_id`` is
     no candidate.  Scores are exact, in double precision; of equal scores the
     smaller ``vec_id`` comes first.  Vectors only meet others of their length,
     and vectors that are not ``usable`` or have no number take no part.
+
+    Shards hold a sixth of the vectors, but at least 4,000 and at most
+    ``most_rows``, so up to 600,000 vectors a query searches no more than seven shards.
     """
-    def packed(rows: DataFrame, part_rows: int) -> tuple[DataFrame, int]:
+    def packed(rows: DataFrame, part_rows: Callable[[int], int]) -> tuple[DataFrame, int]:
         rows = rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
             F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.size("embedding").alias("width"))
-        parts = 1 + rows.count() // part_rows
+        number = rows.count()
+        parts = 1 + number // part_rows(number)
         return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
 
     def matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -179,10 +183,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, folder: RunFolder
                         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query_ids[q])), pa.array(found[best]),
                                                           pa.array(scores[best])], ["query_id", "vec_id", "score"])
 
-    rows, _ = packed(vectors, shard_rows)
+    rows, _ = packed(vectors, lambda number: min(max(number // 6, 4000), most_rows))
     graphs = folder.table(rows.groupBy("width", "part").applyInArrow(
         index, "part int, width int, start long, ids binary, node binary, vectors binary, points binary, edges binary"), "graphs")
-    asked, parts = packed(queries, query_rows)
+    asked, parts = packed(queries, lambda number: query_rows)
     blocks = asked.groupBy("width", "part").applyInArrow(pack, "query_part int, width int, query_ids binary, queries binary")
     pairs = graphs.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(blocks, ["width", "query_part"])
     found = pairs.repartition("part", "query_part").mapInArrow(search, "query_id long, vec_id long, score double")
