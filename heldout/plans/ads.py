@@ -9,9 +9,10 @@ vector itself).
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from heldout.functions.numeric import is_decimal
 from heldout.functions.vectors import sparse_map, sparse_pick, sparse_to_dense
 from heldout.operators.chisq import chi_square_statistics, top_features
 from heldout.operators.scale import sample_stds
@@ -47,6 +48,31 @@ def ad_libsvm_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("shot_id", "valid", "label", "indices", "values")
 
 
+def ad_break_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every commercial break of each channel: unbroken runs of commercials in order of time.
+
+    A break's number is how many programme shots precede it on its channel.
+    Shots are counted within each hour and hours are added up, so that no task
+    holds a whole channel.
+    """
+    label = F.substring_index("libsvm", " ", 1)
+    shots = read_table(spark, data_dir, "ad_shots").where(is_decimal(label)).select(
+        "shot_id", "channel_id", "aired_at", F.floor(F.unix_timestamp("aired_at") / 3600).alias("hour"),
+        (label.cast("double") > 0).alias("commercial"))
+    hours = shots.groupBy("channel_id", "hour").agg(F.count_if(~F.col("commercial")).alias("programmes"))
+    earlier = Window.partitionBy("channel_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)  # a row an hour
+    hours = hours.select("channel_id", "hour", F.coalesce(F.sum("programmes").over(earlier), F.lit(0)).alias("before"))
+    so_far = F.count_if(~F.col("commercial")).over(Window.partitionBy("channel_id", "hour").orderBy("aired_at", "shot_id")
+                                                   .rowsBetween(Window.unboundedPreceding, 0))
+    breaks = (shots.withColumn("so_far", so_far).where("commercial").join(hours, ["channel_id", "hour"])
+              .groupBy("channel_id", (F.col("before") + F.col("so_far")).alias("break")).agg(
+                  F.min(F.struct("aired_at", "shot_id")).alias("first"), F.max("aired_at").alias("last_shot_at"), F.count("*").alias("n_shots")))
+    names = read_table(spark, data_dir, "channels").select("channel_id", "channel_name")
+    return breaks.join(names, "channel_id", "left").select(
+        F.col("first.shot_id").alias("first_shot_id"), "channel_id", "channel_name", F.col("first.aired_at").alias("started_at"),
+        "last_shot_at", "n_shots")
+
+
 def ad_vector_divide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid shot as a dense 4125-value vector divided by 16, without rounding."""
     v = valid_shots(spark, data_dir)
@@ -280,3 +306,14 @@ SELECT shot_id, (list_position(dist, list_min(dist)) - 1)::INTEGER AS cluster, s
 
 AD_KMEANS_COST_SQL = _KMEANS_DIST_SQL + """
 SELECT count(*)::BIGINT AS n_rows, sum(list_min(dist)) AS cost FROM d"""
+
+
+# Reference SQL of the commercial breaks (DuckDB dialect), used by the tests.
+AD_BREAK_LOG_SQL = r"""
+WITH s AS (SELECT *, split_part(libsvm, ' ', 1) AS label FROM ad_shots),
+t AS (SELECT *, label::DOUBLE > 0 AS commercial FROM s WHERE regexp_full_match(label, '[+-]?[0-9]+(\.[0-9]+)?')),
+n AS (SELECT *, count(*) FILTER (NOT commercial) OVER (PARTITION BY channel_id ORDER BY aired_at, shot_id
+                                                     ROWS UNBOUNDED PRECEDING) AS break FROM t)
+SELECT arg_min(shot_id, (aired_at, shot_id)) AS first_shot_id, channel_id, any_value(channel_name) AS channel_name,
+       min(aired_at) AT TIME ZONE 'UTC' AS started_at, max(aired_at) AT TIME ZONE 'UTC' AS last_shot_at, count(*) AS n_shots
+FROM n LEFT JOIN channels USING (channel_id) WHERE commercial GROUP BY channel_id, break"""

@@ -7,12 +7,17 @@ a reason instead of being silently dropped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.ml.functions import array_to_vector
 
 from heldout.functions.labels import lexical_threshold_label, year_era_label
+from heldout.operators.blocks import Block, pack_columns
+from heldout.operators.least_squares import GramStats, ridge_sum
 from heldout.operators.pca import fit_pca, project
 from heldout.operators.scale import sample_stds
 from heldout.operators.split import TEST, TRAIN, random_split
@@ -122,6 +127,57 @@ def _era_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return v.withColumn("era", (F.col("year") >= ERA_YEAR).cast("double"))
 
 
+def song_missing_years(spark: SparkSession, data_dir: str, folds: int = 10, alpha: float = 1.0) -> DataFrame:
+    """The release year of every complete song as its timbre suggests it.
+
+    Songs with a known year are dealt to ``folds`` parts by a hash of their
+    number.  One pass gives the means and covariances of each part; a song is
+    estimated by ridge regression on all parts but its own, one without a
+    known year on all.  ``estimate`` is null if there is no song to learn from.
+    """
+    complete = complete_songs(spark, data_dir)
+    rows = complete.select("song_id", "features", "year", (F.col("year") > 0).alias("known"))
+    names = [f"f{j}" for j in range(SONG_WIDTH)]
+    size, seed = SONG_WIDTH + 2, 0  # the features, the year and a constant
+    while True:
+        fold = F.pmod(F.xxhash64(F.lit(seed), "song_id"), F.lit(folds))
+        known = rows.where("known").select(*[F.col("features")[j].alias(n) for j, n in enumerate(names)], "year", fold.alias("fold"))
+
+        def moments(parts: Iterator[Block]) -> np.ndarray:
+            total = np.zeros((folds, size, size))
+            for block in parts:
+                values = np.column_stack([block.x, np.ones(len(block.y))])
+                for f in range(folds):
+                    own = values[block.y == f]
+                    total[f] += own.T @ own
+            return total.ravel()
+
+        parts = pack_columns(known, [*names, "year"], "fold").sums(folds * size * size, moments).reshape(folds, size, size)
+        counts = parts[:, -1, -1]
+        if counts.sum() < 2 or (counts > 0).sum() > 1:
+            break
+        seed += 1  # a few songs, all in one part
+
+    def fit(total: np.ndarray) -> tuple[list[float] | None, float | None]:
+        n = total[-1, -1]
+        if not n:
+            return None, None
+        mean = total[-1, :-1] / n
+        cov = total[:-1, :-1] / n - np.outer(mean, mean)
+        deviation = np.sqrt(np.diag(cov)[:-1].clip(0))
+        factor = np.divide(1.0, deviation, out=np.zeros(SONG_WIDTH), where=deviation > 1e-6 * np.abs(mean[:-1]))  # less is rounding
+        stats = GramStats(int(n), mean[:-1], mean[-1], cov[:-1, :-1], cov[:-1, -1], cov[-1, -1]).scaled(np.zeros(SONG_WIDTH), factor)
+        model = ridge_sum(stats, alpha)
+        return (model.weights * factor).tolist(), float(model.intercept)
+
+    models = [fit(parts.sum(axis=0) - parts[f]) if counts.sum() > counts[f] else (None, None) for f in range(folds)]
+    table = spark.createDataFrame([(f, *m) for f, m in enumerate([*models, fit(parts.sum(axis=0))])],
+                                  "model int, weights array<double>, intercept double")
+    terms = F.aggregate(F.zip_with("features", "weights", lambda x, w: x * w), F.lit(0.0), lambda a, b: a + b)
+    return (rows.withColumn("model", F.when(F.col("known"), fold).otherwise(folds).cast("int")).join(table, "model")
+            .select("song_id", "known", (terms + F.col("intercept")).alias("estimate")))
+
+
 def song_tree_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Depth-5 Gini tree telling songs from 1965 on from older ones, fitted and applied on all valid songs."""
     from heldout.operators.trees import fit_tree_classifier, tree_predict
