@@ -100,7 +100,7 @@ def wine_profile_plots(spark: SparkSession, data_dir: str) -> DataFrame:
     stages describe the same rows and bin counts agree exactly.
     """
     wine = _wine(spark, data_dir)
-    long_df = stack_columns(wine, WINE_MEASUREMENTS).persist()
+    long_df = RunFolder(spark, "wine_profile_plots").table(stack_columns(wine, WINE_MEASUREMENTS), "values")
     box = boxplot_from_long(long_df, ["column"])
     hist = histogram_from_long(long_df, ["column"], bins=10)
     bounds = minmax_bounds_table(wine, list(WINE_MEASUREMENTS))
