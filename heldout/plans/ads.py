@@ -204,8 +204,6 @@ def ad_select_cluster(spark: SparkSession, data_dir: str, seed: int = 11) -> Dat
 
 def ad_libsvm_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid shots written as LIBSVM text (shot_id + 1 as feature 4126) and read back with width 4126."""
-    from pyspark.ml.functions import vector_to_array
-
     from heldout.sources.libsvm import read_libsvm, to_libsvm_line, write_libsvm_text
     run = RunFolder(spark, "ad_libsvm_roundtrip")
     v = valid_shots(spark, data_dir)
@@ -213,11 +211,12 @@ def ad_libsvm_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
                           [(AD_WIDTH + 1, (F.col("shot_id") + 1).cast("double"))])
     path = write_libsvm_text(v.select(line.alias("line")), "line", run.sub("libsvm"))
     back = read_libsvm(spark, path, AD_WIDTH + 1)
-    arr = vector_to_array(F.col("features"))
-    keep = F.filter(F.sequence(F.lit(0), F.lit(AD_WIDTH - 1)), lambda i: F.element_at(arr, i + 1) != 0)
-    return back.select((F.element_at(arr, AD_WIDTH + 1) - 1).cast("bigint").alias("shot_id"), "label",
-                       keep.alias("indices"),
-                       F.transform(keep, lambda i: F.element_at(arr, i + 1)).alias("values"))
+    # The stored entries of each vector, shot id last: the work grows with them, not with the declared width.
+    stored = F.unwrap_udt("features")
+    entries = back.select("label", F.arrays_zip(stored["indices"].alias("i"), stored["values"].alias("v")).alias("entries"))
+    kept = F.filter("entries", lambda e: (e["i"] < AD_WIDTH) & (e["v"] != 0))
+    rows = entries.select((F.element_at("entries", -1)["v"] - 1).cast("bigint").alias("shot_id"), "label", kept.alias("kept"))
+    return rows.select("shot_id", "label", F.col("kept.i").alias("indices"), F.col("kept.v").alias("values"))
 
 
 _NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"

@@ -160,3 +160,9 @@ def test_mixture_keeps_the_mean_and_the_second_moments(spark, sf001):
     np.testing.assert_allclose(np.sort(np.linalg.eigvalsh(spread - np.outer(centre, centre))) * len(x) / (len(x) - 1), values[-20:],
                                rtol=1e-4, atol=1e-8)
     np.testing.assert_allclose((centre ** 2).sum(), ((x.mean(axis=0) @ directions[:, -20:]) ** 2).sum(), rtol=1e-4)
+
+
+def test_libsvm_round_trip_stays_sparse(spark, odd):
+    back = ads.ad_libsvm_roundtrip(spark, odd)
+    assert "UDF" not in back._jdf.queryExecution().optimizedPlan().toString()  # none that makes vectors dense
+    assert all(0 <= i < 4125 for r in back.collect() for i in r.indices)
