@@ -12,7 +12,8 @@ one more component that brings all of a shard to the same length.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +120,45 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.coalesce(bad, F.lit(True)) & F.exists(vector, lambda x: x != 0)
 
 
+class Shard:
+    """Some of the vectors, with a graph over the distinct ones; ``ids`` ascend."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray):
+        self.ids = ids
+        self.vectors, node = np.unique(values, axis=0, return_inverse=True)
+        self.rows = np.argsort(node.ravel(), kind="stable")  # each node's rows, by number
+        self.first = np.searchsorted(node.ravel()[self.rows], np.arange(len(self.vectors) + 1))
+        self.graph = build_graph(self.vectors)
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, count: int, beam: int) -> pa.RecordBatch:
+        """The ``count`` best rows found for each query, other than its own: ``query_id, vec_id, score``."""
+        near, _ = self.graph.search(np.pad(queries, ((0, 0), (0, 1))).astype("f4"), beam)
+        out = []
+        for query_id, query, nodes in zip(query_ids, queries, near):
+            nodes = nodes[nodes < len(self.vectors)]
+            scores = (self.vectors[nodes] * query).sum(axis=1)
+            # No more than count + 1 rows of a node can be in the answer.
+            own = [self.rows[self.first[x]:min(self.first[x + 1], self.first[x] + count + 1)] for x in nodes]
+            found, scores = self.ids[np.concatenate(own)], np.repeat(scores, [len(x) for x in own])
+            other = found != query_id
+            found, scores = found[other], scores[other]
+            best = np.lexsort((found, -scores))[:count]
+            out.append((np.full(len(best), query_id), found[best], scores[best]))
+        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*out)], ["query_id", "vec_id", "score"])
+
+
+def runs(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """The batches cut where one of the columns ``names`` changes, each piece with its values of them."""
+    for batch in batches:
+        keys = np.stack([batch[name].cast("int64").to_numpy() for name in names])
+        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+        for start, end in pairwise([0, *cuts.tolist(), batch.num_rows]):
+            if end > start:
+                yield tuple(keys[:, start].tolist()), batch.slice(start, end - start)
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, folder: RunFolder, count: int = 20, beam: int = 128,
-                       most_rows: int = 100_000, query_rows: int = 2000) -> DataFrame:
+                       most_rows: int = 50_000, together: int = 256) -> DataFrame:
     """The ``count`` largest inner products found for each query: ``query_id, rank, vec_id, score``.
 
     Both tables have ``vec_id`` and ``embedding``.  A query's own ``vec_id`` is
@@ -128,68 +166,37 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, folder: RunFolder
     smaller ``vec_id`` comes first.  Vectors only meet others of their length,
     and vectors that are not ``usable`` or have no number take no part.
 
-    Shards hold a sixth of the vectors, but at least 4,000 and at most
-    ``most_rows``, so up to 600,000 vectors a query searches no more than seven shards.
+    Shards hold a twelfth of the vectors, but at least 4,000 and at most
+    ``most_rows``.  One task builds a shard's graph and then answers the queries
+    as they stream in, so it holds one shard and ``together`` queries' searches
+    however large the tables are; graphs never leave their task.
     """
-    def packed(rows: DataFrame, part_rows: Callable[[int], int]) -> tuple[DataFrame, int]:
-        rows = rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
+    def packed(rows: DataFrame) -> DataFrame:
+        return rows.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(
             F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.size("embedding").alias("width"))
-        number = rows.count()
-        parts = 1 + number // part_rows(number)
-        return rows.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")), parts
-
-    def matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        rows = rows.sort_by("vec_id")
-        values = rows["embedding"].combine_chunks()
-        values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-        return rows["vec_id"].to_numpy(), values.flatten().to_numpy().reshape(len(rows), -1)
-
-    def index(rows: pa.Table) -> pa.Table:
-        ids, values = matrix(rows)
-        distinct, node = np.unique(values, axis=0, return_inverse=True)
-        graph = build_graph(distinct)
-        arrays = {"ids": ids, "node": node.ravel().astype("i8"), "vectors": distinct, "points": graph.points,
-                  "edges": graph.edges.astype("i4")}
-        return pa.table({"part": rows["part"][:1], "width": rows["width"][:1], "start": [graph.start]}
-                        | {name: [x.tobytes()] for name, x in arrays.items()})
-
-    def pack(rows: pa.Table) -> pa.Table:
-        ids, values = matrix(rows)
-        return pa.table({"query_part": rows["part"][:1], "width": rows["width"][:1], "query_ids": [ids.tobytes()], "queries": [values.tobytes()]})
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                width = row["width"]
-                ids, node = np.frombuffer(row["ids"], "i8"), np.frombuffer(row["node"], "i8")
-                points = np.frombuffer(row["points"], "f4").reshape(-1, width + 1)
-                graph = Graph(points, np.frombuffer(row["edges"], "i4").reshape(len(points), -1), row["start"])
-                vectors = np.frombuffer(row["vectors"], "f8").reshape(-1, width)
-                order = np.argsort(node, kind="stable")  # each node's rows, by number
-                first = np.searchsorted(node[order], np.arange(len(vectors) + 1))
-                query_ids = np.frombuffer(row["query_ids"], "i8")
-                queries = np.frombuffer(row["queries"], "f8").reshape(-1, width)
-                for part in np.array_split(np.arange(len(queries)), len(queries) // 256 + 1):
-                    near = graph.search(np.pad(queries[part], ((0, 0), (0, 1))).astype("f4"), beam)[0] if len(part) else []
-                    for q, nodes in zip(part, near):
-                        nodes = nodes[nodes < len(vectors)]
-                        scores = (vectors[nodes] * queries[q]).sum(axis=1)
-                        # No more than count + 1 rows of a node can be in the answer.
-                        own = [order[first[x]:min(first[x + 1], first[x] + count + 1)] for x in nodes]
-                        found, scores = ids[np.concatenate(own)], np.repeat(scores, [len(x) for x in own])
-                        other = found != query_ids[q]
-                        found, scores = found[other], scores[other]
-                        best = np.lexsort((found, -scores))[:count]
-                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query_ids[q])), pa.array(found[best]),
-                                                          pa.array(scores[best])], ["query_id", "vec_id", "score"])
-
-    rows, _ = packed(vectors, lambda number: min(max(number // 6, 4000), most_rows))
-    graphs = folder.table(rows.groupBy("width", "part").applyInArrow(
-        index, "part int, width int, start long, ids binary, node binary, vectors binary, points binary, edges binary"), "graphs")
-    asked, parts = packed(queries, lambda number: query_rows)
-    blocks = asked.groupBy("width", "part").applyInArrow(pack, "query_part int, width int, query_ids binary, queries binary")
-    pairs = graphs.withColumn("query_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))).join(blocks, ["width", "query_part"])
-    found = pairs.repartition("part", "query_part").mapInArrow(search, "query_id long, vec_id long, score double")
+        at, held, shard = None, [], None
+        for (part, width, asked), rows in runs(batches, "part", "width", "asked"):
+            if at != (part, width):
+                at, held, shard = (part, width), [], None
+            ids, values = rows["vec_id"].to_numpy(), rows["embedding"].flatten().to_numpy().reshape(-1, width)
+            if not asked:
+                held.append((ids, values))
+                continue
+            if held:
+                shard, held = Shard(*(np.concatenate(x) for x in zip(*held))), []
+            if shard is not None:
+                for k in range(0, len(ids), together):
+                    yield shard.nearest(ids[k:k + together], values[k:k + together], count, beam)
+
+    rows = packed(vectors)
+    number = rows.count()
+    parts = max(1, -(-number // min(max(-(-number // 12), 4000), most_rows)))
+    rows = rows.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"), F.lit(0).alias("asked"))
+    asked = packed(queries).select("*", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"), F.lit(1).alias("asked"))
+    shards = rows.unionByName(asked).repartitionById(parts, "part").sortWithinPartitions("part", "width", "asked", "vec_id")
+    found = folder.table(shards.mapInArrow(search, "query_id long, vec_id long, score double"), "found")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
 

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -221,6 +222,16 @@ def test_neighbours_reach_brute_force(spark):
     assert len(found) == 300 and hits >= 270
 
 
+def test_neighbour_graphs_stay_in_their_tasks(spark):
+    vectors = np.random.default_rng(4).normal(size=(2000, 32))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    folder = RunFolder(spark, "test")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id % 500 = 0"), folder, 5, most_rows=700).collect()
+    assert len(found) == 20
+    stored = sum(path.stat().st_size for path in Path(folder.path.removeprefix("file:")).rglob("*.parquet"))
+    assert stored < vectors.nbytes / 10  # the answers alone, no copy of the vectors for each block of queries
+
+
 def test_texts_stay_if_no_language_is_given(spark):
     docs = spark.createDataFrame([(1, "some words", None), (2, "12 !?", None), (3, None, None)], "doc_id long, text string, lang string")
     assert [r["doc_id"] for r in language.known_language_only(spark, docs).collect()] == [1]
