@@ -162,7 +162,10 @@ def test_mixture_keeps_the_mean_and_the_second_moments(spark, sf001):
     np.testing.assert_allclose((centre ** 2).sum(), ((x.mean(axis=0) @ directions[:, -20:]) ** 2).sum(), rtol=1e-4)
 
 
-def test_libsvm_round_trip_stays_sparse(spark, odd):
-    back = ads.ad_libsvm_roundtrip(spark, odd)
+def test_libsvm_round_trip_stays_sparse(spark, tmp_path):
+    # Made-up shots: a stored zero, the last feature, no features, and a broken line.
+    lines = [(0, "1 1:0.5 3:0 4125:2"), (7, "-1"), (8, "1 2:x")]
+    spark.createDataFrame(lines, "shot_id long, libsvm string").write.parquet(f"{tmp_path}/ad_shots.parquet")
+    back = ads.ad_libsvm_roundtrip(spark, str(tmp_path))
     assert "UDF" not in back._jdf.queryExecution().optimizedPlan().toString()  # none that makes vectors dense
-    assert all(0 <= i < 4125 for r in back.collect() for i in r.indices)
+    assert sorted(tuple(r) for r in back.collect()) == [(0, 1.0, [0, 4124], [0.5, 2.0]), (7, -1.0, [], [])]
