ad_libsvm_parse: each line is checked once, as a whole

Symptom: Parsing LIBSVM lines took most of the CPU time of the ad-shot jobs measured, and grew slightly faster than the table.
Evidence: The optimized plan repeated the regular expression for single tokens at least seven times in the check of one line, inside lambda functions, whose work Spark does not share.
Fix: One regular expression checks the whole line; array functions take out the numbers and check their order and range.
Effect: at 1 GB of input CPU 394 -> 172 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 15 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1508 -> 412 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 47 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 360 -> 170 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 14 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,9 +2,8 @@
 
 A line is ``label index:value index:value ...`` with single spaces, 1-based
 strictly ascending indices within the declared width and finite values.
-Parsing is pure Column expressions (split, regex checks, transforms), so it
-runs inside whole-stage code generation; a malformed line is flagged, never
-dropped silently.
+Parsing is pure Column expressions (regular expressions and array functions);
+a malformed line is flagged, never dropped silently.
 """
 
 from __future__ import annotations
@@ -13,37 +12,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # A finite decimal number, optionally with an exponent (no nan or infinity).
-NUMBER = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
-# One feature token: a 1-based integer index, a colon and a finite number.
-TOKEN_PATTERN = r"^[0-9]{1,9}:" + NUMBER + r"\z"
-LABEL_PATTERN = "^" + NUMBER + r"\z"
+NUMBER = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+# A label, then feature tokens: a 1-based integer index, a colon and a finite number.  One space may follow.
+# The tokens match possessively (*+): without steps back, so that lines of any length match in one pass.
+LINE_PATTERN = rf"^{NUMBER}(?: [0-9]{{1,9}}:{NUMBER})*+ ?\z"
 
 
 def parse_libsvm(line: Column, width: int) -> Column:
-    """struct(valid, label, indices (0-based), values); label, indices and values are null when invalid."""
-    text = F.when(line.endswith(" "), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
-    tokens = F.split(text, " ", -1)
-    feats = F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0)))
-    idx = F.transform(feats, lambda t: F.substring_index(t, ":", 1).cast("int"))
-    vals = F.transform(feats, lambda t: F.substring_index(t, ":", -1).cast("double"))
+    """struct(valid, label, indices (0-based), values); label, indices and values are null when invalid.
+
+    The line is checked as a whole and its numbers are taken out as arrays.
+    Checking each token in a lambda function instead repeats the check wherever
+    its result is used, because Spark does not share work inside lambda functions.
+    """
+    well_formed = F.coalesce(line.rlike(LINE_PATTERN), F.lit(False))
+    label = F.substring_index(line, " ", 1).try_cast("double")
+    indices = F.transform(F.regexp_extract_all(line, F.lit(" ([0-9]+):"), F.lit(1)).try_cast("array<int>"), lambda i: i - 1)
+    values = F.regexp_extract_all(line, F.lit(":([^ ]+)"), F.lit(1)).try_cast("array<double>")
+    in_range = (F.array_min(indices) >= 0) & (F.array_max(indices) < width)
+    ascending = indices == F.sort_array(F.array_distinct(indices))
     infinity = float("inf")  # what a number like 1e999 becomes
-    label_ok = F.coalesce(F.when(tokens[0].rlike(LABEL_PATTERN), F.abs(tokens[0].cast("double")) < infinity), F.lit(False))
-    tokens_ok = F.forall(feats, lambda t: t.rlike(TOKEN_PATTERN))
-    parsed_idx = F.when(tokens_ok, idx)
-    in_range = F.forall(parsed_idx, lambda i: (i >= 1) & (i <= width))
-    # Neighbour pairs by zipping the array with itself shifted by one: linear in the line length.
-    steps = F.zip_with(F.slice(parsed_idx, 2, F.greatest(F.size(parsed_idx) - 1, F.lit(1))),
-                       F.slice(parsed_idx, 1, F.greatest(F.size(parsed_idx) - 1, F.lit(1))),
-                       lambda later, earlier: later > earlier)
-    ascending = (F.size(parsed_idx) < 2) | F.forall(steps, lambda ok: ok)
-    finite = F.forall(F.when(tokens_ok, vals), lambda v: F.abs(v) < infinity)
-    valid = (label_ok & tokens_ok & F.coalesce(in_range, F.lit(False)) & F.coalesce(ascending, F.lit(False))
-             & F.coalesce(finite, F.lit(False)))
+    finite = (F.array_min(values) > -infinity) & (F.array_max(values) < infinity)
+    valid = well_formed & (F.abs(label) < infinity) & ((F.size(indices) == 0) | (in_range & ascending & finite))
     return F.struct(
         valid.alias("valid"),
-        F.when(valid, tokens[0].cast("double")).alias("label"),
-        F.when(valid, F.transform(parsed_idx, lambda i: i - 1)).alias("indices"),
-        F.when(valid, vals).alias("values"))
+        F.when(valid, label).alias("label"),
+        F.when(valid, indices).alias("indices"),
+        F.when(valid, values).alias("values"))
 
 
 def to_libsvm_line(label: Column, indices: Column, values: Column, extra: list[tuple[int, Column]] = ()) -> Column:

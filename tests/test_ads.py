@@ -48,6 +48,24 @@ def test_parse_made_up_lines(spark):
             assert g[1:] == (None, None, None), l
 
 
+def test_parse_odd_and_long_lines(spark):
+    # Made-up LIBSVM lines for the test, including malformed, empty and very long ones.
+    features = " ".join(f"{i}:{i / 8}" for i in range(1, 60_001))
+    lines = ["", " ", " 1 1:1", "1 1:1  ", "1\t1:1", "1 1:1\n", "1 1:1 \n", "1 1:1:2", "1 :1", "1 1 2:1", "1 +1:1", "1 1.0:1", "1 1:1,5",
+             "1 1234567890:1", "1 000000001:1", "1 1:1d", "1 1:0x1", "1 1:.5 2:5. 3:-.5E+2", ". 1:1", "1 1:.", "1e 1:1", "1:1 2:1",
+             f"1 {features}", f"1 {features} ", f"1 {features} x", "1 7:" + "1" * 300 + "." + "0" * 50_000]
+    df = spark.createDataFrame([*enumerate(lines), (-1, None)], "k int, line string")
+    got = {r.k: tuple(r.p) for r in df.select("k", parse_libsvm(df.line, 60_000).alias("p")).collect()}
+    assert got == {k: py_parse(line, 60_000) for k, line in enumerate(lines)} | {-1: (False, None, None, None)}
+
+
+def test_lines_are_checked_once(spark):
+    """Each use of the parsed columns would repeat a check that runs in a lambda function."""
+    df = spark.createDataFrame([("1 1:2",)], "line string").select(parse_libsvm(F.col("line"), 9).alias("p"))
+    plan = df.select("p.*")._jdf.queryExecution().optimizedPlan()
+    assert not re.search(r"lambdafunction\([^)]*RLIKE", plan.toString())
+
+
 def table(data_dir):
     return duckdb.sql(f"SELECT shot_id, libsvm FROM '{data_dir}/ad_shots.parquet'").fetchall()
 
