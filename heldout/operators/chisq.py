ad_scale_divide_select: chi-square counts are read once and summed per feature early

Symptom: The chi-square ranking shuffled nearly every entry of the table three times, and spilled on larger tables.
Evidence: The plan dealt out the counts per value by value and class, by value, and again by value with its total, and read the first shuffle a second time for the zero category.
Fix: The terms of all values are added up per feature and class before the last shuffle, and the zero category follows from the same sums.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 378 s, shuffle 0.58 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 27 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2059 -> 955 s, shuffle 2.34 -> 2.00 GB, spill 0.00 -> 0.00 GB, read 2.37 -> 2.37 GB, longest task 84 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 581 -> 368 s, shuffle 0.58 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 26 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -4,7 +4,8 @@ Every distinct value of a feature is a category.  The contingency counts are
 built by one aggregation of the non-zero entries per (feature, value, label)
 and joined to the class totals; the zero category of each feature follows from
 those totals, so absent entries are never materialised.
-Pearson's statistic sum((O - E)^2 / E) is then summed per feature.  A
+Pearson's statistic sum((O - E)^2 / E) is then summed per feature: the terms of
+all values of a feature are added up before they are shuffled.  A
 (feature, value) pair shared by a third of all rows is one aggregated row.
 """
 
@@ -39,17 +40,22 @@ def chi_square_statistics(spark: SparkSession, rows: DataFrame, indices: str, va
     entries = rows.select("y", F.inline(F.arrays_zip(F.col(indices).alias("i"), F.col(values).alias("v")))).where("v != 0")
     counts = entries.groupBy("i", "v", "y").agg(F.count("*").alias("seen"))
 
-    # A class that a value or feature never meets has seen = 0; such classes are summed at once from ``others``.
-    share, others = F.col("class_rows") / n, 1 - F.sum("class_rows") / n
+    # One pass over the values, whose terms are summed per feature and class at once: sum((O - E)^2 / E) with E = hits * share.
+    share = F.col("class_rows") / n
     apart = (F.col("seen") - F.col("hits") * share) ** 2 / share
-    by_value = (counts.join(totals, "y").withColumn("hits", F.sum("seen").over(Window.partitionBy("i", "v")))
-                .groupBy("i", "v", "hits").agg((F.sum(apart) / F.col("hits") + F.col("hits") * others).alias("part")))
+    by_class = (counts.withColumn("hits", F.sum("seen").over(Window.partitionBy("i", "v"))).join(totals, "y")
+                .groupBy("i", "y", "class_rows").agg(
+                    F.sum(apart / F.col("hits")).alias("of_values"), F.sum("hits").alias("met"), F.sum("seen").alias("seen")))
+    # A class that a value never meets has O = 0 and so adds E: the value's rows without its E of the classes that it meets.
+    # Whole numbers, because the difference is often exactly 0 and much smaller than its terms.
+    unmet = (F.sum("seen") * F.lit(n).cast("decimal(19,0)")
+             - F.sum(F.col("met").cast("decimal(19,0)") * F.col("class_rows"))).cast("double") / n
+    others = 1 - F.sum("class_rows") / n  # the share of classes that a feature never meets
     # The zero category of a feature is as far from its expectation as all of its other values together.
     zeros = n - F.col("hits")
-    of_zero = (counts.groupBy("i", "y").agg(F.sum("seen").alias("seen")).join(totals, "y")
-               .withColumn("hits", F.sum("seen").over(Window.partitionBy("i"))).groupBy("i", "hits")
-               .agg(F.when(zeros > 0, (F.sum(apart) + F.col("hits") ** 2 * others) / zeros).otherwise(0.0).alias("part")))
-    per_feature = (by_value.select("i", "part").unionByName(of_zero.select("i", "part")).groupBy("i").agg(F.sum("part").alias("sum"))
+    of_zero = F.when(zeros > 0, (F.sum(apart) + F.col("hits") ** 2 * others) / zeros).otherwise(0.0)
+    per_feature = (by_class.withColumn("hits", F.sum("seen").over(Window.partitionBy("i"))).groupBy("i", "hits")
+                   .agg((F.sum("of_values") + unmet + of_zero).alias("sum"))
                    .select((F.col("i") + 1).alias("feature_index"), round_significant(F.col("sum"), SIGNIFICANT).alias("statistic")))
     every = spark.range(1, width + 1).select(F.col("id").cast("int").alias("feature_index"))
     return (every.join(per_feature, "feature_index", "left")

@@ -43,6 +43,22 @@ def test_chi_square_of_many_classes(spark):
         assert np.isclose(found[j + 1], ((observed - expected) ** 2 / expected).sum(), rtol=1e-10, atol=1e-10)
 
 
+def test_chi_square_counts_entries_once(spark):
+    # A repeated row, a stored zero, a missing value, no features, no label, and a class without features.
+    rows = [([0, 1], [1.0, 5.0], 1.0), ([0, 1], [1.0, 5.0], 1.0), ([0, 2], [0.0, 3.0], -1.0), ([1], [None], -1.0), ([], [], 2.0),
+            (None, None, 1.0), ([2], [3.0], None), ([1, 2], [-5.0, 3.0], 1.0)]
+    stats = chi_square_statistics(spark, spark.createDataFrame(rows, "i array<int>, v array<double>, y double"), "i", "v", "y", 4)
+    assert stats._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1
+    x = np.array([[1, 5, 0], [1, 5, 0], [0, 0, 3], [0, 0, 0], [0, 0, 0], [0, 0, 0], [0, -5, 3]])
+    y = np.array([1, 1, -1, -1, 2, 1, 1])
+    found = {r[0]: r[1] for r in stats.collect()}
+    for j in range(3):
+        observed = np.array([[np.sum((x[:, j] == v) & (y == c)) for c in np.unique(y)] for v in np.unique(x[:, j])])
+        expected = observed.sum(axis=1, keepdims=True) * observed.sum(axis=0) / len(y)
+        assert np.isclose(found[j + 1], ((observed - expected) ** 2 / expected).sum(), rtol=1e-11)
+    assert found[4] == 0
+
+
 def test_infinite_numbers_are_no_libsvm_values(spark):
     lines = {"1 1:2.5 3:1e3": True, "1 1:1e999": False, "-1e999 1:2": False, "1": True, "1 2:1 2:1": False, "x 1:1": False}
     table = spark.createDataFrame([(x,) for x in lines], "line string")
