op3_language: n-grams are counted for groups of texts at a time

Symptom: Finding the language of documents spent nine tenths of its CPU time in Python.
Evidence: Per text, cleaning with a regular expression and sorting the n-grams of all three lengths took most of the time; many short array calls took the rest.
Fix: Texts of about 60,000 characters together are cleaned and counted in one go; only n-grams of three characters are sorted, and the shorter ones are read off as their beginnings.
Effect: at 0.6 GB of input CPU 446 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2865 -> 1535 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 269 -> 190 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -7,7 +7,6 @@ far the text's own most frequent n-grams lie from their places in the profile.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,34 +20,95 @@ from heldout.sources.tables import read_table
 UNKNOWN = "und"
 
 
-def letters_only(text: str | None) -> str:
-    """The text's words in lower case, one space around each; empty if it has no letters."""
-    words = re.sub(r"[\W\d_]+", " ", (text or "").lower()).strip()
-    return f" {words} " if any(map(str.isalpha, words[:1000])) or any(map(str.isalpha, words)) else ""
-
-
-def count_grams(words: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of one to three characters as numbers, and how often each occurs."""
-    one = np.frombuffer(words.encode("utf-32-le", "surrogatepass"), "<u4").astype("i8")
-    two = one[:-1] << 21 | one[1:]
-    return np.unique(np.concatenate([one, two, two[:-1] << 21 | one[2:]]), return_counts=True)
+# Texts are handled together up to so many characters: many calls on short arrays cost more than few on longer ones,
+# and arrays that outgrow a core's cache are slow again.
+CHARACTERS, TEXTS = 60_000, 256
+
+
+def groups(texts: list[str | None]) -> Iterator[list[str]]:
+    """The texts in lower case, in order, in groups that end with the text that fills them; null counts as empty."""
+    group: list[str] = []
+    length = 0
+    for text in texts:
+        group.append((text or "").lower())
+        length += len(group[-1])
+        if length >= CHARACTERS or len(group) == TEXTS:
+            yield group
+            group, length = [], 0
+    if group:
+        yield group
+
+
+def letters_only(texts: list[str]) -> list[np.ndarray]:
+    """The character codes of each text's words, one space around each word; empty if the text has no letters."""
+    spaced = [f" {text} " for text in texts]
+    codes = np.frombuffer("".join(spaced).encode("utf-32-le", "surrogatepass"), "<u4")
+    seen = np.flatnonzero(np.bincount(codes))
+    in_word, letter = np.zeros((2, seen[-1] + 1), bool)
+    in_word[seen] = [chr(c).isalnum() and not chr(c).isdecimal() for c in seen]
+    letter[seen] = [chr(c).isalpha() for c in seen]
+    starts = np.cumsum([0, *map(len, spaced)])[:-1]
+    kept = in_word[codes]
+    codes = np.where(kept, codes, 32)
+    kept[1:] |= kept[:-1]  # the first of the spaces behind a word
+    kept[starts] = True
+    lengths = np.add.reduceat(kept, starts, dtype=int)
+    has_letters = np.logical_or.reduceat(letter[codes], starts)
+    words = np.split(codes[kept], np.cumsum(lengths)[:-1])
+    return [text if found else text[:0] for text, found in zip(words, has_letters)]
+
+
+def count_grams(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of one to three characters of each text: the text's place, the n-gram as a number, its count.
+
+    The n-grams of a text come in the order of their numbers.  Only those of
+    three characters are sorted; the shorter ones are their beginnings.  At
+    most ``TEXTS`` texts fit, so that a text's place and an n-gram are one number.
+    """
+    codes = np.concatenate([part for text in texts for part in (text, np.zeros(2, "<u4"))])  # zeros part the texts
+    seen = np.flatnonzero(np.bincount(codes))
+    bits = len(seen).bit_length()  # 18 at most, as Unicode has fewer than 2^18 letters
+    kind = "i4" if len(texts).bit_length() + 3 * bits < 32 else "i8"  # an alphabet of usual size sorts faster
+    ranks = np.zeros(seen[-1] + 1, kind)
+    ranks[seen] = np.arange(len(seen))
+    one = ranks[codes]
+    grams = np.repeat(np.arange(len(texts), dtype=kind), [len(text) + 2 for text in texts])[:-2]
+    for following in (one[:-2], one[1:-1], one[2:]):
+        grams = grams << bits | following
+    grams = grams[one[:-2] > 0]
+    grams.sort()
+    found, at, end = [], np.arange(len(grams)), len(grams)
+    for length in (3, 2, 1):
+        new = np.ones(len(grams), bool)
+        new[1:] = grams[1:] != grams[:-1]
+        grams, at = grams[new], at[new]
+        characters = [seen[grams >> bits * k & (1 << bits) - 1] for k in reversed(range(length))]
+        number = characters[0]
+        for character in characters[1:]:
+            number = number << 21 | character
+        whole = characters[-1] > 0  # the others reach beyond their text
+        found.append(((grams >> bits * length)[whole], number[whole], np.diff(at, append=end)[whole]))
+        grams = grams >> bits
+    text, number, counts = map(np.concatenate, zip(*reversed(found)))
+    return text, number, counts
 
 
 def learn_profiles(docs: DataFrame, size: int = 300, text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """The ``size`` most frequent n-grams of each language, from all rows that have a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[str]] = {}
+        held: dict[str, list[np.ndarray]] = {}
         for batch in batches:
-            for text, lang in zip(batch["text"].to_pylist(), batch["lang"].to_pylist()):
+            texts = (text for group in groups(batch["text"].to_pylist()) for text in letters_only(group))
+            for text, lang in zip(texts, batch["lang"].to_pylist()):
                 words = held.setdefault(lang, [])
-                words.append(letters_only(text))
+                words.append(text.copy())  # without the group that it is part of
                 if len(words) % 100 == 0 and sum(map(len, words)) > 300_000:
                     yield counted(lang, held.pop(lang))
         for lang, words in held.items():
             yield counted(lang, words)
 
-    def counted(lang: str, words: list[str]) -> pa.RecordBatch:
-        grams, counts = count_grams("".join(words))
+    def counted(lang: str, words: list[np.ndarray]) -> pa.RecordBatch:
+        _, grams, counts = count_grams([np.concatenate(words)])
         return pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
                                           ["lang", "gram", "n"])
 
@@ -75,21 +135,28 @@ def with_language(docs: DataFrame, profiles: dict[str, np.ndarray], size: int =
     for lang, row in zip(langs, places):
         row[np.searchsorted(known, profiles[lang])] = np.arange(len(profiles[lang]))
 
-    def nearest(text: str | None) -> tuple[str, float]:
-        words = letters_only(text)
-        if not words or not langs:
-            return UNKNOWN, 0.0
-        grams, counts = count_grams(words)
-        top = grams[np.argsort(-counts, kind="stable")[:size]]
-        at = np.minimum(np.searchsorted(known, top), len(known) - 1)
-        place = np.where(known[at] == top, places[:, at], -1)
-        distance = np.where(place < 0, size, np.abs(place - np.arange(len(top)))).sum(axis=1)
-        best = int(distance.argmin())
-        return langs[best], 1 - float(distance[best]) / (size * len(top))
+    def nearest(texts: list[str]) -> list[tuple[str, float]]:
+        words = letters_only(texts)
+        found = [(UNKNOWN, 0.0)] * len(words)
+        if langs and (filled := [k for k, text in enumerate(words) if len(text)]):
+            text, grams, counts = count_grams([words[k] for k in filled])
+            order = np.lexsort((-counts, text))  # equal counts stay in the order of their n-grams
+            text, grams = text[order], grams[order]
+            starts = np.searchsorted(text, np.arange(len(filled)))
+            rank = np.arange(len(text)) - starts[text]
+            text, grams, rank = text[rank < size], grams[rank < size], rank[rank < size]
+            at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
+            place = np.where(known[at] == grams, places[:, at], -1)
+            starts = np.searchsorted(text, np.arange(len(filled)))
+            distance = np.add.reduceat(np.where(place < 0, size, np.abs(place - rank)), starts, axis=1)
+            share = distance.min(axis=0) / (size * np.bincount(text))
+            for k, best, far in zip(filled, distance.argmin(axis=0), share):
+                found[k] = langs[best], 1 - float(far)
+        return found
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [nearest(text) for text in batch[text_col].to_pylist()]
+            found = [x for group in groups(batch[text_col].to_pylist()) for x in nearest(group)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 [*batch.schema.names, lang_name, score_name])

@@ -7,6 +7,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -237,6 +238,38 @@ def test_texts_stay_if_no_language_is_given(spark):
     assert [r["doc_id"] for r in language.known_language_only(spark, docs).collect()] == [1]
 
 
+def test_grams_of_grouped_texts_match_a_plain_count():
+    # Made-up texts for the test: several scripts, numbers that are no letters, control characters and empty texts.
+    texts = ["Two  words, two WORDS", None, "", " ", "1 2 3", "\u00bd \u00b2", "\u00bd a", "_a_b_", "\u0130stanbul", "\u6f22\u5b57 \U0001f600 \U00010400x",
+             "\0a\0\0b", "a", *("".join(map(chr, range(0x4e00 + 90 * i, 0x4e90 + 90 * i))) for i in range(220)), "long text " * 9_000, "end"] * 2
+    words = [group_words for group in language.groups(texts) for group_words in language.letters_only(group)]
+    assert len(words) == len(texts)
+    for first in range(0, len(texts), language.TEXTS):
+        part = words[first:first + language.TEXTS]
+        place, grams, counts = language.count_grams(part)
+        for k, text in enumerate(texts[first:first + language.TEXTS]):
+            plain = " ".join(re.findall(r"[^\W\d_]+", (text or "").lower()))
+            plain = f" {plain} " if any(map(str.isalpha, plain)) else ""
+            assert "".join(map(chr, part[k])) == plain
+            expected = Counter(sum(ord(c) << 21 * i for i, c in enumerate(reversed(plain[at:at + n])))
+                               for n in (1, 2, 3) for at in range(len(plain) - n + 1))
+            assert list(zip(grams[place == k].tolist(), counts[place == k].tolist())) == sorted(expected.items())
+
+
+def test_language_of_a_text_does_not_depend_on_its_neighbours(spark):
+    # Made-up rows for the test: a repeated row, a null, and texts without letters between others.
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (2, "der Hund und die Katze", "de"), (3, None, "en"),
+            (4, "12, 34!", None), (5, "the hound", None), (6, "", "de"), (7, "und", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    profiles = language.learn_profiles(docs, 40)
+    together = [tuple(r) for r in language.with_language(docs.coalesce(1), profiles, 40).select("doc_id", "lang_pred", "score").collect()]
+    alone = [tuple(r) for r in language.with_language(docs.repartition(8, "doc_id"), profiles, 40).select("doc_id", "lang_pred", "score").collect()]
+    assert sorted(together) == sorted(alone) and len(together) == len(rows)
+    assert {k: lang for k, lang, _ in together} == {1: "en", 2: "de", 3: "und", 4: "und", 5: "en", 6: "und", 7: "de"}
+    assert {score for _, lang, score in together if lang == "und"} == {0.0}
+    assert {r.lang_pred for r in language.with_language(docs, {}).collect()} == {"und"}
+
+
 def test_language_and_quality_on_unseen_texts(spark, empty):
     draw = random.Random(5)
 
